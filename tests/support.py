@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -32,6 +33,11 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(table_path(folder, table)).to_pylist()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -46,6 +52,32 @@ def records(df: DataFrame, *order_by: str) -> list[dict]:
     return sorted(df.toArrow().to_pylist(), key=lambda row: [row[name] for name in order_by])
 
 
+def frame(rows: DataFrame | pa.Table, *order_by: str) -> pd.DataFrame:
+    """All rows in pandas, sorted by the given columns."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().sort_values(list(order_by), ignore_index=True)
+
+
+def least_squares(x, y) -> np.ndarray:
+    """The intercept and coefficients of ``y`` on the columns of ``x``."""
+    return np.linalg.lstsq(with_ones(x), np.asarray(y, float))[0]
+
+
+def with_ones(x) -> np.ndarray:
+    """The design matrix of a model with an intercept."""
+    return np.column_stack([np.ones(len(x)), np.asarray(x, float)])
+
+
+def root_mean_square(errors) -> float:
+    """The RMSE of some errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def assert_close(actual, expected, tolerance: float = 1e-8) -> None:
+    """Equal within a relative and absolute tolerance; nulls must match."""
+    np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), tolerance, tolerance)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows in any order, floating-point noise aside."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
