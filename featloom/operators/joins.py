@@ -33,6 +33,10 @@ class Measured:
         """The table, marked for broadcast if it is small and otherwise left to a skew-aware shuffle."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def with_columns(self, columns: Mapping[str, Column]) -> Measured:
+        """The same rows with a few more narrow columns, which are not worth measuring again."""
+        return Measured(self.frame.withColumns(dict(columns)), self.rows, self.is_small)
+
 
 def measure(df: DataFrame) -> Measured:
     """Materialise ``df`` and compare its size with the setting ``spark.featloom.broadcastBytes``."""

@@ -54,7 +54,7 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
 
 def _with_state(df: DataFrame, before: Column, last: Column, contexts: Measured) -> DataFrame:
     """Add ``state``: the longer of the two contexts ending in ``last`` that has followers, if any does."""
-    known = Measured(contexts.frame.withColumn("_known", F.col("_candidate")), contexts.rows, contexts.is_small)
+    known = contexts.with_columns({"_known": F.col("_candidate")})
     df = df.withColumn("state", F.lit(None).cast("string"))
     for context in (F.concat(before, F.lit(" "), last), last):
         matched = skewed_lookup(df.withColumn("_candidate", context), known, "_candidate")

@@ -1,23 +1,26 @@
-"""Period x shop x item panels and the features that look back along them.
+"""Dense period x shop x item panels, with lags and group means.
 
-A panel is several times larger than the sales it comes from. ``densify`` therefore partitions the
-sparse cells by item and expands them in place, and the windows below need only a local sort.
+A panel is many times larger than the sales it comes from, so it is kept as two small sides for as long
+as possible: a row per shop and period, and a row per item and period with a map of its sales by shop.
+Lags are taken on those sides. Joining them then yields the finished rows, which are never shuffled and
+stay partitioned by item for whatever windows follow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from featloom.operators.joins import broadcast_if_small, lookup, measure
+from featloom.operators.history import Lags, history_of, lag_name, with_lags
+from featloom.operators.joins import Measured, broadcast_if_small, lookup, measure
 from featloom.session import parallelism
 
-# With at most this many shop-periods, an item's whole history is small enough to be expanded in one task.
-MAX_SHOP_PERIODS_IN_PLACE = 100_000
-GRID_SIDE = 32
+# Shops are cut into blocks of about this many shop-periods, which bounds the work for one item in one task.
+SHOP_PERIODS_PER_BLOCK = 20_000
 
 
 class PanelKeys(NamedTuple):
@@ -30,77 +33,73 @@ class PanelKeys(NamedTuple):
     @property
     def history(self) -> WindowSpec:
         """One shop and item pair's cells in time order."""
-        return Window.partitionBy(self.item, self.shop).orderBy(self.period)
+        return history_of([self.item, self.shop], self.period)
 
 
 def densify(
-    cells: DataFrame, keys: PanelKeys, shops: DataFrame | None = None, items: DataFrame | None = None
+    cells: DataFrame,
+    keys: PanelKeys,
+    shops: DataFrame | None = None,
+    items: DataFrame | None = None,
+    lags: Lags | None = None,
+    default: float | None = None,
 ) -> DataFrame:
     """One row for every shop and item that are active in the same period, with 0 where ``cells`` has none.
 
-    ``cells`` has unique keys and any numeric measures. Active are the shops and items that it names.
-    ``shops`` and ``items`` may list more, once per period each, and their other columns are carried
-    into the panel, which is far cheaper than joining them to it afterwards.
+    ``cells`` has unique keys and any numeric measures, and the shops and items that it names are active.
+    ``shops`` and ``items`` may list these and more, once per period, and their other columns are carried
+    along. ``lags`` may name any measure or carried column. A lag is the value in the same pair's row
+    exactly so many periods earlier, or ``default`` if the pair had no row then.
     """
     period, shop, item = keys
+    lags = lags or {}
     measures = [name for name in cells.columns if name not in keys]
-    active = measure(cells.select(period, shop).distinct() if shops is None else shops)
-    if active.is_small and active.rows <= MAX_SHOP_PERIODS_IN_PLACE:
-        panel = _expand_in_place(cells, keys, measures, active.join_side, items)
-    else:
-        items = cells.select(period, item).distinct() if items is None else items
-        panel = _tiled_grid(active.frame, items, keys).join(cells, list(keys), "left")
-    return panel.select(*keys, *[name for name in panel.columns if name not in keys]).fillna(0, measures)
-
-
-def lag_name(column: str, lag: int) -> str:
-    """The name of the column that holds ``column`` as it was ``lag`` periods earlier."""
-    return f"{column}_lag_{lag}"
+    carried = [name for side in (shops, items) if side is not None for name in side.columns if name not in keys]
 
+    shops = cells.select(period, shop).distinct() if shops is None else shops
+    shop_side = measure(_with_side_lags(shops, [shop], period, lags, "_open"))
+    blocks = math.ceil(shop_side.rows / SHOP_PERIODS_PER_BLOCK)
+    if blocks > 1:
+        block = F.pmod(F.hash(shop), F.lit(blocks))
+        items = cells.select(period, item).distinct() if items is None else items
+        items, cells = items.withColumn("_block", _each_below(blocks)), cells.withColumn("_block", block)
+        shop_side = shop_side.with_columns({"_block": block})
+    in_block = ["_block"] if blocks > 1 else []
 
-def with_lags(
-    panel: DataFrame, keys: PanelKeys, lags: Mapping[str, Sequence[int]], default: float | None = None
-) -> DataFrame:
-    """Add each column's value in the same pair's cell exactly so many periods earlier, else ``default``.
-
-    Pairs have gaps, so the frames count periods, not rows. All lags share one sort.
-    """
-    return panel.withColumns(
-        {
-            lag_name(column, lag): F.coalesce(
-                F.first(column).over(keys.history.rangeBetween(-lag, -lag)), F.lit(default)
-            )
-            for column, column_lags in lags.items()
-            for lag in column_lags
-        }
+    rows = cells if items is None else cells.unionByName(items, allowMissingColumns=True)
+    item_side = (
+        rows.repartition(parallelism(cells.sparkSession), item, *in_block)
+        .groupBy(period, item, *in_block)
+        .agg(
+            *[_by_shop(shop, name).alias(name) for name in measures],
+            *[F.first(name, ignorenulls=True).alias(name) for name in carried if name in rows.columns],
+        )
+        .transform(_with_side_lags, [item, *in_block], period, lags, "_offered")
     )
 
+    def value(name: str, stored: str) -> Column:
+        return F.coalesce(F.try_element_at(stored, shop), F.lit(0)) if name in measures else F.col(stored)
 
-def latest_within(keys: PanelKeys, value: Column, periods: int) -> Column:
-    """A struct of the pair's newest non-null ``value`` in the preceding ``periods`` and its ``period``."""
-    entry = F.when(value.isNotNull(), F.struct(value.alias("value"), F.col(keys.period).alias("period")))
-    return F.last(entry, ignorenulls=True).over(keys.history.rangeBetween(-periods, -1))
-
-
-def periods_since_last(event: Column, period: str, history: WindowSpec, never: int = -1) -> Column:
-    """Periods since the latest earlier row of ``history``, one per period, in which ``event`` held."""
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.col(period) - F.max(F.when(event, F.col(period))).over(earlier), F.lit(never))
-
+    def lagged(name: str, lag: int) -> Column:
+        had_row = F.col(lag_name("_open", lag)) & F.col(lag_name("_offered", lag))
+        return F.when(had_row, value(name, lag_name(name, lag))).otherwise(default).alias(lag_name(name, lag))
 
-def periods_since_first(period: str, history: WindowSpec) -> Column:
-    """Periods since the first row of ``history``."""
-    return F.col(period) - F.min(period).over(history.rowsBetween(Window.unboundedPreceding, 0))
+    return _pair_up(item_side, shop_side, item, [period, *in_block]).select(
+        *keys,
+        *[value(name, name).alias(name) for name in (*measures, *carried)],
+        *[lagged(name, lag) for name, column_lags in lags.items() for lag in column_lags],
+    )
 
 
-def relative_change(value: Column, baseline: Column) -> Column:
-    """How far ``value`` lies from ``baseline``, as a share of it; null for a baseline of 0."""
-    return F.try_divide(value - baseline, baseline)
+def side_means(cells: DataFrame, keys: PanelKeys, side: str, target: str, name: str) -> DataFrame:
+    """Per period and shop, or item: its mean ``target`` in the dense panel, from the sparse cells alone."""
+    partner = keys.item if side == keys.shop else keys.shop
+    per_period = cells.groupBy(keys.period).agg(F.count_distinct(partner).alias("_partners"))
+    totals = cells.groupBy(keys.period, side).agg(F.sum(target).alias(name)).join(F.broadcast(per_period), keys.period)
+    return totals.withColumn(name, F.col(name) / F.col("_partners")).drop("_partners")
 
 
-def with_group_means(
-    panel: DataFrame, keys: PanelKeys, target: str, groups: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def with_group_means(panel: DataFrame, keys: PanelKeys, target: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add, under each group's name, the period's mean ``target`` over the cells that share its attributes.
 
     The mean is null where one of the attributes is. A group within one item has at most one cell per
@@ -108,61 +107,60 @@ def with_group_means(
     and come back in a single join.
     """
     wide = {name: attributes for name, attributes in groups.items() if keys.item not in attributes}
-    if wide:
-        grain = [keys.period, *dict.fromkeys(name for attributes in wide.values() for name in attributes)]
-        totals = panel.groupBy(*grain).agg(F.sum(target).alias("_sum"), F.count(target).alias("_cells"))
-        panel = lookup(panel, _rolled_up_means(totals, keys.period, wide), grain)
-    means = {}
-    # Finer groups come first, because their sort also serves the coarser ones.
-    for name, attributes in sorted(groups.items(), key=lambda group: -len(group[1])):
-        within_item = Window.partitionBy(*dict.fromkeys([keys.item, keys.period, *attributes]))
-        mean = F.col(name) if name in wide else F.avg(target).over(within_item)
-        for attribute in attributes:
-            mean = F.when(F.col(attribute).isNotNull(), mean)
-        means[name] = mean
-    return panel.withColumns(means)
-
-
-def _rolled_up_means(totals: DataFrame, period: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    cube = measure(totals)
-    if cube.is_small:
-        windows = {name: Window.partitionBy(period, *attributes) for name, attributes in groups.items()}
-        means = {
-            name: F.try_divide(F.sum("_sum").over(window), F.sum("_cells").over(window))
-            for name, window in windows.items()
-        }
-        return broadcast_if_small(cube.frame.repartition(period).withColumns(means).drop("_sum", "_cells"))
-    rolled_up = cube.frame.drop("_sum", "_cells")
-    mean = F.try_divide(F.sum("_sum"), F.sum("_cells"))
+    within_item = {
+        name: _unless_null(attributes, F.avg(target).over(Window.partitionBy(*attributes, keys.period)))
+        for name, attributes in groups.items()
+        if name not in wide
+    }
+    if not wide:
+        return panel.withColumns(within_item)
+    grain = [keys.period, *dict.fromkeys(name for attributes in wide.values() for name in attributes)]
+    totals = measure(panel.groupBy(*grain).agg(F.sum(target).alias("_sum"), F.count(target).alias("_cells")))
+    means = _rolled_up_means(totals, keys.period, wide)
+    known = means.select(*grain, *[_unless_null(wide[name], F.col(name)).alias(name) for name in wide])
+    return lookup(panel.withColumns(within_item), broadcast_if_small(known), grain)
+
+
+def _rolled_up_means(totals: Measured, period: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Small totals are windowed after one shuffle; large ones are aggregated and joined group by group."""
+    means = totals.frame.repartition(parallelism(totals.frame.sparkSession), period) if totals.is_small else totals.frame
     for name, attributes in groups.items():
         level = [period, *attributes]
-        rolled_up = lookup(rolled_up, cube.frame.groupBy(*level).agg(mean.alias(name)), level)
-    return rolled_up
+        sums = (F.sum("_sum"), F.sum("_cells"))
+        if totals.is_small:
+            means = means.withColumn(name, F.try_divide(*[total.over(Window.partitionBy(*level)) for total in sums]))
+        else:
+            means = lookup(means, totals.frame.groupBy(*level).agg(F.try_divide(*sums).alias(name)), level)
+    return means
 
 
-def _expand_in_place(
-    cells: DataFrame, keys: PanelKeys, measures: Sequence[str], shops: DataFrame, items: DataFrame | None
-) -> DataFrame:
-    period, shop, item = keys
-    rows = cells if items is None else cells.unionByName(items, allowMissingColumns=True)
-    carried = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in cells.columns]
-    sale = F.when(F.col(shop).isNotNull(), F.struct(shop, F.struct(*measures)))
-    by_item = (
-        rows.repartition(parallelism(cells.sparkSession), item)
-        .groupBy(period, item)
-        .agg(F.map_from_entries(F.collect_list(sale)).alias("_by_shop"), *carried)
-    )
-    expanded = by_item.join(shops, period).withColumn("_cell", F.try_element_at("_by_shop", shop))
-    return expanded.select("*", "_cell.*").drop("_by_shop", "_cell")
+def _unless_null(attributes: Sequence[str], value: Column) -> Column:
+    for name in attributes:
+        value = F.when(F.col(name).isNotNull(), value)
+    return value
+
+
+def _by_shop(shop: str, name: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.when(F.col(name) != 0, F.struct(shop, name))))
+
+
+def _with_side_lags(side: DataFrame, entity: Sequence[str], period: str, lags: Lags, marker: str) -> DataFrame:
+    """Lag the side's own columns, and a ``marker`` that tells in which lagged periods it was active."""
+    own = {name: column_lags for name, column_lags in lags.items() if name in side.columns}
+    own[marker] = sorted({lag for column_lags in lags.values() for lag in column_lags})
+    return with_lags(side.withColumn(marker, F.lit(True)), history_of(entity, period), own)
 
 
-def _tiled_grid(shops: DataFrame, items: DataFrame, keys: PanelKeys) -> DataFrame:
-    """Each period's shops x items, cut into square tiles so that a period does not fall to one task."""
+def _pair_up(item_side: DataFrame, shop_side: Measured, item: str, on: Sequence[str]) -> DataFrame:
+    """Join the sides. There are few periods, so a shuffle also spreads each one's items by a salt."""
+    if shop_side.is_small:
+        return item_side.join(shop_side.join_side, list(on))
+    tasks = parallelism(item_side.sparkSession)
+    salts = math.ceil(tasks * SHOP_PERIODS_PER_BLOCK / max(shop_side.rows, SHOP_PERIODS_PER_BLOCK))
+    items = item_side.withColumn("_salt", F.pmod(F.hash(item), F.lit(salts))).repartition(tasks, *on, "_salt")
+    shops = shop_side.frame.withColumn("_salt", _each_below(salts)).repartition(tasks, *on, "_salt")
+    return items.join(shops.hint("shuffle_hash"), [*on, "_salt"])
 
-    def tiled(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        tiles = {own: F.pmod(F.hash(key), F.lit(GRID_SIDE)), other: F.explode(F.lit(list(range(GRID_SIDE))))}
-        return df.withColumns(tiles).repartition(parallelism(df.sparkSession), keys.period, "_row", "_column")
 
-    shop_tiles = tiled(shops, keys.shop, "_row", "_column").hint("shuffle_hash")
-    item_tiles = tiled(items, keys.item, "_column", "_row")
-    return item_tiles.join(shop_tiles, [keys.period, "_row", "_column"]).drop("_row", "_column")
+def _each_below(limit: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))

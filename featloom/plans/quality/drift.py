@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.operators.drift import correlation_shift, numeric_shift, residual_shift, with_novelty_flags
-from featloom.operators.panel import lag_name, with_lags
 from featloom.plans import job
 from featloom.plans.retail.sales import (
     CATEGORY,
     ITEM,
     KEYS,
+    LAST_MONTH,
     PERIOD,
     PRICE,
     SHOP,
     UNITS,
     last_period,
     priced_cells,
-    units_panel,
+    with_last_month,
 )
 from featloom.sources.tables import load_table
 
@@ -53,6 +53,5 @@ def correlation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def residual_drift(spark: SparkSession, data_dir: str, baseline_periods: int = 12) -> DataFrame:
     """Track the previous-month forecast's residuals month by month against its first year."""
-    lagged = with_lags(units_panel(load_table(spark, data_dir, "daily_sales"), "y"), KEYS, {"y": [1]}, default=0.0)
-    forecast = lagged.where(F.col(PERIOD) >= 1)
-    return residual_shift(forecast, PERIOD, F.col("y"), F.col(lag_name("y", 1)), F.col(PERIOD) <= baseline_periods)
+    forecast = with_last_month(load_table(spark, data_dir, "daily_sales")).where(F.col(PERIOD) >= 1)
+    return residual_shift(forecast, PERIOD, F.col("y"), F.col(LAST_MONTH), F.col(PERIOD) <= baseline_periods)

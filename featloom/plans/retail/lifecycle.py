@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from featloom.functions.metrics import rmse
 from featloom.functions.numeric import sum_or_zero
 from featloom.models.linear import LinearModel, Moments, grouped_moments, moments
-from featloom.operators.panel import lag_name, with_lags
 from featloom.plans import job
 from featloom.plans.retail.regressions import LAG_FEATURES, lag_examples
 from featloom.plans.retail.sales import (
     ITEM,
     KEYS,
     LAGS,
+    LAST_MONTH,
     PERIOD,
     PRICE,
     SHOP,
@@ -26,14 +26,13 @@ from featloom.plans.retail.sales import (
     clip_units,
     last_period,
     monthly_units,
-    units_panel,
+    with_last_month,
 )
 from featloom.session import materialize, small_frame
 from featloom.sources.tables import load_table
 from featloom.sources.versions import VersionedFolder, VersionedTable
 from featloom.sources.workspace import Workspace
 
-LAST_MONTH = lag_name("y", 1)
 RETRAINING_LOG = {
     PERIOD: "INT",
     "intercept": "DOUBLE",
@@ -120,7 +119,7 @@ def retrain(registry: VersionedFolder, sales: DataFrame, periods: range, history
     if not pending:
         return
     recent = sales.where(F.col(PERIOD).between(pending[0] - history - 1, pending[-1]))
-    cells = materialize(with_lags(units_panel(recent, "y"), KEYS, {"y": [1]}, default=0.0).drop(SHOP, ITEM))
+    cells = materialize(with_last_month(recent).drop(SHOP, ITEM))
     by_period = grouped_moments(cells, [LAST_MONTH, "y"], F.col(PERIOD))
 
     deployed = state.get("deployed_period")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.dates import parse_dotted_date
 from featloom.functions.numeric import clip, sum_or_zero
+from featloom.operators.history import lag_name
 from featloom.operators.panel import PanelKeys, densify
 
 KEYS = PanelKeys("date_block_num", "shop_id", "item_id")
@@ -14,6 +15,7 @@ PERIOD, SHOP, ITEM = KEYS
 CATEGORY = "item_category_id"
 PRICE, UNITS = "item_price", "item_cnt_day"
 TARGET = "item_cnt_month"
+LAST_MONTH = lag_name("y", 1)
 
 # Period 0 is January of this year.
 FIRST_YEAR = 2013
@@ -59,9 +61,9 @@ def monthly_units(sales: DataFrame, name: str = TARGET, clipped: bool = True) ->
     return sales.groupBy(*KEYS).agg((clip_units(units) if clipped else units).alias(name))
 
 
-def units_panel(sales: DataFrame, name: str = TARGET, clipped: bool = True) -> DataFrame:
-    """Monthly units with explicit zeros for the shops and items that were active but did not meet."""
-    return densify(monthly_units(sales, name, clipped), KEYS)
+def with_last_month(sales: DataFrame) -> DataFrame:
+    """The panel of clipped units ``y``, with the pair's units in the ``LAST_MONTH`` or else 0."""
+    return densify(monthly_units(sales, "y"), KEYS, lags={"y": [1]}, default=0.0)
 
 
 def priced_cells(sales: DataFrame) -> DataFrame:

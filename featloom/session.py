@@ -81,3 +81,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
         return [future.result() for future in futures]
+
+
+def materialize_concurrently(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and materialise independent frames side by side."""
+    return map_concurrently(spark, lambda build: materialize(build()), builders)
