@@ -126,7 +126,8 @@ def _unit_root_test(values: np.ndarray) -> tuple:
         target = changes[lags:]
         return _Regressions(target, values[lags:-1], np.ones(len(target)), _previous(changes, lags))
 
-    max_lag = math.ceil(12 * (len(values) / 100) ** 0.25)
+    # Schwert's rule, but few enough lags to leave a short series some degrees of freedom.
+    max_lag = min(math.ceil(12 * (len(values) / 100) ** 0.25), len(values) // 3)
     common = regressions(max_lag)
     fits = [common.fit(range(lags + 2)) for lags in range(max_lag + 1)]
     if not all(fits):

@@ -75,7 +75,8 @@ def _fit(values: np.ndarray, order: dict[str, int], season: int) -> dict[str, np
                 for (lag, is_ar), weight in zip(factors, weights)
             ]
         )
-        gradient, curvature = np.einsum("kts,ts->sk", slopes, errors[-n_obs:]), np.einsum("kts,jts->skj", slopes, slopes)
+        gradient = np.einsum("kts,ts->sk", slopes, errors[-n_obs:])
+        curvature = np.einsum("kts,jts->skj", slopes, slopes)
         ridge = np.multiply.outer(damping * (np.einsum("skk->s", curvature) + MIN_VARIANCE), np.eye(len(terms)))
         step = np.linalg.solve(curvature + ridge, gradient[..., None])[..., 0].T
         trial = np.clip(weights + step, -MAX_COEFFICIENT, MAX_COEFFICIENT)

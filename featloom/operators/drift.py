@@ -18,17 +18,15 @@ MIN_SD = 1e-9
 SIDES = {"base": False, "new": True}
 
 
-def numeric_shift(df: DataFrame, keys: Sequence[str], features: Sequence[str], is_new: Column) -> DataFrame:
+def numeric_shift(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], is_new: Column, copies: Column | int = 1
+) -> DataFrame:
     """Per group and ``feature``: both sides' size, mean, spread and quartiles, and the ``mean_shift`` in SDs."""
-    values = df.withColumn("_new", is_new).unpivot([*keys, "_new"], list(features), "feature", "value")
-    described = describe(values, [*keys, "feature", "_new"], "value")
-    sides = described.groupBy(*keys, "feature").agg(
-        *[
-            F.max(F.when(F.col("_new") == flag, F.col(name))).alias(f"{side}_{name}")
-            for side, flag in SIDES.items()
-            for name in ("n", "mean", "sd", *QUARTILES)
-        ]
-    )
+    marked = df.withColumns({"_new": is_new, "_copies": F.lit(copies)})
+    values = marked.unpivot([*keys, "_new", "_copies"], list(features), "feature", "value")
+    described = describe(values, [*keys, "feature", "_new"], "value", F.col("_copies"))
+    figures = {name: F.col(name) for name in ("n", "mean", "sd", *QUARTILES)}
+    sides = described.groupBy(*keys, "feature").agg(*_side_by_side(figures))
     shift = F.when(F.col("base_sd") >= MIN_SD, (F.col("new_mean") - F.col("base_mean")) / F.col("base_sd"))
     return sides.fillna(0, ["base_n", "new_n"]).withColumn("mean_shift", shift)
 
@@ -47,23 +45,20 @@ def class_shift(df: DataFrame, features: Sequence[str], is_new: Column) -> DataF
     return shares.withColumn("unseen", F.col("base_n") == 0).join(F.broadcast(per_feature), "feature")
 
 
-def correlation_shift(df: DataFrame, columns: Sequence[str], target: str, is_new: Column, alarm: float = 0.9) -> DataFrame:
+def correlation_shift(
+    df: DataFrame, columns: Sequence[str], target: str, is_new: Column, alarm: float = 0.9
+) -> DataFrame:
     """Per pair of columns: both sides' correlation and its ``change``.
 
     A baseline correlation of at least ``alarm`` in size is flagged ``leak`` if it is with the target, and
     ``redundant`` between features.
     """
+    names = list(combinations(sorted(columns), 2))
+    by_side = df.groupBy(is_new.alias("_new")).agg(F.array(*[pearson(a, b) for a, b in names]).alias("r"))
     pairs = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            *[F.max(F.when(F.col("_new") == flag, F.col(f"{a}~{b}"))).alias(f"{side}_corr") for side, flag in SIDES.items()],
-        )
-        for a, b in combinations(sorted(columns), 2)
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *_side_by_side({"corr": F.col("r")[place]}))
+        for place, (a, b) in enumerate(names)
     ]
-    by_side = df.groupBy(is_new.alias("_new")).agg(
-        *[pearson(a, b).alias(f"{a}~{b}") for a, b in combinations(sorted(columns), 2)]
-    )
     has_target = F.lit(target).isin(F.col("column_a"), F.col("column_b"))
     flag = F.when(F.abs("base_corr") >= alarm, F.when(has_target, "leak").otherwise("redundant")).otherwise("none")
     correlations = by_side.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
@@ -108,10 +103,18 @@ def residual_shift(df: DataFrame, period: str, label: Column, prediction: Column
     )
     pooled = summaries.where(F.col(period).isNull())
     baseline = pooled.select(F.struct("residual_mean", "residual_sd", "rmse")).scalar()
-    return (
-        summaries.where(F.col(period).isNotNull())
-        .withColumn("_base", baseline)
-        .withColumn("residual_shift", F.try_divide(F.col("residual_mean") - F.col("_base.residual_mean"), "_base.residual_sd"))
-        .withColumn("rmse_ratio", F.try_divide("rmse", "_base.rmse"))
-        .drop("_base")
-    )
+    base = F.col("_base")
+    comparisons = {
+        "residual_shift": F.try_divide(F.col("residual_mean") - base["residual_mean"], base["residual_sd"]),
+        "rmse_ratio": F.try_divide("rmse", base["rmse"]),
+    }
+    return summaries.dropna(subset=period).withColumn("_base", baseline).withColumns(comparisons).drop("_base")
+
+
+def _side_by_side(figures: Mapping[str, Column]) -> list[Column]:
+    """Aggregates that turn one row per side into ``base_`` and ``new_`` columns."""
+    return [
+        F.max(F.when(F.col("_new") == flag, figure)).alias(f"{side}_{name}")
+        for side, flag in SIDES.items()
+        for name, figure in figures.items()
+    ]

@@ -18,8 +18,8 @@ from featloom.operators.vocabulary import Vocabulary
 def align_vectors(index: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """Add to every ``word`` of the index its supplied ``vector``, or zeros where it is not ``found``."""
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
-    aligned = index.join(vectors, "word", "left")
-    return aligned.select(*index.columns, F.col("vector").isNotNull().alias("found"), F.coalesce("vector", zeros).alias("vector"))
+    aligned = index.join(vectors, "word", "left").withColumn("found", F.col("vector").isNotNull())
+    return aligned.select(*index.columns, "found", F.coalesce("vector", zeros).alias("vector"))
 
 
 def pool_vectors(corpus: DataFrame, row_key: str, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
@@ -57,6 +57,6 @@ def learn_vectors(
     sentences = training_layout(sentences, [row_key], F.size("ids") * dimensions)
     tasks = sentences.rdd.getNumPartitions()
     model = Word2Vec(inputCol="ids", vectorSize=dimensions, minCount=1, maxIter=epochs, numPartitions=tasks, seed=seed)
-    learned = model.fit(sentences).getVectors()
-    vectors = learned.select(F.col("word").cast("int").alias("word_id"), vector_to_array("vector", "float32").alias("vector"))
+    learned = model.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+    vectors = learned.select(F.col("word").cast("int").alias("word_id"), "vector")
     return index.join(vectors, "word_id").select(*index.columns, "vector")

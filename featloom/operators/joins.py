@@ -66,7 +66,7 @@ def lookup(
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put each group's aggregates on its rows. Unlike a window, no task has to hold a whole group."""
     totals = df.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return lookup(df, totals, keys)
+    return lookup(df, broadcast_if_small(totals), keys)
 
 
 def skewed_lookup(rows: DataFrame, table: Measured, key: str, weight: str | None = None) -> DataFrame:

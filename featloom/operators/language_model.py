@@ -17,6 +17,8 @@ from featloom.session import materialize, parallelism
 
 DRAW_RANGE = 2**31 - 1
 
+Draw = Callable[[Column], Column]
+
 
 def likeliest_followers(lines: DataFrame, k: int) -> DataFrame:
     """For every one- and two-word ``context`` in the lines' ``words``, its ``k`` commonest ``next_word``s.
@@ -62,7 +64,7 @@ def _with_state(df: DataFrame, before: Column, last: Column, contexts: Measured)
     return df
 
 
-def _walk_partitioned_model(starts: DataFrame, model: DataFrame, steps: int, draw: Callable[[Column], Column]) -> DataFrame:
+def _walk_partitioned_model(starts: DataFrame, model: DataFrame, steps: int, draw: Draw) -> DataFrame:
     resident = model.repartition(parallelism(model.sparkSession), "state").sortWithinPartitions("state").persist()
     texts = materialize(starts.withColumn("added", F.array().cast("array<string>")))
     try:
@@ -78,7 +80,7 @@ def _walk_partitioned_model(starts: DataFrame, model: DataFrame, steps: int, dra
     return texts
 
 
-def _walk_broadcast_model(starts: DataFrame, model: DataFrame, steps: int, draw: Callable[[Column], Column]) -> DataFrame:
+def _walk_broadcast_model(starts: DataFrame, model: DataFrame, steps: int, draw: Draw) -> DataFrame:
     states, moves = (column.combine_chunks() for column in model.select("state", "moves").toArrow().columns)
 
     def numbers(names: pa.Array, known: pa.Array) -> np.ndarray:

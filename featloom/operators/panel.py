@@ -123,7 +123,9 @@ def with_group_means(panel: DataFrame, keys: PanelKeys, target: str, groups: Map
 
 def _rolled_up_means(totals: Measured, period: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Small totals are windowed after one shuffle; large ones are aggregated and joined group by group."""
-    means = totals.frame.repartition(parallelism(totals.frame.sparkSession), period) if totals.is_small else totals.frame
+    means = totals.frame
+    if totals.is_small:
+        means = means.repartition(parallelism(means.sparkSession), period)
     for name, attributes in groups.items():
         level = [period, *attributes]
         sums = (F.sum("_sum"), F.sum("_cells"))

@@ -6,7 +6,7 @@ aggregate, so however many rows a key has, the series that one task sorts is bou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -93,6 +93,15 @@ def difference(keys: SeriesKeys, lag: int = 1) -> Column:
     return F.col(keys.y) - F.lag(keys.y, lag).over(keys.steps)
 
 
+def differenced_variants(series: DataFrame, keys: SeriesKeys, lags: Mapping[str, int]) -> tuple[DataFrame, SeriesKeys]:
+    """Each series once per ``variant``, differenced by that lag or left as it is for 0, and the variants' keys."""
+    values = {name: difference(keys, lag) if lag else F.col(keys.y) for name, lag in lags.items()}
+    wide = series.select(*keys.ids, keys.t, *[value.alias(name) for name, value in values.items()])
+    by_name = F.map_from_arrays(F.lit(list(lags)), F.array(*lags))
+    variants = wide.select(*keys.ids, keys.t, F.explode(by_name).alias("variant", keys.y)).dropna(subset=keys.y)
+    return variants, keys._replace(ids=(*keys.ids, "variant"))
+
+
 def past_mean(keys: SeriesKeys, column: str, oldest: int, newest: int = 1) -> Column:
     """The mean from ``oldest`` to ``newest`` steps back; null until the oldest of them has a value."""
     mean = F.avg(column).over(keys.steps.rowsBetween(-oldest, -newest))

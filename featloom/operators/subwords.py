@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featloom.operators.joins import Measured, map_elements, measure, skewed_lookup
 from featloom.operators.ordering import with_position
-from featloom.session import parallelism
+from featloom.session import materialize, parallelism
 
 BYTE_VALUES = 256
 
@@ -56,7 +56,8 @@ class SubwordTable:
         """Join every substring to the pieces, keep the longest match per offset, and walk the matches."""
         lookaheads = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{1,{self.longest}}}))."), 1)
         substrings = (
-            chunks.repartition(parallelism(chunks.sparkSession), "chunk")
+            materialize(chunks)
+            .repartition(parallelism(chunks.sparkSession), "chunk")
             .select("chunk", F.posexplode(lookaheads).alias("offset", "ahead"))
             .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
             .withColumn("piece", F.left("ahead", "length"))
@@ -78,7 +79,8 @@ def _walk(matches: Column) -> Column:
     """Take the first match at offset 0, then the first at the offset where that one ends, and so on."""
 
     def step(done: Column, match: Column) -> Column:
-        taken = F.struct((done["offset"] - match["minus_length"]).alias("offset"), F.concat(done["ids"], match["ids"]).alias("ids"))
+        end, ids = done["offset"] - match["minus_length"], F.concat(done["ids"], match["ids"])
+        taken = F.struct(end.alias("offset"), ids.alias("ids"))
         return F.when(match["offset"] == done["offset"], taken).otherwise(done)
 
     start = F.struct(F.lit(0).alias("offset"), F.array().cast("array<int>").alias("ids"))

@@ -20,15 +20,10 @@ def failed_rules(rules: Rules) -> Column:
     return F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in rules.items()])
 
 
-def count_failures(df: DataFrame, keys: Sequence[str], failures: Rules, copies: Column) -> DataFrame:
-    """Per group and ``rule``: ``n_rows``, ``n_failed`` and their ``share``.
-
-    Each row stands for ``copies`` equal rows, and ``failures`` tells how many of those break each rule.
-    """
-    counts = df.groupBy(*keys).agg(
-        F.sum(copies).alias("n_rows"), *[sum_or_zero(failed).alias(name) for name, failed in failures.items()]
-    )
-    by_rule = counts.unpivot([*keys, "n_rows"], list(failures), "rule", "n_failed")
+def failure_shares(counts: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
+    """Add up ``n_rows`` and one column of failures per rule into ``n_failed`` and ``share`` per group and ``rule``."""
+    totals = counts.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in ("n_rows", *rules)])
+    by_rule = totals.unpivot([*keys, "n_rows"], list(rules), "rule", "n_failed")
     return by_rule.select(*keys, "rule", "n_rows", "n_failed", (F.col("n_failed") / F.col("n_rows")).alias("share"))
 
 

@@ -28,7 +28,8 @@ AUGMENTATION = images.Augmentation()
 def image_resize(spark: SparkSession, data_dir: str, height: int = INPUT_SIDE, width: int = INPUT_SIDE) -> DataFrame:
     """Bring photos of any size to one model input size with three channels, scaled to 0..1."""
     pixels = images.to_unit_values(images.resize(_image(), height, width, channels=3))
-    return _usable_photos(spark, data_dir).select(PATH, parent_folder(F.col(PATH)).alias("label"), pixels.alias("pixels"))
+    label = parent_folder(F.col(PATH))
+    return _usable_photos(spark, data_dir).select(PATH, label.alias("label"), pixels.alias("pixels"))
 
 
 @job
@@ -54,7 +55,8 @@ def image_convolve_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_augment(spark: SparkSession, data_dir: str, copies: int = 2) -> DataFrame:
     """Enlarge the photo set with reproducibly turned, shifted, sheared, zoomed and flipped copies."""
     drawn = _with_draws(_usable_photos(spark, data_dir), copies)
-    return drawn.select(PATH, "copy_no", "draw.*", images.to_values(images.warp(_image(), F.col("draw"))).alias("pixels"))
+    pixels = images.to_values(images.warp(_image(), F.col("draw")))
+    return drawn.select(PATH, "copy_no", "draw.*", pixels.alias("pixels"))
 
 
 @job

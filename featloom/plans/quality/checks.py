@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from featloom.functions.dates import period_of
 from featloom.operators.quantiles import approximate_box_plot, box_plot
-from featloom.operators.validation import Rules, count_failures, profile, sketch_profile
+from featloom.operators.validation import Rules, failure_shares, profile, sketch_profile
 from featloom.plans import job
-from featloom.plans.retail.sales import FIRST_YEAR, ITEM, OUTLIER_LIMITS, PERIOD, PRICE, SHOP, UNITS, sold_on
+from featloom.plans.retail.sales import FIRST_YEAR, ITEM, KEYS, OUTLIER_LIMITS, PERIOD, PRICE, SHOP, UNITS, sold_on
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
 
@@ -30,15 +30,17 @@ def sales_rules() -> Rules:
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing, malformed, out-of-range, unmatched and repeated sales rows per month and rule."""
     sales = load_table(spark, data_dir, "daily_sales")
-    distinct = sales.groupBy(*sales.columns).count()
-    rules = dict(sales_rules())
-    for rule, table, key in (("unknown_shop", "shops", SHOP), ("unknown_item", "catalog_items", ITEM)):
-        known = load_table(spark, data_dir, table).select(key, F.lit(True).alias(f"in_{table}"))
-        distinct = distinct.join(known, key, "left")
-        rules[rule] = F.col(f"in_{table}").isNull()
     copies = F.col("count")
-    failures = {name: F.when(is_broken, copies) for name, is_broken in rules.items()}
-    return count_failures(distinct, [PERIOD], {**failures, "repeated_row": copies - 1}, copies)
+    failures = {name: F.when(is_broken, copies) for name, is_broken in sales_rules().items()}
+    failures["repeated_row"] = copies - 1
+    cells = sales.groupBy(*sales.columns).count().groupBy(*KEYS)
+    cells = cells.agg(F.sum(copies).alias("n_rows"), *[F.sum(failed).alias(name) for name, failed in failures.items()])
+
+    dimensions = {"unknown_shop": ("shops", SHOP), "unknown_item": ("catalog_items", ITEM)}
+    for rule, (table, key) in dimensions.items():
+        known = load_table(spark, data_dir, table).select(key, F.lit(0).alias(rule))
+        cells = cells.join(known, key, "left").withColumn(rule, F.coalesce(rule, "n_rows"))
+    return failure_shares(cells, [PERIOD], [*failures, *dimensions])
 
 
 @job

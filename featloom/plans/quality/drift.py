@@ -29,8 +29,8 @@ def out_of_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = load_table(spark, data_dir, "daily_sales")
     last = last_period(sales)
     numeric, categorical = {"price_outside": PRICE, "count_outside": UNITS}, {"new_shop": SHOP, "new_item": ITEM}
-    flagged = with_novelty_flags(sales.where(F.col(PERIOD) == last), sales.where(F.col(PERIOD) < last), numeric, categorical)
-    return flagged.where(F.greatest(*numeric, *categorical))
+    new, baseline = sales.where(F.col(PERIOD) == last), sales.where(F.col(PERIOD) < last)
+    return with_novelty_flags(new, baseline, numeric, categorical).where(F.greatest(*numeric, *categorical))
 
 
 @job
@@ -38,7 +38,9 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest month's prices and counts with history in every category."""
     sales = load_table(spark, data_dir, "daily_sales")
     categories = load_table(spark, data_dir, "catalog_items").select(ITEM, CATEGORY).dropna()
-    return numeric_shift(sales.join(categories, ITEM), [CATEGORY], [PRICE, UNITS], F.col(PERIOD) == last_period(sales))
+    is_new = (F.col(PERIOD) == last_period(sales)).alias("is_new")
+    counted = sales.groupBy(ITEM, PRICE, UNITS, is_new).count().join(categories, ITEM)
+    return numeric_shift(counted, [CATEGORY], [PRICE, UNITS], F.col("is_new"), copies=F.col("count"))
 
 
 @job

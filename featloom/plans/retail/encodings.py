@@ -39,7 +39,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     features = [name for name in cells.columns if name not in KEYS]
     split = split_by_time(F.col(PERIOD), validation_from=last_period(cells))
     scaler = MinMaxScaler.fit(cells.where(split == TRAIN), features)
-    return cells.select(*KEYS, split.alias("split"), *[scaler.scaled(name).alias(f"{name}_scaled") for name in features])
+    scaled = [scaler.scaled(name).alias(f"{name}_scaled") for name in features]
+    return cells.select(*KEYS, split.alias("split"), *scaled)
 
 
 def _encoded_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ GROUP BY scheme
 """
 
 _SCALED_COLUMNS = ", ".join(
-    f"({name} - (SELECT min({name}) FROM train)) / (SELECT coalesce(nullif(max({name}) - min({name}), 0), 1) FROM train)"
-    f" AS {name}_scaled"
+    f"({name} - (SELECT min({name}) FROM train))"
+    f" / (SELECT coalesce(nullif(max({name}) - min({name}), 0), 1) FROM train) AS {name}_scaled"
     for name in ("mean_price", "n_rows", "revenue", "units")
 )
 

@@ -15,7 +15,6 @@ from featloom.plans import job
 from featloom.plans.retail.regressions import LAG_FEATURES, lag_examples
 from featloom.plans.retail.sales import (
     ITEM,
-    KEYS,
     LAGS,
     LAST_MONTH,
     PERIOD,

@@ -72,7 +72,8 @@ def top_revenue_groups(
     sales = sold_between(load_table(spark, data_dir, "daily_sales"), *dates).dropna(subset=[PRICE, UNITS])
     totals = totals_by_dimension(sales, load_table(spark, data_dir, "catalog_items"), {"revenue": F.sum(revenue())})
     groups = totals.where((F.col("dimension") != "period") & F.col("group_id").isNotNull())
-    return head_and_tail(groups.withColumn("revenue", F.round("revenue", 2)), ["dimension"], "revenue", "group_id", places)
+    in_cents = groups.withColumn("revenue", F.round("revenue", 2))
+    return head_and_tail(in_cents, ["dimension"], "revenue", "group_id", places)
 
 
 @job

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from featloom.functions.dates import period_start
 from featloom.functions.numeric import sum_or_zero
+from featloom.models.autoregression import dickey_fuller
 from featloom.models.seasonal_arima import rank_seasonal_arima
 from featloom.models.trend_season import COMPONENTS, TrendSeasonModel
 from featloom.operators.joins import measure
-from featloom.operators.series import SeriesKeys, decompose, fill_gaps
+from featloom.operators.series import SeriesKeys, decompose, differenced_variants, fill_gaps
 from featloom.plans import job
 from featloom.plans.retail.sales import FIRST_YEAR, ITEM, PERIOD, SHOP, UNITS, period_range
 from featloom.session import materialize
@@ -29,6 +30,15 @@ def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return decompose(series, SERIES, MONTHS)
 
 
+@job
+def sales_stationarity(spark: SparkSession, data_dir: str, min_length: int = 18) -> DataFrame:
+    """Tell which differencing makes the monthly sales of the chain, each shop and each item stationary."""
+    series = materialize(monthly_series(load_table(spark, data_dir, "daily_sales"), ["total", "shop", "item"]))
+    filled = fill_gaps(series, SERIES, *period_range(series))
+    variants, keys = differenced_variants(filled, SERIES, {"level": 0, "detrended": 1, "seasonal": MONTHS})
+    return dickey_fuller(variants, keys, min_length)
+
+
 @job
 def seasonal_arima_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 64 seasonal ARIMA orders to each shop's and item's zero-filled monthly sales and rank them by AIC."""

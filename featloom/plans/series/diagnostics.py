@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featloom.models.autoregression import best_arma_orders, dickey_fuller
-from featloom.operators.series import SeriesKeys, autocorrelations, difference, linear_trends, normal_qq
+from featloom.operators.series import autocorrelations, difference, differenced_variants, linear_trends, normal_qq
 from featloom.plans import job
-from featloom.plans.series.stations import KEYS, SEASON, STATION, load_series
+from featloom.plans.series.stations import KEYS, SEASON, load_series
 
 
 @job
@@ -32,10 +31,7 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every series for a unit root, as it is and after removing its season."""
-    series = load_series(spark, data_dir).withColumn("change", difference(KEYS, SEASON))
-    variants = F.create_map(F.lit("level"), "y", F.lit("seasonal"), "change")
-    both = series.select(STATION, "t", F.explode(variants).alias("variant", "y")).dropna(subset="y")
-    return dickey_fuller(both, SeriesKeys((STATION, "variant")))
+    return dickey_fuller(*differenced_variants(load_series(spark, data_dir), KEYS, {"level": 0, "seasonal": SEASON}))
 
 
 @job

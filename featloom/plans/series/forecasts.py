@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from featloom.functions.ensembles import best_blend_weight, stack_weights
 from featloom.functions.metrics import r2, regression_metrics
 from featloom.models.autoregression import fit_autoregressions, with_window_forecasts
+from featloom.models.linear import moments
+from featloom.operators.history import lag_name
 from featloom.operators.series import difference, with_baseline_forecasts
+from featloom.operators.splits import TRAIN
 from featloom.plans import job
 from featloom.plans.series.stations import (
     KEYS,
@@ -17,6 +20,7 @@ from featloom.plans.series.stations import (
     export_readings,
     load_series,
     read_readings,
+    sliding_windows,
     station_series,
 )
 from featloom.session import materialize
@@ -61,6 +65,23 @@ def blend_and_stack_forecasts(spark: SparkSession, data_dir: str, test_from: int
     return tested.groupBy(*mixes.columns).agg(r2(y, blend).alias("blend_r2"), r2(y, stack).alias("stack_r2"))
 
 
+@job
+def pooled_window_forecast(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = 20
+) -> DataFrame:
+    """Learn one linear model from all stations' training windows, short series too, and forecast later steps."""
+    workspace = Workspace(spark, work_dir)
+    lags = {lag_name("y", size - place): F.col("window_values")[place] for place in range(size)}
+    windows = sliding_windows(spark, data_dir, size).withColumns(lags)
+    model = moments(windows.where(F.col("split") == TRAIN), [*lags, "label"]).fit(list(lags), "label")
+    model.save(workspace.model("pooled_windows"))
+
+    held_out = windows.where(F.col("split") != TRAIN).withColumn("forecast", model.prediction())
+    forecasts = materialize(held_out.select(STATION, "t", F.col("label").alias("y"), "forecast"))
+    workspace.report("validation", forecasts.agg(*regression_metrics(F.col("y"), F.col("forecast"))))
+    return forecasts
+
+
 @job
 def temperature_window_forecast(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn per station to forecast the next temperature from the last 64, and score the held-out years."""

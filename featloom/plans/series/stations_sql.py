@@ -9,7 +9,8 @@ series AS (
 
 STATION_CALENDAR = f"""
 WITH {SERIES}, calendar AS (
-    SELECT station_id, last_date, unnest(generate_series(first_date, last_date + 5, INTERVAL 1 DAY))::DATE AS reading_date
+    SELECT station_id, last_date,
+           unnest(generate_series(first_date, last_date + 5, INTERVAL 1 DAY))::DATE AS reading_date
     FROM (
         SELECT station_id, min(reading_date) AS first_date, max(reading_date) AS last_date
         FROM station_readings GROUP BY ALL

@@ -6,12 +6,16 @@ PUNCTUATION = r"""!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
 
 def words_of(text: str) -> str:
     """The list of a text's words."""
-    return rf"list_filter(regexp_split_to_array(lower(coalesce({text}, '')), '[ \t\n{PUNCTUATION}]'), lambda w: w <> '')"
+    return _split(text, rf" \t\n{PUNCTUATION}")
 
 
 def pieces_of(text: str) -> str:
     """The list of a text's lower-cased pieces between Unicode white space."""
-    return rf"list_filter(regexp_split_to_array(lower(coalesce({text}, '')), '[\t-\r\x85\pZ]'), lambda w: w <> '')"
+    return _split(text, r"\t-\r\x85\pZ")
+
+
+def _split(text: str, separators: str) -> str:
+    return f"list_filter(regexp_split_to_array(lower(coalesce({text}, '')), '[{separators}]'), lambda w: w <> '')"
 
 
 def index_of(corpus: str, first_id: int) -> str:

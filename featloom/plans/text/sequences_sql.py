@@ -13,7 +13,7 @@ FROM (SELECT *, {_KEPT_PIECES} AS kept FROM news_articles)
 POST_STEMS = rf"""
 WITH prose AS (
     SELECT line_id,
-           array_to_string(list_filter({pieces_of("text")}, lambda p: NOT regexp_matches(p, '^(@|https?://|www\.)')), ' ')
+           array_to_string([p FOR p IN {pieces_of("text")} IF NOT regexp_matches(p, '^(@|https?://|www\.)')], ' ')
                AS text
     FROM short_posts
 )
@@ -35,7 +35,8 @@ WITH articles AS (
            {words_of(f"array_to_string({_KEPT_PIECES}, ' ')")} AS words
     FROM news_articles WHERE trim(category, ' ') <> ''
 ), train AS (SELECT * FROM articles WHERE split = 'train'), {index_of("train", 2)}, topics AS (
-    SELECT topic, (row_number() OVER (ORDER BY count(*) DESC, min(id)) - 1)::INT AS label_id FROM articles GROUP BY topic
+    SELECT topic, (row_number() OVER (ORDER BY count(*) DESC, min(id)) - 1)::INT AS label_id
+    FROM articles GROUP BY topic
 ), encoded AS (
     SELECT id, list(if(word_id < 1000, word_id, 1) ORDER BY place) AS every_id
     FROM ({tokens_of("articles")}) LEFT JOIN word_index USING (word) GROUP BY id
@@ -58,7 +59,8 @@ FROM corpus LEFT JOIN encoded USING (id)
 
 POST_SEQUENCES = f"""
 WITH {POSTS}, {index_of("posts", 1)}, encoded AS (
-    SELECT id, list(word_id ORDER BY place) AS known FROM ({tokens_of("posts")}) JOIN word_index USING (word) GROUP BY id
+    SELECT id, list(word_id ORDER BY place) AS known
+    FROM ({tokens_of("posts")}) JOIN word_index USING (word) GROUP BY id
 )
 SELECT id AS line_id, coalesce(known, []) AS ids FROM posts LEFT JOIN encoded USING (id)
 """

@@ -39,12 +39,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _file_system(uri)
         for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            entries = [
-                {"file_path": posixpath.join(folder, entry.base_name), "n_bytes": entry.size or 0, "is_folder": not entry.is_file}
-                for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+            if entries := system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+                yield pa.record_batch(
+                    {
+                        "file_path": [posixpath.join(folder, entry.base_name) for entry in entries],
+                        "n_bytes": [entry.size or 0 for entry in entries],
+                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
+                    }
+                )
 
     levels, folders, pending = [], small_frame(spark, [("",)], "file_path STRING"), 1
     while pending:

@@ -15,7 +15,7 @@ RECORDS_PER_JSON_FILE = 50_000
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one line per row. Line feeds within a text become spaces, and a null becomes an empty line."""
     # A space also goes before a leading byte-order mark, which a reader would drop at the start of a file.
-    df.select(F.regexp_replace(column, r"\n|\A(?=﻿)", " ")).write.text(path, lineSep="\n")
+    df.select(F.regexp_replace(column, r"\n|\A(?=\ufeff)", " ")).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,8 @@ def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_word_vectors(vectors: DataFrame, path: str) -> None:
     """Write lines of a ``word`` and the numbers of its ``vector``, separated by spaces."""
-    write_lines(vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>")).alias("line")), "line", path)
+    line = F.concat_ws(" ", "word", F.col("vector").cast("array<string>"))
+    write_lines(vectors.select(line.alias("line")), "line", path)
 
 
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -85,7 +85,8 @@ class VersionedFolder:
 
     def _commit(self, parts: Mapping[str, str], schema: str | None, notes: Mapping[str, object]) -> Version:
         version = Version(max(self.numbers(), default=0) + 1, parts, schema, notes)
-        self._storage.create_text(self._registry, f"{version.number:08d}.json", json.dumps(asdict(version), default=str))
+        record = json.dumps(asdict(version), default=str)
+        self._storage.create_text(self._registry, f"{version.number:08d}.json", record)
         return version
 
     def _record(self, number: int) -> Version:

@@ -13,8 +13,8 @@ WITH requests AS (
     FROM requests WHERE request_day >= '2015-09-21' GROUP BY ALL
 ), distances AS (
     SELECT request_day,
-           sum(abs(coalesce(today, 0) / n_requests - coalesce(earlier, 0) / (SELECT nullif(count(*), 0) FROM baseline))) / 2
-               AS division_distance
+           sum(abs(coalesce(today, 0) / n_requests - coalesce(earlier, 0) / (SELECT nullif(count(*), 0) FROM baseline)))
+               / 2 AS division_distance
     FROM (SELECT *, unnest((SELECT list(DISTINCT division) FROM requests)) AS division FROM days)
     LEFT JOIN (SELECT request_day, division, count(*) AS today FROM requests GROUP BY ALL) USING (request_day, division)
     LEFT JOIN (SELECT division, count(*) AS earlier FROM baseline GROUP BY ALL) USING (division)

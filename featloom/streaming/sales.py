@@ -35,8 +35,8 @@ def validation_writer(sales: DataFrame, workspace: Workspace) -> DataStreamWrite
     """Append each row to ``verdict=accepted`` or ``verdict=quarantined``; one log commits both exactly once."""
     checked = sales.withColumn("failed_rules", failed_rules(sales_rules()))
     checked = checked.withColumn("verdict", F.when(F.col("failed_rules") == "", "accepted").otherwise("quarantined"))
-    locations = {"path": workspace.stream("checked_sales"), "checkpointLocation": workspace.stream("validation_progress")}
-    return checked.writeStream.format("parquet").partitionBy("verdict").options(**locations)
+    writer = checked.writeStream.format("parquet").option("path", workspace.stream("checked_sales"))
+    return writer.partitionBy("verdict").option("checkpointLocation", workspace.stream("validation_progress"))
 
 
 def checked_sales(workspace: Workspace) -> DataFrame:

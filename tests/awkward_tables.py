@@ -43,12 +43,16 @@ def _retail(rng: random.Random) -> dict[str, list[tuple]]:
             units = float(rng.choice([1, 1, 1, 2, 3] if item > 1 else [2, 4, 9]))
             sales.append((day, period, rng.choice(open_shops), item, price, units))
     days = [None, "", " 01.09.2014", "01.09.2014\n", "31.02.2014", "2014-09-01", "1.9.2014", "15.07.2014"]
-    values = [(None, 1.0), (5.0, None), (None, None), (-1.0, 1.0), (0.0, 2.0), (100000.0, 1.0), (7.0, 1001.0), (7.0, -3.0)]
+    values = [
+        (None, 1.0), (5.0, None), (None, None), (-1.0, 1.0), (0.0, 2.0), (100000.0, 1.0), (7.0, 1001.0), (7.0, -3.0)
+    ]
     sales += [(day, 20, 25, 2, 25.0, 1.0) for day in days]
     sales += [(*row[:4], *value) for value in values for row in rng.sample(sales, 4) if row[3] != 1]
     sales += [(*sales[0][:4], -2.0, 1.0), ("02.06.2015", 29, 77, 55, -1.0, 1.0), ("02.06.2015", 29, 25, 89, None, None)]
     sales += rng.choices(sales, k=80)
-    requested = [(shop, item) for shop in (10, 11, 25, 0, 404) for item in (1, 2, 13, 21, 777) if (shop, item) != (0, 2)]
+    requested = [
+        (shop, item) for shop in (10, 11, 25, 0, 404) for item in (1, 2, 13, 21, 777) if (shop, item) != (0, 2)
+    ]
     return {
         "daily_sales": sales,
         "shops": [
@@ -104,17 +108,23 @@ def _texts(rng: random.Random) -> dict[str, list[tuple]]:
     for n in range(150):
         text = ODD_TEXTS[n % len(ODD_TEXTS)] if n % 8 == 0 else prose(n % 2, rng.randint(1, 22))
         polarity = rng.choice(["2", " 4", "", None]) if n % 13 == 0 else "40"[(n + (rng.random() < 0.15)) % 2]
-        posts.append((n * 7 - 300, polarity, n // 2, datetime(2015, 3, 22) + timedelta(hours=3 * n), None, "someone", text))
+        posts.append(
+            (n * 7 - 300, polarity, n // 2, datetime(2015, 3, 22) + timedelta(hours=3 * n), None, "someone", text)
+        )
     for n in range(70):
         category = rng.choice([None, "", " ", " Sport "]) if n % 9 == 4 else ["arts", "crime", "sport"][n % 3]
         text = ODD_TEXTS[n % len(ODD_TEXTS)] if n % 5 == 0 else prose(n % 3, rng.choice([10, 60, 190]))
         headline = ODD_TEXTS[n % len(ODD_TEXTS)] if n % 7 == 0 else prose(n % 2, rng.choice([1, 9, 40]))
-        articles.append((BIG_ID + n * n, category, text, "https://example.test", headline, None if n % 11 == 0 else n % 2))
+        articles.append(
+            (BIG_ID + n * n, category, text, "https://example.test", headline, None if n % 11 == 0 else n % 2)
+        )
     articles.append((5, "arts", " ".join(f"w{n}" for n in range(1100)), None, "unheard words", 0))
     documents = [*enumerate(ODD_TEXTS), (20, prose(0, 300)), (-1, " ".join(f"w{n}" for n in range(10_050)))]
 
     supplied = [*dict.fromkeys([*common, *themes[0], *themes[1], *"ra rare re e é 😀 1 ing g go <OOV> , \\".split()])]
-    vectors = [(word, [rng.gauss((word in themes[0]) - (word in themes[1]), 1) for _ in range(100)]) for word in supplied]
+    vectors = [
+        (word, [rng.gauss((word in themes[0]) - (word in themes[1]), 1) for _ in range(100)]) for word in supplied
+    ]
     return {"short_posts": posts, "news_articles": articles, "documents": documents, "word_vectors": vectors}
 
 
@@ -124,7 +134,9 @@ def _images(rng: random.Random) -> dict[str, list[tuple]]:
         (f"photos/{'cats' if n % 6 else 'Zèbres'}/{n}.jpg", *shape, rng.randbytes(np.prod(shape)))
         for n, shape in enumerate(shapes)
     ]
-    photos += [(f"photos/dogs/{name}", 4, 5, 3, bytes([200]) * 60) for name in ("a b%20[1].jpg", "_été.jpg", ".x.jpg", "c.JPG")]
+    photos += [
+        (f"photos/dogs/{name}", 4, 5, 3, bytes([200]) * 60) for name in ("a b%20[1].jpg", "_été.jpg", ".x.jpg", "c.JPG")
+    ]
     photos += [
         ("photos/cats/empty.jpg", None, None, None, b""),
         ("photos/dogs/short.jpg", 9, 9, 3, b"cut"),

@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(spark, request, tmp_path_factory):
     """A folder of small tables with nulls, repeats, gaps, hot keys and awkward text."""
-    return request.config.getoption("--tables", None) or write_tables(tmp_path_factory.mktemp("tables"), **awkward_rows())
+    return request.config.getoption("--tables", None) or write_tables(
+        tmp_path_factory.mktemp("tables"), **awkward_rows()
+    )
 
 
 @pytest.fixture

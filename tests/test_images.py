@@ -43,7 +43,10 @@ def edges_and_maxima(image):
 def test_resize(spark, tables, usable):
     for row, image in with_sources(photos.image_resize(spark, tables), usable):
         height, width, channels = image.shape
-        expected = [image[(2 * y + 1) * height // 56, (2 * x + 1) * width // 56, c % channels] for y, x, c in np.ndindex(28, 28, 3)]
+        expected = [
+            image[(2 * y + 1) * height // 56, (2 * x + 1) * width // 56, c % channels]
+            for y, x, c in np.ndindex(28, 28, 3)
+        ]
         assert_close(row["pixels"], np.divide(expected, 255), 1e-7)
         assert row["label"] == row["file_path"].split("/")[1]
 
@@ -82,7 +85,9 @@ def test_augmented_pixels_follow_from_the_draws(spark, tables, usable):
             u = row["zoom_y"] * r - math.sin(shear) * row["zoom_x"] * c + row["shift_y"] * height
             v = math.cos(shear) * row["zoom_x"] * c + row["shift_x"] * width
             source = complex(u, v) * complex(math.cos(angle), math.sin(angle)) + complex(height - 1, width - 1) / 2
-            expected.extend(image[min(max(round(source.real), 0), height - 1), min(max(round(source.imag), 0), width - 1)])
+            expected.extend(
+                image[min(max(round(source.real), 0), height - 1), min(max(round(source.imag), 0), width - 1)]
+            )
         assert row["pixels"] == expected
 
     draws = frame(photos.image_augment(spark, tables).drop("pixels"), "angle")
@@ -118,12 +123,16 @@ def test_every_usable_photo_is_classified(spark, tables, usable):
 def test_frozen_features_are_pooled_edges(spark, tables):
     pixels = {row["row_id"]: row["pixels"] for row in read_rows(tables, "pixel_rows")}
     for row in records(drawings.frozen_feature_classifier(spark, tables)):
-        assert_close(row["feature_sum"], edges_and_maxima(np.reshape(pixels[row["row_id"]], (28, 28, 1)))[1].sum() / 255)
+        assert_close(
+            row["feature_sum"], edges_and_maxima(np.reshape(pixels[row["row_id"]], (28, 28, 1)))[1].sum() / 255
+        )
 
 
 def test_network_probabilities_are_in_label_order(spark, tables, workspace):
     result = frame(drawings.pixel_csv_classifier(spark, tables, workspace.root), "row_id")
-    labels, probabilities = np.unique(result.label[result.source_set == "train"].dropna()), np.stack(result.probabilities)
+    labels, probabilities = np.unique(
+        result.label[result.source_set == "train"].dropna()
+    ), np.stack(result.probabilities)
     assert_close(probabilities.sum(axis=1), 1)
     assert_close(result.predicted, labels[probabilities.argmax(axis=1)])
     assert workspace.table("rejected_drawings").read().count() == len(read_rows(tables, "pixel_rows")) - len(result)

@@ -21,7 +21,9 @@ def test_positions_span_many_tasks(spark, as_if_large):
 
 def test_running_totals_split_a_hot_key(spark, as_if_large):
     rows = spark.range(3000).select("id", F.expr("if(id % 2 = 0, NULL, id % 7)").alias("key"))
-    totals = with_running_totals(with_sort_blocks(rows, ["id"]), ["key"], ["id"], {"before": F.col("id")}, {"n": F.lit(1)})
+    totals = with_running_totals(
+        with_sort_blocks(rows, ["id"]), ["key"], ["id"], {"before": F.col("id")}, {"n": F.lit(1)}
+    )
     result = frame(totals, "id")
     groups = result.groupby("key", dropna=False).id
     assert_close(result.before, groups.cumsum() - result.id)
@@ -37,7 +39,9 @@ def test_running_totals_split_a_hot_key(spark, as_if_large):
 def test_order_statistics_are_exact(spark, values):
     rows = small_frame(spark, [(value,) for value in random.Random(0).sample(values, len(values))], "value BIGINT")
     ranks = [0, len(values) // 3, len(values) // 2, len(values) - 1]
-    assert OrderStatistics(rows, {"value": F.col("value")}).at(ranks)["value"] == [sorted(values)[rank] for rank in ranks]
+    assert OrderStatistics(rows, {"value": F.col("value")}).at(ranks)["value"] == [
+        sorted(values)[rank] for rank in ranks
+    ]
 
 
 @pytest.mark.parametrize(("rows", "share", "train"), [(2225, 0.8, 1780), (100, 0.29, 29), (1, 0.8, 0), (0, 0.8, 0)])
@@ -48,7 +52,9 @@ def test_positional_split_sizes(spark, rows, share, train):
 
 def test_stratified_sizes_take_halves_to_even(spark, as_if_large):
     sizes = {"large": 12499, "five": 5, "fifteen": 15}
-    rows = small_frame(spark, [(f"{label}/{n}", label) for label in sizes for n in range(sizes[label])], "key STRING, label STRING")
+    rows = small_frame(
+        spark, [(f"{label}/{n}", label) for label in sizes for n in range(sizes[label])], "key STRING, label STRING"
+    )
     train = split_stratified(rows, "key", "label", 0.9, seed=1).where("split = 'train'")
     assert dict(train.groupBy("label").count().collect()) == {"large": 11249, "five": 4, "fifteen": 14}
 

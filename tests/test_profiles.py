@@ -20,7 +20,9 @@ def test_estimated_distinct_counts(spark, tables, sales):
     assert len(rows) == 5 * sales.date_block_num.nunique()
     for row in rows:
         column = sales[row["column_name"]]
-        own, so_far = column[sales.date_block_num == row["date_block_num"]], column[sales.date_block_num <= row["date_block_num"]]
+        own, so_far = column[
+            sales.date_block_num == row["date_block_num"]
+        ], column[sales.date_block_num <= row["date_block_num"]]
         assert (row["n_rows"], row["n_null"]) == (len(own), own.isna().sum())
         assert row["n_distinct"] == pytest.approx(own.nunique(), rel=0.05, abs=2)
         assert row["n_distinct_so_far"] == pytest.approx(so_far.nunique(), rel=0.05, abs=2)
@@ -28,7 +30,9 @@ def test_estimated_distinct_counts(spark, tables, sales):
 
 def test_estimates_ignore_repeats_and_storage_order(spark):
     rows = spark.range(0, 2**17, 1, 1).select(
-        F.floor(F.log2(F.col("id") + 1)).alias("period"), (F.col("id") / 7).alias("value"), F.lit(None).cast("string").alias("blank")
+        F.floor(
+            F.log2(F.col("id") + 1)
+        ).alias("period"), (F.col("id") / 7).alias("value"), F.lit(None).cast("string").alias("blank")
     )
     once = sketch_profile(rows, "period")
     twice = sketch_profile(rows.union(rows).repartition(5).sortWithinPartitions(F.desc("value")), "period")
@@ -45,5 +49,7 @@ def test_estimated_quartiles_have_a_small_rank_error(spark, tables, sales):
         for name, share in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
             assert np.abs(np.flatnonzero(values == row[name]) + 1 - share * len(values)).min() <= slack
         assert_close(row["upper_fence"] - row["lower_fence"], 4 * (row["q3"] - row["q1"]))
-        assert (row["n"], row["n_outliers"]) == (len(values), np.sum((values < row["lower_fence"]) | (values > row["upper_fence"])))
+        assert (row["n"], row["n_outliers"]) == (
+            len(values), np.sum((values < row["lower_fence"]) | (values > row["upper_fence"]))
+        )
     assert not prices

@@ -63,7 +63,9 @@ def test_ablation_refits_without_each_feature(spark, tables, split):
     def error(columns):
         return root_mean_square(valid.y - with_ones(valid[columns]) @ least_squares(train[columns], train.y))
 
-    result = regressions.feature_ablation(spark, tables).toPandas().set_index("feature").loc[list(regressions.LAG_FEATURES)]
+    result = regressions.feature_ablation(spark, tables).toPandas().set_index("feature").loc[
+        list(regressions.LAG_FEATURES)
+    ]
     assert_close(result.rmse_change, [error([kept for kept in X if kept != name]) - error(X) for name in X])
 
 
@@ -81,7 +83,9 @@ def test_ridge_cross_validation(spark, tables, split, workspace):
         errors = [np.abs(y[out] - with_ones(x[out]) @ ridge(x[~out], y[~out], alpha)).mean() for out in held_out]
         assert_close(row.cv_mae, np.mean(errors))
         assert_close([row.intercept, *row.coefficients], ridge(x, y, alpha))
-        assert_close(row.valid_rmse, root_mean_square(valid.y - np.clip(with_ones(valid[X]) @ ridge(x, y, alpha), 0, 20)))
+        assert_close(
+            row.valid_rmse, root_mean_square(valid.y - np.clip(with_ones(valid[X]) @ ridge(x, y, alpha), 0, 20))
+        )
     assert list(np.flatnonzero(result.chosen)) == [result.cv_mae.idxmin()]
     assert workspace.model("ridge").notes()["penalty"] == float(result.alpha[result.cv_mae.idxmin()])
 
@@ -178,7 +182,9 @@ def test_walk_forward_never_looks_ahead(spark, tables, workspace):
     assert_close(result.pred_stack, with_ones(result[both]) @ least_squares(fitting[both], fitting.target))
     assert len(workspace.read_report("r2")) == 2
 
-    spoiled = lagged.withColumn("target", F.when(F.col("date_block_num") == int(last), 500.0).otherwise(F.col("target")))
+    spoiled = lagged.withColumn(
+        "target", F.when(F.col("date_block_num") == int(last), 500.0).otherwise(F.col("target"))
+    )
     again = frame(ensembles.walk_forward(spoiled, workspace, boosting=quick), *KEYS)
     assert_close(again.drop(columns="target"), result.drop(columns="target"))
 
@@ -204,7 +210,9 @@ def test_repeated_or_interrupted_merges_publish_nothing(spark, tables, workspace
     lifecycle.merge_months(table, sales, through=5)
     lifecycle.merge_months(table, sales, through=5)
     with pytest.raises(Exception, match="lost on purpose"):
-        lifecycle.merge_months(table, sales.withColumn("item_price", F.raise_error("lost on purpose").cast("double")), 6)
+        lifecycle.merge_months(
+            table, sales.withColumn("item_price", F.raise_error("lost on purpose").cast("double")), 6
+        )
     assert [version.notes for version in table.history()] == [{"through_period": 5}]
     assert table.read().agg(F.sum("n_rows")).first()[0] == sales.where("date_block_num <= 5").count()
 

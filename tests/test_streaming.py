@@ -27,7 +27,9 @@ def deliver_with_crashes(rows, table, inbox, workspace, make_writer):
 
 def test_validation_neither_loses_nor_doubles_rows(spark, tables, workspace, tmp_path):
     rows = load_table(spark, tables, "daily_sales")
-    deliver_with_crashes(rows, "daily_sales", str(tmp_path / "in"), workspace, lambda s: sales.validation_writer(s, workspace))
+    deliver_with_crashes(
+        rows, "daily_sales", str(tmp_path / "in"), workspace, lambda s: sales.validation_writer(s, workspace)
+    )
     assert_same_rows(sales.checked_sales(workspace), run_sql(tables, sales_sql.CHECKED_SALES))
 
 
@@ -62,7 +64,9 @@ def test_drift_counts_no_request_twice(spark, tables, workspace, tmp_path):
         workspace,
         lambda stream: requests.drift_writer(stream, baseline, workspace),
     )
-    assert_same_rows(workspace.table("daily_drift").read_as(requests.DAILY_SCHEMA), run_sql(tables, requests_sql.DAILY_DRIFT))
+    assert_same_rows(
+        workspace.table("daily_drift").read_as(requests.DAILY_SCHEMA), run_sql(tables, requests_sql.DAILY_DRIFT)
+    )
 
 
 def test_drift_without_a_baseline(spark, tables):
@@ -76,7 +80,9 @@ def expected_scores(tables):
     rows = sorted(read_rows(tables, "short_posts"), key=lambda post: post["line_id"])
     served = [post for post in rows if post["posted_at"] >= datetime(2015, 4, 1)]
     train = [post for post in rows if post["posted_at"] < datetime(2015, 4, 1) and post["polarity"] in ("0", "4")]
-    counts = [Counter(w for post in train if post["polarity"] == code for w in split_words(post["text"])) for code in "40"]
+    counts = [
+        Counter(w for post in train if post["polarity"] == code for w in split_words(post["text"])) for code in "40"
+    ]
 
     def sums(group):
         return [[sum(seen[word] for word in set(split_words(post["text"]))) for seen in counts] for post in group]
@@ -93,5 +99,7 @@ def test_a_restart_scores_no_post_twice(spark, tables, workspace, tmp_path):
     rows = load_table(spark, tables, "short_posts")
     model = posts.SentimentModel.fit(rows)
     model.save(workspace)
-    deliver_with_crashes(rows, "short_posts", str(tmp_path / "in"), workspace, lambda s: posts.scoring_writer(s, workspace))
+    deliver_with_crashes(
+        rows, "short_posts", str(tmp_path / "in"), workspace, lambda s: posts.scoring_writer(s, workspace)
+    )
     assert_same_rows(workspace.table("post_scores").read_as(posts.SCORES_SCHEMA), model.score(rows))

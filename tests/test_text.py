@@ -25,7 +25,9 @@ def split_words(text):
 
 
 def corpus_of(spark, *texts):
-    return small_frame(spark, enumerate(texts), "id BIGINT, text STRING").select("id", words(F.col("text")).alias("words"))
+    return small_frame(
+        spark, enumerate(texts), "id BIGINT, text STRING"
+    ).select("id", words(F.col("text")).alias("words"))
 
 
 def maximum_likelihood(train_x, train_y, x):
@@ -44,7 +46,9 @@ def test_stop_words_are_a_parameter(spark):
 
 def test_bytes_and_strings_give_the_same_words(spark):
     text = "L'été, ÉTÉ!"
-    assert list(spark.range(1).select(words(F.lit(text)), words(F.lit(text.encode()))).first()) == [["l'été", "été"]] * 2
+    assert list(
+        spark.range(1).select(words(F.lit(text)), words(F.lit(text.encode()))).first()
+    ) == [["l'été", "été"]] * 2
 
 
 @pytest.mark.parametrize(
@@ -77,7 +81,10 @@ def test_subwords_are_greedy_and_reversible(spark, tables, request, large):
         return ids
 
     texts = {row["line_id"]: row["text"] for row in read_rows(tables, "short_posts")}
-    expected = [{"line_id": key, "ids": None if text is None else encode(text), "decoded": text} for key, text in sorted(texts.items())]
+    expected = [
+        {"line_id": key, "ids": None if text is None else encode(text), "decoded": text}
+        for key, text in sorted(texts.items())
+    ]
     assert records(sequences.subword_encode(spark, tables), "line_id") == expected
 
 
@@ -93,7 +100,9 @@ def test_continuations_follow_the_counts(spark, tables, job, choices):
 
     results, picks = {row["article_id"]: row for row in records(job(spark, tables))}, []
     for article in read_rows(tables, "news_articles"):
-        text, result = [word for word in split_words(article["headline"]) if word in known], results.pop(article["article_id"])
+        text, result = [
+            word for word in split_words(article["headline"]) if word in known
+        ], results.pop(article["article_id"])
         added = result["continuation"].split(" ") if result["continuation"] else []
         assert len(added) == result["n_added"] <= 100
         for word in [*added, None][:100]:
@@ -159,7 +168,10 @@ def test_learned_vectors_group_a_topics_words(spark, workspace):
     for article in read_rows(folder, "news_articles"):
         for word in split_words(article["text"]):
             topics[word][article["category"]] += 1
-    typical = {word: seen.most_common(1)[0][0] for word, seen in topics.items() if max(seen.values()) > max(0.6 * seen.total(), 10)}
+    typical = {
+        word: seen.most_common(1)[0][0]
+        for word, seen in topics.items() if max(seen.values()) > max(0.6 * seen.total(), 10)
+    }
     points, labels = np.array([unit[word] for word in typical]), np.array(list(typical.values()))
     similarity, same = points @ points.T, labels[:, None] == labels
     assert similarity[same & ~np.eye(len(labels), dtype=bool)].mean() > similarity[~same].mean()
@@ -189,11 +201,16 @@ def test_every_article_with_a_topic_is_classified(spark, tables):
 
 
 def test_headline_ids_come_from_training_rows(spark, tables):
-    articles = sorted((row["article_id"], split_words(row["headline"])) for row in read_rows(tables, "news_articles") if row["is_sarcastic"] is not None)
+    articles = sorted(
+        (row["article_id"], split_words(row["headline"]))
+        for row in read_rows(tables, "news_articles") if row["is_sarcastic"] is not None
+    )
     counts = Counter(word for _, headline in articles[: len(articles) * 3 // 4] for word in headline)
     ids = {word: number for number, (word, _) in enumerate(counts.most_common(9998), 2)}
     result = records(classifiers.headline_sarcasm_classifier(spark, tables), "article_id")
-    assert [row["ids"] for row in result] == [([ids.get(word, 1) for word in headline] + [0] * 32)[:32] for _, headline in articles]
+    assert [row["ids"] for row in result] == [
+        ([ids.get(word, 1) for word in headline] + [0] * 32)[:32] for _, headline in articles
+    ]
     assert all(row["predicted"] == (row["probability"] > 0.5) for row in result)
 
 
