@@ -55,7 +55,8 @@ def compare_runs(spark: SparkSession, data_dir: str, experiments: Sequence[Boost
 
     def run(boosting: Boosting) -> tuple:
         losses = log_loss_history(examples.where("held_out"), boosting.fit_classifier(examples))
-        return Decimal(f"{boosting.rate:.2f}"), boosting.seed, best_step([-loss for loss in losses]), min(losses)
+        best = (best_step([-loss for loss in losses]), min(losses)) if losses else (None, None)
+        return Decimal(f"{boosting.rate:.2f}"), boosting.seed, *best
 
     schema = "learning_rate DECIMAL(3,2), seed INT, best_round INT, best_logloss DOUBLE"
     same_rate = Window.partitionBy("learning_rate")
