@@ -95,6 +95,7 @@ def side_means(cells: DataFrame, keys: PanelKeys, side: str, target: str, name:
     """Per period and shop, or item: its mean ``target`` in the dense panel, from the sparse cells alone."""
     partner = keys.item if side == keys.shop else keys.shop
     per_period = cells.groupBy(keys.period).agg(F.count_distinct(partner).alias("_partners"))
+    # One row per period is small enough to broadcast at any scale.
     totals = cells.groupBy(keys.period, side).agg(F.sum(target).alias(name)).join(F.broadcast(per_period), keys.period)
     return totals.withColumn(name, F.col(name) / F.col("_partners")).drop("_partners")
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.functions.metrics import accuracy, binary_log_loss
 from featloom.models.stopping import best_step, patience_step, threshold_step
 from featloom.models.trees import Boosting, log_loss_history, staged_probabilities, tree_examples, with_probability
+from featloom.operators.encoding import CategoryMeans
+from featloom.operators.joins import measure
 from featloom.operators.splits import VALIDATION
 from featloom.plans import job
-from featloom.plans.access.encodings import CATEGORIES, LABEL, REQUEST, approval_rates, split_decided
+from featloom.plans.access.encodings import CATEGORIES, LABEL, REQUEST, fit_approval_rates
 from featloom.session import map_concurrently, materialize, small_frame
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
@@ -30,6 +33,33 @@ EXPERIMENTS = (
 MONITORED_RUN = replace(BOOSTING, rate=0.5, max_trees=100, stop_early=False)
 
 
+@dataclass(frozen=True)
+class ApprovalModel:
+    """The categories' approval rates and the trees over them: all that scoring new requests needs."""
+
+    rates: CategoryMeans
+    trees: GBTClassificationModel
+
+    def save(self, workspace: Workspace) -> None:
+        """Store the rates and then the trees, which name the version of the rates that they belong to."""
+        table = workspace.table("approval_rates")
+        table.write(self.rates.totals.frame, prior=self.rates.prior, prior_weight=self.rates.prior_weight)
+        workspace.model("approval").publish(self.trees.save, rates_version=table.latest())
+
+    @classmethod
+    def load(cls, workspace: Workspace) -> ApprovalModel:
+        """The model that was saved last."""
+        folder, table = workspace.model("approval"), workspace.table("approval_rates")
+        number = folder.notes()["rates_version"]
+        rates = CategoryMeans(CATEGORIES, measure(table.read(number)), **table.version(number).notes)
+        return cls(rates, GBTClassificationModel.load(folder.path()))
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """The ``probability`` of approval of requests that the model was not trained on."""
+        encoded = self.rates.encode(requests.select(REQUEST, *CATEGORIES))
+        return with_probability(encoded, FEATURES, self.trees).drop(*FEATURES)
+
+
 @job
 def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from categories alone whether a request is approved, and score every request."""
@@ -39,9 +69,9 @@ def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | No
     values = requests.unpivot([], list(CATEGORIES), "feature", "value").distinct()
     workspace.report("distinct_values", values.groupBy("feature").count())
 
-    encoded = _encode(requests)
-    model = BOOSTING.fit_classifier(_examples(encoded))
-    workspace.model("approval").publish(model.save, features=FEATURES)
+    rates, encoded, examples = _prepare(requests)
+    model = BOOSTING.fit_classifier(examples)
+    ApprovalModel(rates, model).save(workspace)
     scored = with_probability(encoded, FEATURES, model).drop(*FEATURES).withColumn("predicted", _decision())
     scores = scored.where(F.col("split") == VALIDATION).agg(*_scores(F.col(LABEL)))
     workspace.report("validation", scores.withColumn("n_trees", F.lit(model.getNumTrees)))
@@ -51,7 +81,7 @@ def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | No
 @job
 def compare_runs(spark: SparkSession, data_dir: str, experiments: Sequence[Boosting] = EXPERIMENTS) -> DataFrame:
     """Retrain the approval model across seeds and learning rates, to tell real gains from chance."""
-    examples = _examples(_encode(load_table(spark, data_dir, "access_requests")))
+    _, _, examples = _prepare(load_table(spark, data_dir, "access_requests"))
 
     def run(boosting: Boosting) -> tuple:
         losses = log_loss_history(examples.where("held_out"), boosting.fit_classifier(examples))
@@ -81,7 +111,7 @@ def best_iteration(
     good_accuracy: float = 0.8,
 ) -> DataFrame:
     """Record a run's validation history, mark where stopping rules would end it, and save its best model."""
-    examples = _examples(_encode(load_table(spark, data_dir, "access_requests")))
+    rates, _, examples = _prepare(load_table(spark, data_dir, "access_requests"))
     staged = staged_probabilities(examples.where("held_out"), boosting.fit_classifier(examples), boosting.max_trees)
     measured = {row[0]: row for row in staged.groupBy("n_trees").agg(*_scores(F.col("label"))).collect()}
     history = [measured.get(step, (step, 0, None, None)) for step in range(1, boosting.max_trees + 1)]
@@ -90,7 +120,7 @@ def best_iteration(
     marks = (best_step(accuracies), patience_step(accuracies, patience), threshold_step(accuracies, good_accuracy))
     # The same seed and layout grow the same trees again, so a shorter run is the long one cut back.
     best = replace(boosting, max_trees=marks[0]).fit_classifier(examples)
-    Workspace(spark, work_dir).model("approval").publish(best.save, features=FEATURES)
+    ApprovalModel(rates, best).save(Workspace(spark, work_dir))
 
     schema = (
         "round_no INT, n_valid BIGINT, valid_accuracy DOUBLE, valid_logloss DOUBLE, "
@@ -99,12 +129,12 @@ def best_iteration(
     return small_frame(spark, [(*row, *[row[0] == mark for mark in marks]) for row in history], schema)
 
 
-def _encode(requests: DataFrame) -> DataFrame:
-    return materialize(approval_rates(split_decided(requests), PRIOR_WEIGHT))
-
-
-def _examples(encoded: DataFrame) -> DataFrame:
-    return tree_examples(encoded.dropna(subset=LABEL), [REQUEST], FEATURES, LABEL, F.col("split") == VALIDATION)
+def _prepare(requests: DataFrame) -> tuple[CategoryMeans, DataFrame, DataFrame]:
+    """The fitted rates, all requests encoded by them, and the decided ones as training examples."""
+    rates, encoded = fit_approval_rates(requests, PRIOR_WEIGHT)
+    encoded = materialize(encoded)
+    examples = tree_examples(encoded.dropna(subset=LABEL), [REQUEST], FEATURES, LABEL, F.col("split") == VALIDATION)
+    return rates, encoded, examples
 
 
 def _decision() -> Column:

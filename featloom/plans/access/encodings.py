@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.operators.drift import class_shift
-from featloom.operators.encoding import one_hot, ordered_target_encoding
+from featloom.operators.encoding import CategoryMeans, one_hot
 from featloom.operators.splits import TRAIN, split_by_position, with_folds
 from featloom.plans import job
 from featloom.sources.tables import load_table
@@ -19,7 +19,8 @@ TRAIN_SHARE = 0.8
 @job
 def ordered_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each category into an approval rate that leaks no label, and apply the rates to later requests."""
-    return approval_rates(split_decided(load_table(spark, data_dir, "access_requests"))).drop(LABEL)
+    _, encoded = fit_approval_rates(load_table(spark, data_dir, "access_requests"))
+    return encoded.drop(LABEL)
 
 
 @job
@@ -58,7 +59,9 @@ def split_decided(requests: DataFrame) -> DataFrame:
     return decided.unionByName(requests.where(F.col(LABEL).isNull()).withColumn("split", F.lit("undecided")))
 
 
-def approval_rates(requests: DataFrame, prior_weight: float = 0.0) -> DataFrame:
-    """The key, ``split`` and label of split requests, and the ordered encoding of each category."""
-    rows = requests.select(REQUEST, "split", LABEL, *CATEGORIES)
-    return ordered_target_encoding(rows, REQUEST, CATEGORIES, LABEL, F.col("split") == TRAIN, prior_weight)
+def fit_approval_rates(requests: DataFrame, prior_weight: float = 0.0) -> tuple[CategoryMeans, DataFrame]:
+    """The training requests' approval rates, and every request's key, ``split``, label and encodings."""
+    rows = split_decided(requests).select(REQUEST, "split", LABEL, *CATEGORIES)
+    train, others = rows.where(F.col("split") == TRAIN), rows.where(F.col("split") != TRAIN)
+    rates = CategoryMeans.fit(train, CATEGORIES, LABEL, prior_weight)
+    return rates, rates.encode_in_order(train, [REQUEST], LABEL).unionByName(rates.encode(others))

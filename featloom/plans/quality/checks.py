@@ -61,9 +61,9 @@ def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact box-plot figures of prices and daily counts, to choose outlier limits."""
     values = load_table(spark, data_dir, "daily_sales").unpivot([], [PRICE, UNITS], "column_name", "value")
-    # A null per column keeps its row in the result even if the table is empty.
-    placeholders = small_frame(spark, [(PRICE, None), (UNITS, None)], "column_name STRING, value DOUBLE")
-    return box_plot(values.union(placeholders), ["column_name"], "value")
+    columns = small_frame(spark, [(PRICE,), (UNITS,)], "column_name STRING")
+    boxes = columns.join(box_plot(values, ["column_name"], "value"), "column_name", "left")
+    return boxes.fillna(0, ["n", "n_outliers"])
 
 
 @job

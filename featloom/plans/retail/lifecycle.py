@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.metrics import rmse
 from featloom.functions.numeric import sum_or_zero
 from featloom.models.linear import LinearModel, Moments, grouped_moments, moments
+from featloom.operators.history import history_of, lag_name, with_lags
 from featloom.plans import job
 from featloom.plans.retail.regressions import LAG_FEATURES, lag_examples
 from featloom.plans.retail.sales import (
@@ -48,9 +49,10 @@ def versioned_feature_table(spark: SparkSession, data_dir: str, work_dir: str |
     sales = load_table(spark, data_dir, "daily_sales")
     last = last_period(sales)
     table = Workspace(spark, work_dir).table("item_features")
-    for period in (last - 2, last - 1, last)[len(table.numbers()) :]:
+    # Each step publishes one version, so a restart skips as many steps as there are versions.
+    for period in (last - 2, last - 1, last)[table.latest() :]:
         merge_months(table, sales, through=period)
-    if len(table.numbers()) == 3:
+    if table.latest() == 3:
         table.roll_back(2)
     return item_feature_history(table)
 
@@ -79,11 +81,11 @@ def merge_months(table: VersionedTable, sales: DataFrame, through: int) -> None:
 
 def item_feature_history(table: VersionedTable) -> DataFrame:
     """Every version's items as stored, each with its ``change`` from the preceding version."""
-    versions = [table.read(number).withColumn("version_no", F.lit(number)) for number in table.numbers()]
-    preceding = Window.partitionBy(ITEM).orderBy("version_no").rangeBetween(-1, -1)
-    earlier_rows = F.first("n_rows").over(preceding)
+    versions = [table.read(number).withColumn("version_no", F.lit(number)) for number in range(1, table.latest() + 1)]
+    stored = with_lags(reduce(DataFrame.union, versions), history_of([ITEM], "version_no"), {"n_rows": [1]})
+    earlier_rows = F.col(lag_name("n_rows", 1))
     change = F.when(earlier_rows.isNull(), "inserted").when(earlier_rows != F.col("n_rows"), "updated")
-    return reduce(DataFrame.union, versions).select(
+    return stored.select(
         "version_no",
         ITEM,
         "n_rows",

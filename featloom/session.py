@@ -58,8 +58,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The task count for stages whose work is far larger than the bytes they read."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The task count for stages whose work is far larger than the bytes they read.
+
+    Adaptive execution would merge such a stage into a few tasks. It gets one per core instead, or as many
+    as ``spark.sql.shuffle.partitions`` asks for.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -16,10 +16,15 @@ class Storage:
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def exists(self, location: str) -> bool:
+        """Whether a file or folder is there."""
+        system, path = self._resolve(location)
+        return system.exists(path)
+
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+        """The sorted names in a folder."""
         system, path = self._resolve(folder)
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -40,24 +41,35 @@ class VersionedFolder:
         self._storage = Storage(spark)
         self._registry = f"{root}/_versions"
 
-    def numbers(self) -> list[int]:
-        """The numbers of all published versions, oldest first."""
-        return [int(name[:-5]) for name in self._storage.names(self._registry) if name.endswith(".json")]
+    def latest(self) -> int:
+        """The number of the current version; 0 before the first.
+
+        Numbers have no gaps, so a stream's long history is bisected and never listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._storage.exists(f"{self._registry}/{_record_name(number)}")
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
     def version(self, number: int | None = None) -> Version:
         """A version's record; the current one by default."""
-        numbers = self.numbers()
-        if not numbers or (number is not None and number not in numbers):
-            raise LookupError(f"{self.root} has no version {number or 'yet'}")
-        return self._record(number or numbers[-1])
+        latest = self.latest()
+        number = latest if number is None else number
+        if not 1 <= number <= latest:
+            raise LookupError(f"{self.root} has {latest} versions, and none is number {number}")
+        return self._record(number)
 
     def history(self) -> list[Version]:
         """The registry: every version's record, oldest first."""
-        return [self._record(number) for number in self.numbers()]
+        return [self._record(number) for number in range(1, self.latest() + 1)]
 
     def notes(self) -> Mapping[str, object]:
         """The current version's notes; empty before the first one."""
-        return self.version().notes if self.numbers() else {}
+        return self.version().notes if self.latest() else {}
 
     def path(self, number: int | None = None) -> str:
         """The folder of a version that was published whole; the current one by default."""
@@ -84,13 +96,13 @@ class VersionedFolder:
         return folder
 
     def _commit(self, parts: Mapping[str, str], schema: str | None, notes: Mapping[str, object]) -> Version:
-        version = Version(max(self.numbers(), default=0) + 1, parts, schema, notes)
+        version = Version(self.latest() + 1, parts, schema, notes)
         record = json.dumps(asdict(version), default=str)
-        self._storage.create_text(self._registry, f"{version.number:08d}.json", record)
+        self._storage.create_text(self._registry, _record_name(version.number), record)
         return version
 
     def _record(self, number: int) -> Version:
-        return Version(**json.loads(self._storage.read_text(f"{self._registry}/{number:08d}.json")))
+        return Version(**json.loads(self._storage.read_text(f"{self._registry}/{_record_name(number)}")))
 
 
 class VersionedTable(VersionedFolder):
@@ -108,7 +120,7 @@ class VersionedTable(VersionedFolder):
         """
         folder = self._stage(df.withColumn("part", F.col(part_by)).write.partitionBy("part").parquet)
         written = [name for name in self._storage.names(f"{self.root}/{folder}") if name.startswith("part=")]
-        parts = dict(self.version().parts) if self.numbers() else {}
+        parts = dict(self.version().parts) if self.latest() else {}
         parts.update({name.removeprefix("part="): f"{folder}/{name}" for name in written})
         return self._commit(parts, _schema_of(df), notes)
 
@@ -118,7 +130,7 @@ class VersionedTable(VersionedFolder):
 
     def read_as(self, schema: str) -> DataFrame:
         """The current version's columns that ``schema`` lists; no rows if nothing is published yet."""
-        return self._scan(Version(0, self.version().parts if self.numbers() else {}, schema, {}))
+        return self._scan(Version(0, self.version().parts if self.latest() else {}, schema, {}))
 
     def _scan(self, version: Version, parts: Sequence[object] | None = None) -> DataFrame:
         wanted = version.parts if parts is None else {str(part) for part in parts}
@@ -127,5 +139,9 @@ class VersionedTable(VersionedFolder):
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def _schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{name}` {dtype}" for name, dtype in df.dtypes)

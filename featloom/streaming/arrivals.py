@@ -22,7 +22,7 @@ def replay_table(data_dir: str, table: str, workspace: Workspace, batches: int =
     The files are delivered to the workspace once, so a restart sees the same arrivals.
     """
     inbox = workspace.export(f"{table}_arrivals")
-    if not inbox.numbers():
+    if not inbox.latest():
         rows = load_table(workspace.spark, data_dir, table)
         files = max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
         inbox.publish(rows.repartition(batches * files).write.parquet, files_per_batch=files)

@@ -64,7 +64,7 @@ def stream_score_posts(
     """Train and save a sentiment model on earlier posts, then reload it to score later ones as they arrive."""
     workspace = Workspace(spark, work_dir)
     is_served = F.to_date("posted_at") >= serve_from
-    if not workspace.model("sentiment").numbers():
+    if not workspace.model("sentiment").latest():
         SentimentModel.fit(load_texts(spark, data_dir, "short_posts").where(~is_served)).save(workspace)
     catch_up(scoring_writer(replay_table(data_dir, "short_posts", workspace).where(is_served), workspace))
     return workspace.table("post_scores").read_as(SCORES_SCHEMA)

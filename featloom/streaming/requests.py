@@ -31,7 +31,7 @@ def stream_drift_monitor(
     """Watch requests day by day for a changed approval rate, shifted divisions and unseen departments."""
     workspace = Workspace(spark, work_dir)
     baseline = workspace.table("baseline")
-    if not baseline.numbers():
+    if not baseline.latest():
         baseline.write(request_counts(load_table(spark, data_dir, "access_requests").where(_day() < monitor_from)))
     monitored = replay_table(data_dir, "access_requests", workspace).where(_day() >= monitor_from)
     catch_up(drift_writer(monitored, baseline.read(), workspace))

@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from featloom.models.stopping import best_step, patience_step, threshold_step
 from featloom.plans.access import approval
+from featloom.sources.tables import load_table
 from tests.support import assert_close, assert_same_rows, frame, read_rows
 
 
@@ -37,6 +38,10 @@ def test_the_model_beats_the_approval_rate_and_repeats(spark, tables, workspace,
     assert_close(workspace.read_report("validation")[0]["log_loss"], log_loss(held_out.approved, held_out.probability))
     assert_same_rows(approval.access_approval_model(spark, tables), scored)
 
+    later = scored.where("split <> 'train'").select("request_id", "probability")
+    requests = load_table(spark, tables, "access_requests").join(later, "request_id", "left_semi")
+    assert_same_rows(approval.ApprovalModel.load(workspace).score(requests), later)
+
 
 def test_runs_are_summarised_per_learning_rate(spark, tables, constant_loss):
     result = frame(approval.compare_runs(spark, tables), "learning_rate", "seed")

@@ -139,8 +139,8 @@ def test_stacked_forecast_resumes_until_its_inputs_change(spark, tables, workspa
     interrupted.base_models()
 
     result = frame(ensembles.retail_stacked_forecast(spark, inputs, workspace.root), "key_id")
-    assert workspace.table("features").numbers() == [1]
-    assert all(workspace.model(name).numbers() == [1] for name in ensembles.BASE_MODELS)
+    assert workspace.table("features").latest() == 1
+    assert all(workspace.model(name).latest() == 1 for name in ensembles.BASE_MODELS)
 
     keys = pd.DataFrame(read_rows(tables, "scoring_keys")).sort_values("key_id", ignore_index=True)
     assert result[list(keys)].equals(keys)
@@ -233,7 +233,7 @@ def test_retraining_resumes_and_keeps_the_better_model(spark, tables, panel, wor
     registry = workspace.model("monthly_candidates")
     lifecycle.retrain(registry, load_table(spark, tables, "daily_sales"), range(last - 5, last - 2))
     assert_close(frame(lifecycle.dynamic_retraining(spark, tables, workspace.root), "date_block_num"), expected)
-    assert len(registry.numbers()) == 6
+    assert registry.latest() == 6
 
 
 def test_a_candidate_without_a_slope_is_never_deployed(spark, tmp_path):

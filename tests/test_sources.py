@@ -67,6 +67,12 @@ def test_replacing_a_table_keeps_earlier_versions_readable(spark, workspace):
         table.read(9)
 
 
+def test_the_latest_of_many_versions_is_found(workspace):
+    folder = workspace.model("counter")
+    assert [folder.record(step=step).number for step in range(18)] == list(range(1, 19))
+    assert folder.notes() == {"step": 17}
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_dir(spark)
 
