@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII punctuation except the apostrophe, as ranges of a character class.
-PUNCTUATION = r"!-\&(-/:-@\[-`{-~"
+# ASCII punctuation except the apostrophe. Java matches listed characters many times faster than ranges.
+PUNCTUATION = re.escape(string.punctuation.replace("'", ""))
 # Unicode white space, no-break spaces included.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 # Common English function words, dropped unless the caller gives another list.

@@ -38,9 +38,9 @@ class Measured:
         return Measured(self.frame.withColumns(dict(columns)), self.rows, self.is_small)
 
 
-def measure(df: DataFrame) -> Measured:
-    """Materialise ``df`` and compare its size with the setting ``spark.featloom.broadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def measure(df: DataFrame, allowance: int = 1) -> Measured:
+    """Materialise ``df`` and compare its size with ``allowance`` times ``spark.featloom.broadcastBytes``."""
+    limit = allowance * int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     stored = materialize(df)
     row_bytes = sum(_byte_size(stored[field.name], field.dataType) for field in stored.schema)
     rows, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
@@ -108,9 +108,14 @@ def map_elements(
     # Shuffling before the explode moves each row once, and a broadcast lookup then regroups locally.
     placed = df.repartition(parallelism(df.sparkSession), row_key) if table.is_small else df
     tokens = placed.select(*carried, F.posexplode_outer(elements).alias("_place", on))
+    # The row's other columns ride on its first element only.
+    rest = F.when(F.coalesce("_place", F.lit(0)) == 0, F.struct(*carried)).alias("_row")
+    matched = skewed_lookup(tokens.select(row_key, "_place", on, rest), table, on, weight)
+
     entry = F.when(F.col("_place").isNotNull() & value.isNotNull(), F.struct("_place", value.alias("value")))
     ordered = F.sort_array(F.collect_list(entry))["value"]
-    return skewed_lookup(tokens, table, on, weight).groupBy(*carried).agg(ordered.alias(output))
+    regrouped = matched.groupBy(row_key).agg(F.first("_row", ignorenulls=True).alias("_row"), ordered.alias(output))
+    return regrouped.select(*[name if name == row_key else F.col("_row")[name].alias(name) for name in carried], output)
 
 
 def keep_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,16 +6,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.randomness import seeded_choice
 from featloom.operators.joins import Measured, measure, skewed_lookup
-from featloom.operators.ordering import top_k_per_group
-from featloom.session import materialize, parallelism
+from featloom.operators.ordering import top_k_per_group, with_position
+from featloom.session import materialize, parallelism, scratch_dir
 
 DRAW_RANGE = 2**31 - 1
+# Plain arrays take a fraction of the memory of a broadcast join's hash table, so they may hold more rows.
+ARRAY_ALLOWANCE = 4
 
 Draw = Callable[[Column], Column]
 
@@ -41,66 +42,67 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
     A text stops when its context has no follower. A small model is broadcast and walked within one stage.
     A large one stays partitioned, and the texts travel to it once per step; both give the same words.
     """
-    followers = materialize(followers.select("context", "rank_no", "next_word"))
-    contexts = measure(followers.where(F.col("rank_no") == 1).select(F.col("context").alias("_candidate")))
-    moves = _with_state(followers, F.substring_index("context", " ", -1), F.col("next_word"), contexts)
-    options = F.sort_array(F.collect_list(F.struct("rank_no", "next_word", "state")))
-    model = measure(moves.groupBy("context").agg(options.alias("moves")).withColumnRenamed("context", "state"))
+    # Each follower is a numbered move. A context's moves are adjacent, so a state is the first and their count.
+    numbered = with_position(followers.select("context", "rank_no", "next_word"), ["context", "rank_no"], "move").frame
+    state = F.struct(F.min("move").alias("first"), F.max("rank_no").alias("options"))
+    states = measure(numbered.groupBy(F.col("context").alias("_context")).agg(state.alias("_state")))
+    linked = _with_state(numbered, F.substring_index("context", " ", -1), F.col("next_word"), states)
+    moves = measure(linked.select("move", "next_word", "state"), allowance=ARRAY_ALLOWANCE)
 
     before, last = (F.try_element_at("words", F.lit(place)) for place in (-2, -1))
-    starts = _with_state(seeds, before, last, contexts).select(row_key, "state")
-    walk = _walk_broadcast_model if model.is_small else _walk_partitioned_model
-    walked = walk(starts, model.frame, steps, lambda step: seeded_choice(DRAW_RANGE, seed, row_key, step))
-    return walked.select(row_key, "added")
+    starts = _with_state(seeds, before, last, states).select(row_key, "state")
+    walk = _walk_broadcast_model if moves.is_small else _walk_partitioned_model
+    return walk(starts, row_key, moves.frame, steps, lambda step: seeded_choice(DRAW_RANGE, seed, row_key, step))
 
 
-def _with_state(df: DataFrame, before: Column, last: Column, contexts: Measured) -> DataFrame:
-    """Add ``state``: the longer of the two contexts ending in ``last`` that has followers, if any does."""
-    known = contexts.with_columns({"_known": F.col("_candidate")})
-    df = df.withColumn("state", F.lit(None).cast("string"))
-    for context in (F.concat(before, F.lit(" "), last), last):
-        matched = skewed_lookup(df.withColumn("_candidate", context), known, "_candidate")
-        df = matched.withColumn("state", F.coalesce("state", "_known")).drop("_candidate", "_known")
-    return df
+def _with_state(df: DataFrame, before: Column, last: Column, states: Measured) -> DataFrame:
+    """Add the ``state`` of the two-word context, or else of the last word; null if neither has followers."""
+    pairs = skewed_lookup(df.withColumn("_context", F.concat(before, F.lit(" "), last)), states, "_context")
+    pairs = pairs.withColumnRenamed("_state", "state").withColumn("_context", last)
+    both = skewed_lookup(pairs if states.is_small else materialize(pairs), states, "_context")
+    return both.withColumn("state", F.coalesce("state", "_state")).drop("_context", "_state")
 
 
-def _walk_partitioned_model(starts: DataFrame, model: DataFrame, steps: int, draw: Draw) -> DataFrame:
-    resident = model.repartition(parallelism(model.sparkSession), "state").sortWithinPartitions("state").persist()
-    texts = materialize(starts.withColumn("added", F.array().cast("array<string>")))
+def _walk_partitioned_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
+    """Each step writes only its own words, so neither rows nor plans grow as the texts do."""
+    spark, folder = starts.sparkSession, scratch_dir(starts.sparkSession)
+    resident = moves.repartition(parallelism(spark), "move").sortWithinPartitions("move").persist()
+    texts = starts = materialize(starts)
     try:
         for step in range(steps):
-            # Texts crowd into a few common states, so each state is looked up once.
-            occupied = texts.select("state").distinct().join(resident, "state")
-            move = F.get("moves", draw(F.lit(step)) % F.array_size("moves"))
-            added = F.when(move.isNull(), F.col("added")).otherwise(F.array_append("added", move["next_word"]))
-            moved = texts.join(occupied, "state", "left").withColumns({"added": added, "state": move["state"]})
-            texts = materialize(moved.drop("moves"))
+            move = F.col("state.first") + draw(F.lit(step)) % F.col("state.options")
+            chosen = texts.dropna(subset="state").select(row_key, move.alias("move"))
+            # Texts crowd into a few common moves, so each move is looked up once.
+            moved = chosen.join(chosen.select("move").distinct().join(resident, "move"), "move")
+            moved.write.parquet(f"{folder}/step={step}")
+            texts = spark.read.schema(moved.schema).parquet(f"{folder}/step={step}")
     finally:
         resident.unpersist()
-    return texts
+    in_order = F.sort_array(F.collect_list(F.struct("step", "next_word")))["next_word"]
+    added = spark.read.parquet(folder).groupBy(row_key).agg(in_order.alias("added"))
+    return starts.join(added, row_key, "left").select(row_key, F.coalesce("added", F.array()).alias("added"))
 
 
-def _walk_broadcast_model(starts: DataFrame, model: DataFrame, steps: int, draw: Draw) -> DataFrame:
-    states, moves = (column.combine_chunks() for column in model.select("state", "moves").toArrow().columns)
+def _walk_broadcast_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
+    def as_matrix(states: pa.StructArray) -> np.ndarray:
+        return np.column_stack([field.fill_null(0) for field in states.flatten()])
 
-    def numbers(names: pa.Array, known: pa.Array) -> np.ndarray:
-        return pc.index_in(names, known).fill_null(-1).to_numpy()
-
-    flat = moves.flatten()
-    arrays = (states, moves.offsets.to_numpy(), flat.field("next_word"), numbers(flat.field("state"), states))
-    shared = starts.sparkSession.sparkContext.broadcast(arrays)
+    table = moves.toArrow().sort_by("move")
+    arrays = (table["next_word"].combine_chunks(), as_matrix(table["state"].combine_chunks()))
+    model = starts.sparkSession.sparkContext.broadcast(arrays)
 
     @F.arrow_udf("array<string>")
     def walk(start: pa.Array, draws: pa.Array) -> pa.Array:
-        known, first_move, words, successors = shared.value
-        state, dice = numbers(start, known).copy(), draws.flatten().to_numpy().reshape(len(start), -1)
+        words, successors = model.value
+        states, dice = as_matrix(start), draws.flatten().to_numpy().reshape(len(start), steps)
         taken = np.full((len(start), steps), -1)
         for step in range(steps):
-            alive = state >= 0
-            low, high = first_move[state[alive]], first_move[state[alive] + 1]
-            taken[alive, step] = low + dice[alive, step] % (high - low)
-            state[alive] = successors[taken[alive, step]]
+            alive = states[:, 1] > 0
+            first, options = states[alive].T
+            taken[alive, step] = first + dice[alive, step] % options
+            states[alive] = successors[taken[alive, step]]
         ends = np.concatenate([[0], np.cumsum(np.sum(taken >= 0, axis=1))])
         return pa.ListArray.from_arrays(ends, words.take(taken[taken >= 0]))
 
-    return starts.withColumn("added", walk("state", F.transform(F.sequence(F.lit(0), F.lit(steps)), draw)))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), draw)
+    return starts.select(row_key, walk("state", draws).alias("added"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featloom.session import shared_dir
+from featloom.session import scratch_dir
 from featloom.sources.versions import VersionedFolder, VersionedTable
 
 logger = logging.getLogger("featloom")
@@ -21,7 +20,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Use ``root``, or a new folder under ``spark.checkpoint.dir`` if none is given."""
         self.spark = spark
-        self.root = root or f"{shared_dir(spark)}/job-{uuid.uuid4().hex}"
+        self.root = root or scratch_dir(spark)
 
     def table(self, name: str) -> VersionedTable:
         """The Parquet table of that name."""

@@ -117,7 +117,7 @@ def test_continuations_follow_the_counts(spark, tables, job, choices):
 def test_a_partitioned_model_writes_the_same_words(spark, tables, request):
     def continued():
         articles, posts = load_table(spark, tables, "news_articles"), load_table(spark, tables, "short_posts")
-        return generation.continue_headlines(articles, posts, choices=3, steps=6).toArrow()
+        return generation.continue_headlines(articles, posts, choices=3, steps=30).toArrow()
 
     broadcast = continued()
     request.getfixturevalue("as_if_large")
