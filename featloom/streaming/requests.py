@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featloom.functions.numeric import sum_or_zero
-from featloom.operators.joins import lookup, with_group_aggregates
+from featloom.operators.joins import lookup
 from featloom.plans import job
 from featloom.plans.access.encodings import LABEL
-from featloom.session import materialize
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
 from featloom.streaming.arrivals import catch_up, replay_table
+from featloom.streaming.totals import add_totals
 
 MONITOR_FROM = date(2015, 9, 21)
 DAILY_SCHEMA = (
@@ -48,39 +48,45 @@ def request_counts(requests: DataFrame, *keys: Column) -> DataFrame:
 def drift_writer(requests: DataFrame, baseline: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Keep the table ``daily_drift`` current, given the ``request_counts`` of the baseline.
 
-    The state is one count per day, division and department. It has no watermark, because a late request
-    must still count in its own day. Every batch republishes the statistics, so a replay is harmless.
+    Each batch is added to the stored counts, and the weeks that it touches are summarised afresh. A late
+    request thus counts in its own day, and a replayed batch only repeats the summary.
     """
+    counts, statistics = workspace.table("request_counts"), workspace.table("daily_drift")
+    keys = ["week", "request_day", "division", "department"]
+
+    def update(batch: DataFrame, number: int) -> None:
+        weeks = add_totals(counts, request_counts(batch, _day()).withColumn("week", _week()), keys, number)
+        daily = daily_drift(counts.read(parts=weeks), baseline)
+        statistics.replace_parts(daily.withColumn("week", _week()), "week")
+
+    return requests.writeStream.foreachBatch(update).option("checkpointLocation", workspace.stream("drift_progress"))
+
+
+def daily_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Compare each ``request_day`` of some ``request_counts`` with those of the baseline."""
     rows, rate = baseline.agg(F.sum("requests"), _approval_rate()).first()
     shares = baseline.groupBy("division").agg((F.sum("requests") / F.lit(rows)).alias("baseline_share"))
     departments = baseline.select("department").distinct().withColumn("seen", F.lit(True))
-
-    def publish(counts: DataFrame, batch_number: int) -> None:
-        by_division = (
-            lookup(counts, departments, ["department"], defaults={"seen": False})
-            .groupBy("request_day", "division")
-            .agg(
-                *[F.sum(name).alias(name) for name in ("requests", "decided", "approvals")],
-                sum_or_zero(F.when(~F.col("seen"), F.col("requests"))).alias("unseen"),
-            )
-        )
-        sized = with_group_aggregates(materialize(by_division), ["request_day"], n_requests=F.sum("requests"))
-        # Half the summed differences of two distributions is 1 minus their overlap.
-        overlap = F.sum(F.least(F.col("requests") / F.col("n_requests"), "baseline_share"))
-        daily = (
-            lookup(sized, shares, ["division"], defaults={"baseline_share": 0.0})
-            .groupBy("request_day", "n_requests")
-            .agg(
-                _approval_rate().alias("approval_rate"),
-                (_approval_rate() - F.lit(rate)).alias("rate_change"),
-                F.when(F.lit(bool(rows)), F.greatest(1 - overlap, F.lit(0.0))).alias("division_distance"),
-                F.sum("unseen").alias("n_unseen"),
-            )
+    days = (
+        lookup(counts, departments, ["department"], defaults={"seen": False})
+        .groupBy("request_day")
+        .agg(
+            F.sum("requests").alias("n_requests"),
+            _approval_rate().alias("approval_rate"),
+            (_approval_rate() - F.lit(rate)).alias("rate_change"),
+            sum_or_zero(F.when(~F.col("seen"), F.col("requests"))).alias("n_unseen"),
         )
-        workspace.table("daily_drift").write(daily, batch=batch_number)
+    )
+    divisions = counts.groupBy("request_day", "division").agg(F.sum("requests").alias("requests"))
+    compared = lookup(divisions, shares, ["division"], defaults={"baseline_share": 0.0}).join(days, "request_day")
+    # Half the summed differences of two distributions is 1 minus their overlap.
+    overlap = F.sum(F.least(F.col("requests") / F.col("n_requests"), "baseline_share"))
+    distance = F.when(F.lit(bool(rows)), F.greatest(1 - overlap, F.lit(0.0)))
+    return compared.groupBy(*days.columns).agg(distance.alias("division_distance"))
+
 
-    writer = request_counts(requests, _day()).writeStream.outputMode("complete").foreachBatch(publish)
-    return writer.option("checkpointLocation", workspace.stream("drift_progress"))
+def _week() -> Column:
+    return F.trunc("request_day", "week")
 
 
 def _day() -> Column:

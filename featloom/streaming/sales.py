@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featloom.functions.numeric import sum_or_zero
 from featloom.operators.validation import failed_rules
 from featloom.plans import job
 from featloom.plans.quality.checks import sales_rules
-from featloom.plans.retail.sales import KEYS, PERIOD, PRICE, TARGET, UNITS, clip_units, revenue
-from featloom.session import materialize
+from featloom.plans.retail.sales import KEYS, PRICE, TARGET, UNITS, clip_units, revenue
 from featloom.sources.tables import SCHEMAS
 from featloom.sources.versions import VersionedTable
 from featloom.sources.workspace import Workspace
 from featloom.streaming.arrivals import catch_up, replay_table
+from featloom.streaming.totals import add_totals
 
 FEATURES_SCHEMA = (
     "date_block_num INT, shop_id BIGINT, item_id BIGINT, n_rows BIGINT, units DOUBLE, revenue DOUBLE, "
@@ -54,31 +53,20 @@ def stream_monthly_features(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def monthly_features_writer(sales: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Upsert every batch. The table itself is the state, so no row is ever too late."""
+    """Upsert every batch into the table ``monthly_features``."""
     table = workspace.table("monthly_features")
     writer = sales.writeStream.foreachBatch(lambda batch, number: upsert_monthly_features(table, batch, number))
     return writer.option("checkpointLocation", workspace.stream("monthly_features_progress"))
 
 
 def upsert_monthly_features(table: VersionedTable, sales: DataFrame, batch_number: int) -> None:
-    """Add a batch to the cells' totals, rewriting only the periods that it touches.
-
-    The batch's number is published together with its data, so a replayed batch is recognised and skipped.
-    """
-    applied = table.notes().get("batch")
-    if applied is not None and batch_number <= applied:
-        return
-    totals = {
-        "n_rows": F.count("*"),
-        "units": F.sum(UNITS),
-        "revenue": F.sum(revenue()),
-        "price_sum": F.sum(PRICE),
-        "n_prices": F.count(PRICE),
-    }
-    cells = sales.groupBy(*KEYS).agg(*[total.alias(name) for name, total in totals.items()])
-    if applied is not None:
-        cells = materialize(cells)
-        cells = cells.union(table.read(parts=cells.agg(F.collect_set(PERIOD)).first()[0]).select(*cells.columns))
-    merged = cells.groupBy(*KEYS).agg(*[sum_or_zero(name).alias(name) for name in totals])
+    """Insert a batch's new cells and update the known ones, rewriting only the periods that it touches."""
+    cells = sales.groupBy(*KEYS).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(UNITS).alias("units"),
+        F.sum(revenue()).alias("revenue"),
+        F.sum(PRICE).alias("price_sum"),
+        F.count(PRICE).alias("n_prices"),
+    )
     derived = {"mean_price": F.try_divide("price_sum", "n_prices"), TARGET: clip_units(F.col("units"))}
-    table.replace_parts(merged.withColumns(derived).hint("rebalance", PERIOD), PERIOD, batch=batch_number)
+    add_totals(table, cells, KEYS, batch_number, derived)
