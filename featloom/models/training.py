@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from featloom.session import materialize, parallelism
 
+# Stands in for a null feature, such as the code of an unknown category.
+MISSING = -1
 MIN_VALUES_PER_TASK = 2_000_000
 MAX_VALUES_PER_TASK = 50_000_000
 
@@ -20,9 +22,9 @@ def array_features(values: Column) -> Column:
     return array_to_vector(values).alias("features")
 
 
-def feature_vector(features: Sequence[str], missing: float = -1.0) -> Column:
-    """The numeric columns as the vector column ``features``, with ``missing`` in place of nulls."""
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(missing)) for name in features]
+def feature_vector(features: Sequence[str]) -> Column:
+    """The numeric columns as the vector column ``features``, with ``MISSING`` in place of nulls."""
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in features]
     return array_features(F.array(*values))
 
 

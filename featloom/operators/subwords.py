@@ -55,10 +55,11 @@ class SubwordTable:
     def _encode_chunks(self, chunks: DataFrame) -> DataFrame:
         """Join every substring to the pieces, keep the longest match per offset, and walk the matches."""
         lookaheads = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{1,{self.longest}}}))."), 1)
+        # Substrings carry their chunk's number, not its text, which may be very long.
+        numbered = materialize(chunks.withColumn("chunk_no", F.monotonically_increasing_id()))
         substrings = (
-            materialize(chunks)
-            .repartition(parallelism(chunks.sparkSession), "chunk")
-            .select("chunk", F.posexplode(lookaheads).alias("offset", "ahead"))
+            numbered.repartition(parallelism(chunks.sparkSession), "chunk_no")
+            .select("chunk_no", F.posexplode(lookaheads).alias("offset", "ahead"))
             .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
             .withColumn("piece", F.left("ahead", "length"))
         )
@@ -68,7 +69,8 @@ class SubwordTable:
         match = F.struct("offset", (-F.col("length")).alias("minus_length"), ids.alias("ids"))
         longest_first = F.sort_array(F.collect_list(match))
         usable = matches.where(is_piece | (F.col("length") == 1))
-        return usable.groupBy("chunk").agg(_walk(longest_first).alias("chunk_ids"))
+        walked = usable.groupBy("chunk_no").agg(_walk(longest_first).alias("chunk_ids"))
+        return numbered.join(walked, "chunk_no").drop("chunk_no")
 
     def _byte_ids(self, character: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)

@@ -24,7 +24,7 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 12
 
 @job
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every series' ordered values with normal quantiles, to judge how far from normal it is."""
+    """Pair every series' ordered values with normal quantiles, to see how far from normal it is."""
     return normal_qq(load_series(spark, data_dir), KEYS)
 
 

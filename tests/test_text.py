@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.text import pieces, without_stop_words, words
 from featloom.operators.joins import measure
+from featloom.operators.subwords import SubwordTable
 from featloom.operators.vocabulary import Vocabulary, class_counts, class_sums
 from featloom.plans.text import classifiers, generation, sequences, sequences_sql, vectors
 from featloom.session import small_frame
@@ -88,6 +89,13 @@ def test_subwords_are_greedy_and_reversible(spark, tables, request, large):
     assert records(sequences.subword_encode(spark, tables), "line_id") == expected
 
 
+def test_a_very_long_word_is_encoded_whole(spark):
+    table = SubwordTable.of(small_frame(spark, [("ab",), ("abc",)], "piece STRING"), "piece")
+    texts = small_frame(spark, [(1, "abcab!" * 5000)], "id BIGINT, text STRING")
+    row = table.decode(table.encode(texts, "id"), "id").first()
+    assert (row.ids, row.text) == ([2, 1, 3 + ord("!")] * 5000, "abcab!" * 5000)
+
+
 @pytest.mark.parametrize(("job", "choices"), [(generation.continue_texts, 1), (generation.continue_texts_sampled, 3)])
 def test_continuations_follow_the_counts(spark, tables, job, choices):
     lines = [split_words(row["text"]) for row in read_rows(tables, "short_posts")]
