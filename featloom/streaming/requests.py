@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featloom.functions.numeric import sum_or_zero
-from featloom.operators.joins import lookup
+from featloom.operators.joins import broadcast_if_small, lookup
 from featloom.plans import job
 from featloom.plans.access.encodings import LABEL
 from featloom.sources.tables import load_table
@@ -24,6 +25,24 @@ DAILY_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Baseline:
+    """What each day is compared with: the approval rate, the divisions' shares and the known departments."""
+
+    rows: int
+    approval_rate: float | None
+    shares: DataFrame
+    departments: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Baseline:
+        """Summarise the ``request_counts`` of the baseline period."""
+        rows, rate = counts.agg(sum_or_zero("requests"), _approval_rate()).first()
+        shares = counts.groupBy("division").agg((F.sum("requests") / max(rows, 1)).alias("baseline_share"))
+        departments = counts.select("department").distinct().withColumn("seen", F.lit(True))
+        return cls(rows, rate, broadcast_if_small(shares), broadcast_if_small(departments))
+
+
 @job
 def stream_drift_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, monitor_from: date = MONITOR_FROM
@@ -34,7 +53,7 @@ def stream_drift_monitor(
     if not baseline.latest():
         baseline.write(request_counts(load_table(spark, data_dir, "access_requests").where(_day() < monitor_from)))
     monitored = replay_table(data_dir, "access_requests", workspace).where(_day() >= monitor_from)
-    catch_up(drift_writer(monitored, baseline.read(), workspace))
+    catch_up(drift_writer(monitored, Baseline.of(baseline.read()), workspace))
     return workspace.table("daily_drift").read_as(DAILY_SCHEMA)
 
 
@@ -45,8 +64,8 @@ def request_counts(requests: DataFrame, *keys: Column) -> DataFrame:
     )
 
 
-def drift_writer(requests: DataFrame, baseline: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Keep the table ``daily_drift`` current, given the ``request_counts`` of the baseline.
+def drift_writer(requests: DataFrame, baseline: Baseline, workspace: Workspace) -> DataStreamWriter:
+    """Keep the table ``daily_drift`` current.
 
     Each batch is added to the stored counts, and the weeks that it touches are summarised afresh. A late
     request thus counts in its own day, and a replayed batch only repeats the summary.
@@ -62,26 +81,23 @@ def drift_writer(requests: DataFrame, baseline: DataFrame, workspace: Workspace)
     return requests.writeStream.foreachBatch(update).option("checkpointLocation", workspace.stream("drift_progress"))
 
 
-def daily_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Compare each ``request_day`` of some ``request_counts`` with those of the baseline."""
-    rows, rate = baseline.agg(F.sum("requests"), _approval_rate()).first()
-    shares = baseline.groupBy("division").agg((F.sum("requests") / F.lit(rows)).alias("baseline_share"))
-    departments = baseline.select("department").distinct().withColumn("seen", F.lit(True))
+def daily_drift(counts: DataFrame, baseline: Baseline) -> DataFrame:
+    """Compare each ``request_day`` of some ``request_counts`` with the baseline."""
     days = (
-        lookup(counts, departments, ["department"], defaults={"seen": False})
+        lookup(counts, baseline.departments, ["department"], defaults={"seen": False})
         .groupBy("request_day")
         .agg(
             F.sum("requests").alias("n_requests"),
             _approval_rate().alias("approval_rate"),
-            (_approval_rate() - F.lit(rate)).alias("rate_change"),
+            (_approval_rate() - F.lit(baseline.approval_rate)).alias("rate_change"),
             sum_or_zero(F.when(~F.col("seen"), F.col("requests"))).alias("n_unseen"),
         )
     )
     divisions = counts.groupBy("request_day", "division").agg(F.sum("requests").alias("requests"))
-    compared = lookup(divisions, shares, ["division"], defaults={"baseline_share": 0.0}).join(days, "request_day")
+    compared = lookup(divisions, baseline.shares, ["division"], {"baseline_share": 0.0}).join(days, "request_day")
     # Half the summed differences of two distributions is 1 minus their overlap.
     overlap = F.sum(F.least(F.col("requests") / F.col("n_requests"), "baseline_share"))
-    distance = F.when(F.lit(bool(rows)), F.greatest(1 - overlap, F.lit(0.0)))
+    distance = F.when(F.lit(baseline.rows > 0), F.greatest(1 - overlap, F.lit(0.0)))
     return compared.groupBy(*days.columns).agg(distance.alias("division_distance"))
 
 

@@ -56,7 +56,7 @@ def test_a_late_sale_rewrites_only_its_own_period(spark, tables, workspace):
 def test_drift_counts_no_request_twice(spark, tables, workspace, tmp_path):
     rows = load_table(spark, tables, "access_requests")
     is_monitored = F.to_date("requested_at") >= requests.MONITOR_FROM
-    baseline = requests.request_counts(rows.where(~is_monitored))
+    baseline = requests.Baseline.of(requests.request_counts(rows.where(~is_monitored)))
     deliver_with_crashes(
         rows.where(is_monitored),
         "access_requests",
