@@ -17,6 +17,7 @@ from featloom.session import materialize, parallelism
 BROADCAST_SETTING = "spark.featloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 50_000
+ROWS_PER_SALT = 64
 FIELD_BYTES = 8
 
 
@@ -87,6 +88,28 @@ def skewed_lookup(rows: DataFrame, table: Measured, key: str, weight: str | None
     return marked.where(~is_cold).drop("_hot").unionByName(cold)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join, inner or left, to a table of any size while one key may hold most rows. Null is a key like any other.
+
+    The rows of each common key are dealt over several tasks by the column ``spread_by``, and the table's rows
+    of that key are copied to each. Only the hashes of at most ``HOT_KEYS`` keys are broadcast; every other key
+    holds less than ``1 / HOT_KEYS`` of all rows. ``rows`` is read twice, so it should be stored.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("_hot")).count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(parallelism(rows.sparkSession))).cast("int")
+    hot = materialize(counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS).select("_hot", salts.alias("_salts")))
+
+    def salted(df: DataFrame, name: str, salt: Column) -> DataFrame:
+        marked = df.withColumn("_hot", F.xxhash64(key)).join(F.broadcast(hot), "_hot", "left")
+        return marked.withColumn(name, salt).drop("_hot", "_salts")
+
+    width = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, "_salt", F.pmod(F.hash(spread_by), width))
+    copied = salted(table, "_copy", F.explode(F.sequence(F.lit(0), width - 1))).withColumnRenamed(key, "_key")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
+    return dealt.join(copied, same, how).drop("_key", "_salt", "_copy")
+
+
 def map_elements(
     df: DataFrame,
     row_key: str,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featloom.sources.storage import Storage
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -57,12 +59,24 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/work-{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession) -> str:
+    """A new, empty folder within the shared folder, which is removed when the application ends."""
+    return Storage(spark).create_temporary_folder(shared_dir(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
 
 
+def store(df: DataFrame, **options: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later reads skip the columns and rows they do not need."""
+    folder = f"{temporary_dir(df.sparkSession)}/rows"
+    df.write.options(**options).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The task count for stages whose work is far larger than the bytes they read.
 

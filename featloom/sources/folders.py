@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     uri = Storage(spark).qualified(root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(uri)
+        system, base = file_system(uri)
         for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
             if entries := system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
                 yield pa.record_batch(
@@ -69,7 +69,7 @@ def copy_files(manifest: DataFrame, source_root: str, target_root: str) -> None:
     source_uri, target_uri = storage.qualified(source_root), storage.create_folder(target_root)
 
     def contents(rows: Iterable[tuple[str, str]]) -> Iterator[tuple[str, bytes]]:
-        system, base = _file_system(source_uri)
+        system, base = file_system(source_uri)
         for source, target in rows:
             with system.open_input_file(_inside(base, source)) as file:
                 yield target, file.read()
@@ -79,7 +79,7 @@ def copy_files(manifest: DataFrame, source_root: str, target_root: str) -> None:
 
 
 def _store(uri: str, files: Iterable[tuple[str, bytes]]) -> None:
-    system, base = _file_system(uri)
+    system, base = file_system(uri)
     created = set()
     for relative, content in files:
         path = _inside(base, relative)
@@ -96,7 +96,8 @@ def _inside(base: str, relative: str) -> str:
     return f"{base}/{relative}"
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a location that Spark has qualified with its scheme."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Storage:
-    """Lists folders and reads and creates small text files wherever Spark itself can. It never deletes."""
+    """Lists folders and reads and creates small text files wherever Spark itself can."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -69,6 +69,14 @@ class Storage:
         system.mkdirs(path)
         return self.qualified(folder)
 
+    def create_temporary_folder(self, parent: str) -> str:
+        """Make a folder of a new name, and have that folder alone removed when the application ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, path = self._resolve(folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return folder
+
     def _resolve(self, location: str):
         path = self._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self._configuration), path
