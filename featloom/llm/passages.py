@@ -89,7 +89,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     hidden = _chain(_join_first_occurrences(overhangs.withColumn("length", F.lit(search.min_words))), search)
     found = aligned.union(_align(hidden, words, search)).select("doc_id", "source_doc_id", F.inline("passages"))
     columns = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
-    return found.distinct().withColumn("identity", 1 - F.col("edits") / columns)
+    return _without_implied(found).withColumn("identity", 1 - F.col("edits") / columns)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -102,6 +102,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked_with_text(rows, "row", text)
 
 
+def _without_implied(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within an exact one. Its source has the same words, and reports them in turn."""
+    order = ["start", F.desc("end"), "edits", "source_doc_id", "source_start"]
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.when(F.col("edits") == 0, F.col("end"))).over(earlier)
+    return passages.withColumn("covered", covered).where("covered IS NULL OR covered < end").drop("covered").distinct()
+
+
 def _join_first_occurrences(seeds: DataFrame) -> DataFrame:
     """Every later occurrence of a seed, with the ``source_doc_id`` and ``source_place`` of its first.
 
