@@ -29,9 +29,13 @@ LAST_LEVEL = 200
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Finds secrets. ``cutoffs`` has, by encoding and length class, the level from which a string is too orderly."""
+    """Finds secrets. ``cutoffs`` has, by encoding and length class, the level from which a string is too orderly.
+
+    A string of any other family is a single test at the level ``false_discovery_rate``.
+    """
 
     cutoffs: Mapping[str, int]
+    false_discovery_rate: float
 
     @classmethod
     def fit(cls, docs: DataFrame, false_discovery_rate: float = 0.01) -> SecretScanner:
@@ -49,13 +53,15 @@ class SecretScanner:
 
         family = Window.partitionBy("family")
         level, count = F.col("level"), F.col("count")
-        dismissed_share = F.sum(count).over(family.orderBy(level.desc())) / F.sum(count).over(family)
-        is_orderly = F.pow(0.5, level / LEVELS_PER_HALVING) <= false_discovery_rate * dismissed_share
+        from_here, size = F.sum(count).over(family.orderBy(level.desc())), F.sum(count).over(family)
+        is_orderly = level >= _level_below(false_discovery_rate * from_here / size)
         typical = F.sum(F.when(level < LEVELS_PER_HALVING, count).otherwise(0)).over(family)
         most_random = 2 * (typical + 1 + 2 * F.sqrt(typical + 1))
         is_diluted = (1 - false_discovery_rate) * F.sum(count).over(family.orderBy(level)) > most_random
-        failing = histogram.withColumn("fails", is_orderly | is_diluted).where("fails")
-        return cls(dict(failing.groupBy("family").min("level").collect()))
+        judged = histogram.withColumns({"orderly": F.when(is_orderly, from_here), "diluted": F.when(is_diluted, level)})
+        dismissal = _level_below(false_discovery_rate * F.coalesce(F.max("orderly"), F.lit(1)) / F.sum(count))
+        cutoffs = judged.groupBy("family").agg(F.least(dismissal, F.min("diluted")))
+        return cls(dict(cutoffs.collect()), false_discovery_rate)
 
     def spans(self, text: Column) -> Column:
         """The secrets' ``start``, ``kind`` and ``end``, in code points from 0, ends excluded, by start and kind.
@@ -87,7 +93,8 @@ class SecretScanner:
         cutoffs = F.map_from_arrays(families, F.array(*map(F.lit, self.cutoffs.values())).cast("ARRAY<INT>"))
 
         def passes(grade: Column) -> Column:
-            return grade.level < F.coalesce(F.try_element_at(cutoffs, grade.family), F.lit(LAST_LEVEL + 1))
+            single_test = _level_below(F.lit(self.false_discovery_rate))
+            return grade.level < F.coalesce(F.try_element_at(cutoffs, grade.family), single_test)
 
         return token.rlike(MIXED) & F.coalesce(let(_grade(token), passes), F.lit(False))
 
@@ -107,6 +114,11 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", false_discovery_
     return with_text(docs, redact(F.col("text"), spans, marker))
 
 
+def _level_below(p_value: Column) -> Column:
+    """The first level whose strings all have at most that p-value."""
+    return F.ceil(-LEVELS_PER_HALVING * F.log2(p_value))
+
+
 def _grade(token: Column) -> Column:
     """A token's ``family`` and the ``level`` of its p-value; null if it fits no encoding."""
 
