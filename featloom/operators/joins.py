@@ -88,7 +88,7 @@ def skewed_lookup(rows: DataFrame, table: Measured, key: str, weight: str | None
     return marked.where(~is_cold).drop("_hot").unionByName(cold)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join, inner or left, to a table of any size while one key may hold most rows. Null is a key like any other.
 
     The rows of each common key are dealt over several tasks by the column ``spread_by``, and the table's rows
@@ -110,6 +110,13 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return dealt.join(copied, same, how).drop("_key", "_salt", "_copy")
 
 
+def even_lookup(rows: DataFrame, table: Measured, key: str, spread_by: Column | str) -> DataFrame:
+    """Add ``table``'s other columns to ``rows``: by a broadcast if it is small, and else by a ``salted_join``."""
+    if table.is_small:
+        return lookup(rows, table.join_side, [key])
+    return salted_join(materialize(rows), table.frame, key, spread_by, "left")
+
+
 def map_elements(
     df: DataFrame,
     row_key: str,
