@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from featloom.operators.history import Lags, history_of, lag_name, with_lags
 from featloom.operators.joins import Measured, broadcast_if_small, lookup, measure
-from featloom.session import parallelism
+from featloom.operators.ordering import Positioned, with_position
+from featloom.session import map_concurrently, parallelism, small_frame
 
 # Shops are cut into blocks of about this many shop-periods, which bounds the work for one item in one task.
 SHOP_PERIODS_PER_BLOCK = 20_000
 
+Groups = Mapping[str, Sequence[str]]
+
 
 class PanelKeys(NamedTuple):
     """The names of a panel's non-null key columns. Periods are integers."""
@@ -100,29 +103,67 @@ def side_means(cells: DataFrame, keys: PanelKeys, side: str, target: str, name:
     return totals.withColumn(name, F.col(name) / F.col("_partners")).drop("_partners")
 
 
-def with_group_means(panel: DataFrame, keys: PanelKeys, target: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add, under each group's name, the period's mean ``target`` over the cells that share its attributes.
+def numbered_panel(cells: DataFrame, keys: PanelKeys) -> Positioned:
+    """The dense panel of some stored cells, with each row's ``position`` by period, shop and item.
+
+    Only the two sides are sorted. A position follows from the row's ranks in them and the sizes of the periods.
+    """
+    spark, (period, shop, item) = cells.sparkSession, keys
+
+    def ranked(side: str) -> tuple[DataFrame, list]:
+        frame = with_position(cells.select(period, side).distinct(), [period, side], f"_rank_of_{side}").frame
+        return frame, sorted(frame.groupBy(period).count().collect())
+
+    (shops, shop_counts), (items, item_counts) = map_concurrently(spark, ranked, (shop, item))
+    layout, rows, earlier_shops, earlier_items = [], 0, 0, 0
+    for (number, n_shops), (_, n_items) in zip(shop_counts, item_counts):
+        layout.append((number, n_items, rows - earlier_shops * n_items - earlier_items))
+        rows, earlier_shops, earlier_items = rows + n_shops * n_items, earlier_shops + n_shops, earlier_items + n_items
+    periods = F.broadcast(small_frame(spark, layout, f"{period} INT, _items BIGINT, _shift BIGINT"))
+    first = (F.col("_shift") + F.col(f"_rank_of_{shop}") * F.col("_items")).alias("_first")
+    panel = densify(cells, keys, shops.join(periods, period).select(period, shop, first), items)
+    position = (F.col("_first") + F.col(f"_rank_of_{item}")).alias("position")
+    return Positioned(panel.select(*cells.columns, position), rows)
+
+
+def group_means(
+    cells: DataFrame, keys: PanelKeys, shops: DataFrame, items: DataFrame, target: str, groups: Groups
+) -> DataFrame:
+    """Under each group's name, a period's mean ``target`` over the dense panel's rows that share its attributes.
 
-    The mean is null where one of the attributes is. A group within one item has at most one cell per
-    shop and is windowed in place. All wider groups are rolled up from one pre-aggregate of the panel,
-    and come back in a single join.
+    The arguments are those of ``densify``, and attributes are the shop or other columns of the sides. There is one
+    row per period and combination of attributes, and a mean is null where one of its attributes is. The panel is
+    not expanded: items with equal attributes are first totalled as one kind.
     """
-    wide = {name: attributes for name, attributes in groups.items() if keys.item not in attributes}
-    within_item = {
-        name: _unless_null(attributes, F.avg(target).over(Window.partitionBy(*attributes, keys.period)))
-        for name, attributes in groups.items()
-        if name not in wide
-    }
-    if not wide:
-        return panel.withColumns(within_item)
-    grain = [keys.period, *dict.fromkeys(name for attributes in wide.values() for name in attributes)]
-    totals = measure(panel.groupBy(*grain).agg(F.sum(target).alias("_sum"), F.count(target).alias("_cells")))
-    means = _rolled_up_means(totals, keys.period, wide)
-    known = means.select(*grain, *[_unless_null(wide[name], F.col(name)).alias(name) for name in wide])
-    return lookup(panel.withColumns(within_item), broadcast_if_small(known), grain)
-
-
-def _rolled_up_means(totals: Measured, period: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    period, shop, item = keys
+    attributes = list(dict.fromkeys(name for shared in groups.values() for name in shared))
+    of_items = [name for name in attributes if name in items.columns]
+    of_shops = [name for name in attributes if name not in (shop, *of_items)]
+
+    kinds = items.select(period, item, F.struct(*of_items).alias("_kind"))
+    sums = cells.join(kinds, [period, item]).groupBy(period, shop, "_kind").agg(F.sum(target).alias("_sum"))
+    sizes = kinds.groupBy(period, "_kind").agg(F.count("*").alias("_cells"))
+    coarse = densify(sums, PanelKeys(period, shop, "_kind"), shops.select(period, shop, *of_shops), sizes)
+    summed = [F.sum(name).alias(name) for name in ("_sum", "_cells")]
+    totals = measure(coarse.select("*", "_kind.*").groupBy(period, *attributes).agg(*summed))
+    known = [_unless_null(shared, F.col(name)).alias(name) for name, shared in groups.items()]
+    return _rolled_up_means(totals, period, groups).select(period, *attributes, *known)
+
+
+def with_lagged_means(panel: DataFrame, means: DataFrame, period: str, groups: Groups, had_row: Column) -> DataFrame:
+    """Add the ``group_means`` of the period before at lag 1, in one join; null unless the pair ``had_row`` then."""
+    lags = {name: lag_name(name, 1) for name in groups}
+    later = broadcast_if_small(means.withColumn(period, F.col(period) + 1).withColumnsRenamed(lags))
+    joined = lookup(panel, later, means.drop(*groups).columns)
+    return joined.withColumns({name: F.when(had_row, F.col(name)) for name in lags.values()})
+
+
+def mean_within_item(keys: PanelKeys, target: str, attributes: Sequence[str]) -> Column:
+    """The period's mean over the item's rows with equal attributes. It has one per shop, so none needs to move."""
+    return _unless_null(attributes, F.avg(target).over(Window.partitionBy(keys.item, *attributes, keys.period)))
+
+
+def _rolled_up_means(totals: Measured, period: str, groups: Groups) -> DataFrame:
     """Small totals are windowed after one shuffle; large ones are aggregated and joined group by group."""
     means = totals.frame
     if totals.is_small:

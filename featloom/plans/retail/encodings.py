@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.numeric import pearson
-from featloom.operators.encoding import SCHEMES, MinMaxScaler, with_target_encodings
-from featloom.operators.panel import densify
+from featloom.operators.encoding import SCHEMES, MinMaxScaler, panel_target_encodings
 from featloom.operators.splits import TRAIN, split_by_time
 from featloom.plans import job
-from featloom.plans.retail.sales import ITEM, KEYS, PERIOD, last_period, monthly_units, priced_cells
+from featloom.plans.retail.sales import KEYS, PERIOD, last_period, monthly_units, priced_cells
 from featloom.session import materialize
 from featloom.sources.tables import load_table
 
@@ -44,5 +43,5 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = densify(monthly_units(load_table(spark, data_dir, "daily_sales"), "y", clipped=False), KEYS)
-    return with_target_encodings(panel, ITEM, "y", order_by=KEYS)
+    cells = materialize(monthly_units(load_table(spark, data_dir, "daily_sales"), "y", clipped=False))
+    return panel_target_encodings(cells, KEYS, "y")

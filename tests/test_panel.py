@@ -3,6 +3,7 @@
 import pytest
 
 from featloom.operators import panel
+from featloom.operators.encoding import CategoryMeans, panel_target_encodings, with_target_encodings
 from featloom.operators.history import with_lags
 from featloom.operators.panel import PanelKeys, densify
 from featloom.plans.retail import features, features_sql
@@ -36,6 +37,17 @@ def test_lagging_the_sides_equals_lagging_the_panel(cells):
     assert_same_rows(densify(cells, KEYS, lags=lags), with_lags(densify(cells, KEYS), KEYS.history, lags))
 
 
+def test_encodings_from_the_sparse_cells_equal_those_of_any_table(cells):
+    general = with_target_encodings(densify(cells, KEYS), "item", "units", order_by=KEYS, folds=3)
+    assert_same_rows(panel_target_encodings(cells, KEYS, "units", folds=3), general)
+
+
+def test_categories_are_encoded_from_earlier_periods_only(cells, as_if_large):
+    encoded = CategoryMeans.fit(cells, ["shop", "item"], "units").encode_by_period(cells, "period", "units")
+    expected = [(0, 1, 4.2, 4.2), (0, 5, 4.2, 4.2), (1, 2, 5, 1), (1, 6, 5, 5), (3, 7, 13 / 3, 5.5)]
+    assert sorted(map(tuple, encoded.collect())) == expected
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_many_shops_are_expanded_block_by_block(spark, tables, monkeypatch, request, large):
     if large:
