@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.session import materialize, parallelism
+from featloom.session import materialize
 
 # Stands in for a null feature, such as the code of an unknown category.
 MISSING = -1
@@ -31,10 +31,11 @@ def feature_vector(features: Sequence[str]) -> Column:
 def training_layout(examples: DataFrame, row_key: Sequence[str], values_per_row: Column | int) -> DataFrame:
     """Materialise examples, without their key, for an iterative fit that touches so many values per row.
 
-    A fit runs hundreds of short stages, so the number of tasks follows the work and not the cluster.
-    Rows are placed and ordered by key, so that seeded sampling does not depend on how they were stored.
+    MLlib seeds its sampling per partition. The number of partitions therefore follows from the work alone, and
+    rows are placed and ordered by key: the same seed gives the same model on any cluster. A fit runs hundreds of
+    short stages, so partitions multiply only with the root of the work until they reach their greatest size.
     """
     values = examples.agg(F.sum(F.lit(values_per_row))).first()[0] or 0
-    busy_tasks = min(math.ceil(values / MIN_VALUES_PER_TASK), parallelism(examples.sparkSession))
-    tasks = max(busy_tasks, math.ceil(values / MAX_VALUES_PER_TASK), 1)
+    shares = math.ceil(values / MIN_VALUES_PER_TASK)
+    tasks = max(min(shares, 2 * math.isqrt(shares)), math.ceil(values / MAX_VALUES_PER_TASK), 1)
     return materialize(examples.repartition(tasks, *row_key).sortWithinPartitions(*row_key).drop(*row_key))

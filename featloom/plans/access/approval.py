@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from featloom.functions.metrics import accuracy, binary_log_loss
 from featloom.models.stopping import best_step, patience_step, threshold_step
-from featloom.models.trees import Boosting, log_loss_history, staged_probabilities, tree_examples, with_probability
+from featloom.models.trees import Boosting, first_trees, staged_probabilities, tree_examples, with_probability
 from featloom.operators.encoding import CategoryMeans
-from featloom.operators.joins import measure
 from featloom.operators.splits import VALIDATION
 from featloom.plans import job
 from featloom.plans.access.encodings import CATEGORIES, LABEL, REQUEST, fit_approval_rates
@@ -27,10 +26,10 @@ FEATURES = tuple(f"enc_{name}" for name in CATEGORIES)
 PRIOR_WEIGHT = 10.0
 BOOSTING = Boosting(rate=0.1, max_trees=300, max_depth=3, min_leaf_rows=50, row_share=0.8, feature_share=0.8)
 EXPERIMENTS = (
-    *(replace(BOOSTING, seed=seed) for seed in range(10)),
-    *(replace(BOOSTING, rate=rate, max_trees=1000, seed=64) for rate in (0.5, 0.05)),
+    *(replace(BOOSTING, patience=20, seed=seed) for seed in range(10)),
+    *(replace(BOOSTING, rate=rate, max_trees=1000, patience=20, seed=64) for rate in (0.5, 0.05)),
 )
-MONITORED_RUN = replace(BOOSTING, rate=0.5, max_trees=100, stop_early=False)
+MONITORED_RUN = replace(BOOSTING, rate=0.5, max_trees=100)
 
 
 @dataclass(frozen=True)
@@ -42,16 +41,14 @@ class ApprovalModel:
 
     def save(self, workspace: Workspace) -> None:
         """Store the rates and then the trees, which name the version of the rates that they belong to."""
-        table = workspace.table("approval_rates")
-        table.write(self.rates.totals.frame, prior=self.rates.prior, prior_weight=self.rates.prior_weight)
-        workspace.model("approval").publish(self.trees.save, rates_version=table.latest())
+        rates_version = self.rates.save(workspace.table("approval_rates"))
+        workspace.model("approval").publish(self.trees.save, rates_version=rates_version)
 
     @classmethod
     def load(cls, workspace: Workspace) -> ApprovalModel:
         """The model that was saved last."""
-        folder, table = workspace.model("approval"), workspace.table("approval_rates")
-        number = folder.notes()["rates_version"]
-        rates = CategoryMeans(CATEGORIES, measure(table.read(number)), **table.version(number).notes)
+        folder = workspace.model("approval")
+        rates = CategoryMeans.load(workspace.table("approval_rates"), folder.notes()["rates_version"])
         return cls(rates, GBTClassificationModel.load(folder.path()))
 
     def score(self, requests: DataFrame) -> DataFrame:
@@ -62,7 +59,10 @@ class ApprovalModel:
 
 @job
 def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn from categories alone whether a request is approved, and score every request."""
+    """Learn from categories alone whether a request is approved, and score every request.
+
+    All 300 trees are grown, and the model is then cut back to the least validation loss.
+    """
     workspace = Workspace(spark, work_dir)
     requests = load_table(spark, data_dir, "access_requests")
     workspace.report("rows_per_label", requests.groupBy(LABEL).count())
@@ -70,7 +70,7 @@ def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | No
     workspace.report("distinct_values", values.groupBy("feature").count())
 
     rates, encoded, examples = _prepare(requests)
-    model = BOOSTING.fit_classifier(examples)
+    model = BOOSTING.fit_classifier(examples).best
     ApprovalModel(rates, model).save(workspace)
     scored = with_probability(encoded, FEATURES, model).drop(*FEATURES).withColumn("predicted", _decision())
     scores = scored.where(F.col("split") == VALIDATION).agg(*_scores(F.col(LABEL)))
@@ -84,7 +84,7 @@ def compare_runs(spark: SparkSession, data_dir: str, experiments: Sequence[Boost
     _, _, examples = _prepare(load_table(spark, data_dir, "access_requests"))
 
     def run(boosting: Boosting) -> tuple:
-        losses = log_loss_history(examples.where("held_out"), boosting.fit_classifier(examples))
+        losses = boosting.fit_classifier(examples).losses
         best = (best_step([-loss for loss in losses]), min(losses)) if losses else (None, None)
         return Decimal(f"{boosting.rate:.2f}"), boosting.seed, *best
 
@@ -112,15 +112,14 @@ def best_iteration(
 ) -> DataFrame:
     """Record a run's validation history, mark where stopping rules would end it, and save its best model."""
     rates, _, examples = _prepare(load_table(spark, data_dir, "access_requests"))
-    staged = staged_probabilities(examples.where("held_out"), boosting.fit_classifier(examples), boosting.max_trees)
+    model = boosting.fit_classifier(examples).grown
+    staged = staged_probabilities(examples.where("held_out"), model, boosting.max_trees)
     measured = {row[0]: row for row in staged.groupBy("n_trees").agg(*_scores(F.col("label"))).collect()}
     history = [measured.get(step, (step, 0, None, None)) for step in range(1, boosting.max_trees + 1)]
 
     accuracies = [row[2] or 0.0 for row in history]
     marks = (best_step(accuracies), patience_step(accuracies, patience), threshold_step(accuracies, good_accuracy))
-    # The same seed and layout grow the same trees again, so a shorter run is the long one cut back.
-    best = replace(boosting, max_trees=marks[0]).fit_classifier(examples)
-    ApprovalModel(rates, best).save(Workspace(spark, work_dir))
+    ApprovalModel(rates, first_trees(model, marks[0])).save(Workspace(spark, work_dir))
 
     schema = (
         "round_no INT, n_valid BIGINT, valid_accuracy DOUBLE, valid_logloss DOUBLE, "

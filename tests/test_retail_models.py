@@ -11,7 +11,9 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import functions as F
 
 from featloom.functions.randomness import seeded_choice
-from featloom.plans.retail import ensembles, features, features_sql, lifecycle, regressions
+from featloom.models import training
+from featloom.models.trees import Boosting, rmse_history, tree_examples, with_predictions
+from featloom.plans.retail import categorical, ensembles, features, features_sql, lifecycle, regressions
 from featloom.plans.retail.sales import KEYS, LAGS
 from featloom.sources.tables import load_table
 from tests.support import (
@@ -115,10 +117,37 @@ def test_forest_is_saved_and_beats_the_mean(spark, tables, split, workspace):
     assert RandomForestRegressionModel.load(workspace.model("forest").path()).getNumTrees == 50
 
 
-def test_boosting_keeps_its_best_model(spark, tables, split, workspace):
+def test_boosting_looks_ten_trees_past_its_best_model(spark, tables, split, workspace):
     assert_beats_the_mean(frame(regressions.fit_gbt_regressor(spark, tables, workspace.root), *KEYS), split)
-    best = min(workspace.read_report("boosting_history"), key=lambda row: row["valid_rmse"])
+    history = workspace.read_report("boosting_history")
+    best = min(history, key=lambda row: row["valid_rmse"])
     assert GBTRegressionModel.load(workspace.model("boosted_trees").path()).getNumTrees == best["n_trees"]
+    assert len(history) == best["n_trees"] + 10
+
+
+def noisy_wave(spark):
+    noise = seeded_choice(1000, 0, "id") / 400
+    return spark.range(600).select("id", (F.col("id") % 37).alias("x"), (F.sin(F.col("id") % 37) + noise).alias("y"))
+
+
+def test_patience_outlasts_a_setback_and_a_first_budget(spark):
+    examples = tree_examples(noisy_wave(spark), ["id"], ["x", "id"], "y", held_out=F.col("id") % 5 == 0)
+    run = Boosting(rate=0.5, max_trees=200, max_depth=2, row_share=0.5, patience=4).fit_regressor(examples)
+    best = int(np.argmin(run.losses)) + 1
+    assert len(run.losses) == best + 4 > 12 and max(np.diff(run.losses[:best])) > 0
+    assert_close(rmse_history(examples.where("held_out"), run.best), run.losses[:best])
+
+
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
+    monkeypatch.setattr(training, "MIN_VALUES_PER_TASK", 100)
+    boosting, predictions = Boosting(rate=0.3, max_trees=3, max_depth=3, row_share=0.5), []
+    for partitions in (4, 8):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        rows = noisy_wave(spark).repartition(partitions)
+        examples = tree_examples(rows, ["id"], ["x", "id"], "y")
+        assert examples.rdd.getNumPartitions() > 4
+        predictions.append(with_predictions(rows, ["x", "id"], {"fitted": boosting.fit_regressor(examples).grown}))
+    assert_same_rows(*predictions)
 
 
 def test_previous_month_submission(spark, tables, panel, workspace):
@@ -149,6 +178,24 @@ def test_stacked_forecast_resumes_until_its_inputs_change(spark, tables, workspa
     errors = next(row for row in workspace.read_report("rmse") if row["split"] == "validation")
     assert (result.valid_rmse <= min(errors[name] for name in ensembles.BASE_MODELS) + 1e-9).all()
 
+    first_level, models = workspace.table("first_level").read().toPandas(), list(ensembles.BASE_MODELS)
+    held_out = first_level[first_level.split == "validation"]
+    weights = least_squares(held_out[models], held_out.item_cnt_month)
+    first_level["stack"] = np.clip(with_ones(first_level[models]) @ weights, 0, 20)
+    requested = keys.replace({"shop_id": {0: 57, 1: 58, 10: 11}})
+    expected = requested.merge(first_level[first_level.split == "test"], how="left")
+    assert_close(result.item_cnt_month, expected["stack"], 1e-6)
+    assert result.item_cnt_month.std() > 0.1 and errors["stack"] < held_out.item_cnt_month.std()
+
+    matrix = frame(run_sql(tables, features_sql.FEATURE_MATRIX), *KEYS)[[*KEYS, X[0]]]
+    scored = first_level.drop(columns="previous_month").merge(matrix.rename(columns={X[0]: "previous_month"}))
+    report = ensembles.forecast_benchmark_report(spark, inputs, workspace.root).collect()
+    assert len(report) == 12 and workspace.table("first_level").latest() == 1
+    for row in report:
+        cells = scored[scored.split == row.split]
+        own, benchmark = (root_mean_square(cells.item_cnt_month - cells[by]) for by in (row.model, "previous_month"))
+        assert_close(row[2:], [len(cells), own, benchmark, 1 - own / benchmark, own < benchmark], 1e-6)
+
     Path(inputs, "shops.parquet").touch()
     assert ensembles.StackedForecast(workspace, inputs).inputs != interrupted.inputs
 
@@ -160,6 +207,49 @@ def test_feature_importances_are_ranked_shares(spark):
     assert_close(result.importance.sum(), 1)
 
 
+def test_last_month_outranks_the_calendar_and_a_constant_gets_nothing(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    units = np.cumsum(dice.integers(-2, 3, (16, 10, 40)), axis=0) % 20
+    folder = write_tables(
+        tmp_path,
+        daily_sales=[(None, t, shop + 20, item, 1.0, float(sold)) for (t, shop, item), sold in np.ndenumerate(units)],
+        shops=[(shop + 20, "Onetown") for shop in range(10)],
+        catalog_items=[(item, "item", 1) for item in range(40)],
+        item_categories=[(1, "all")],
+        scoring_keys=[],
+    )
+    shares = dict(ensembles.feature_importance(spark, folder).select("feature", "importance").collect())
+    assert shares["item_cnt_month_lag_1"] > 0.5 > shares["days"]
+    assert shares["city_code"] == shares["item_category_id"] == 0
+
+
+def test_categorical_forecast_waits_25_trees_and_treats_unseen_ids_alike(spark, tables, workspace):
+    shallow = replace(ensembles.STEADY_BOOSTING, rate=0.5, max_depth=2)
+    result = frame(categorical.categorical_sales_forecast(spark, tables, workspace.root, shallow), *KEYS)
+    matrix = frame(run_sql(tables, features_sql.FEATURE_MATRIX), *KEYS)
+    last = matrix.date_block_num.max() - 1
+    later = matrix[matrix.date_block_num >= last]
+    assert_close(result[list(KEYS)], later[list(KEYS)])
+    assert_close(result.y, later.item_cnt_month.where(later.date_block_num == last))
+    known = result.dropna(subset="y")
+    assert result.prediction.between(0, 20).all()
+    assert_close(result.valid_rmse, root_mean_square(known.y - known.prediction))
+    assert result.valid_rmse[0] < root_mean_square(known.y - matrix.item_cnt_month[matrix.date_block_num < last].mean())
+
+    history = [row["valid_rmse"] for row in workspace.read_report("boosting_history")]
+    assert set(result.best_round) == {np.argmin(history) + 1} == set(result.rounds_run - 25) == {len(history) - 25}
+    cell = workspace.table("features").read().orderBy(*KEYS).limit(1)
+    strangers = cell.withColumn("item_id", F.explode(F.array(F.lit(-5), F.lit(4), F.lit(10**15))))
+    predictions = categorical.CategoricalForecast.load(workspace).predict(strangers).collect()
+    assert len(predictions) == 3 and len({row.prediction for row in predictions}) == 1
+
+
+def test_the_walk_forward_trees_follow_the_target(spark, tables):
+    result = ensembles.walk_forward_ensemble(spark, tables).toPandas()
+    assert result.date_block_num.nunique() == 7 and result.notna().all(axis=None)
+    assert result.pred_trees.corr(result.target) > 0.3 and result.pred_stack.corr(result.target) > 0.3
+
+
 def test_walk_forward_never_looks_ahead(spark, tables, workspace):
     quick = replace(ensembles.WALK_FORWARD_BOOSTING, max_trees=3, min_leaf_rows=10)
     lagged = features.multi_level_lags(spark, tables)
