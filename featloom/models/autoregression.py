@@ -16,8 +16,13 @@ from featloom.operators.series import SeriesKeys, fit_each, with_windows
 
 MIN_RSS = 1e-12
 ROWS_PER_FACTORISATION = 16_384
-# The 5% Dickey-Fuller critical value with a constant, as a polynomial in 1 / n (MacKinnon 2010).
-CRITICAL_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)
+# Dickey-Fuller critical values with a constant, by level in percent, as polynomials in 1 / n (MacKinnon 2010).
+CRITICAL_VALUES = {
+    1: (-3.43035, -6.5393, -16.786, -79.433),
+    5: (-2.86154, -2.8903, -4.234, -40.04),
+    10: (-2.56677, -1.5384, -2.809),
+}
+TESTED, TOO_SHORT, CONSTANT, DEGENERATE = "tested", "too_short", "constant", "degenerate"
 
 
 class _Fit(NamedTuple):
@@ -73,20 +78,33 @@ def with_window_forecasts(series: DataFrame, keys: SeriesKeys, models: DataFrame
     return windows.join(models, list(keys.ids), "left").select(*series.columns, forecast.alias("forecast"))
 
 
-def dickey_fuller(series: DataFrame, keys: SeriesKeys, min_length: int = 30) -> DataFrame:
-    """The augmented Dickey-Fuller test of every series of at least ``min_length``, with lags chosen by AIC.
+def dickey_fuller(
+    series: DataFrame, keys: SeriesKeys, min_length: int = 30, steps_per_lag: int = 1, min_noise: float = 0.0
+) -> DataFrame:
+    """The augmented Dickey-Fuller test of every series, with lags chosen by AIC.
+
+    Lags go up to Schwert's ``12 (n / 100) ** 0.25``. That leaves too few degrees of freedom below about 30 steps,
+    so ``steps_per_lag`` can limit them further. ``stationary`` tells whether a unit root is rejected at 5%.
 
-    ``stationary`` tells whether a unit root is rejected at 5%. All results are null for a series that
-    some candidate regression cannot fit, or fits exactly.
+    Results are null unless ``status`` is ``tested``. Otherwise the series is ``too_short`` for ``min_length``,
+    ``constant``, or ``degenerate``: some candidate regression has no unique fit, or leaves less than the share
+    ``min_noise`` of the series' variance unexplained, which would make the statistic arbitrary.
     """
 
     def test(values: np.ndarray) -> Iterator[tuple]:
-        if len(values) >= min_length:
-            yield _unit_root_test(values)
+        if len(values) < min_length or np.ptp(values) == 0:
+            yield TOO_SHORT if len(values) < min_length else CONSTANT, None, None, None
+        else:
+            max_lag = min(math.ceil(12 * (len(values) / 100) ** 0.25), len(values) // steps_per_lag)
+            result = _unit_root_test(values, max_lag, max(MIN_RSS, min_noise * len(values) * values.var()))
+            yield (TESTED, *result) if result else (DEGENERATE, None, None, None)
 
-    tests = fit_each(series, keys, test, "used_lag INT, n_obs INT, statistic DOUBLE")
-    critical = sum(term / F.pow("n_obs", power) for power, term in enumerate(CRITICAL_5_PERCENT))
-    return tests.withColumns({"critical_5": critical, "stationary": F.col("statistic") < critical})
+    tests = fit_each(series, keys, test, "status STRING, used_lag INT, n_obs INT, statistic DOUBLE")
+    critical = {
+        f"critical_{level}": sum(term / F.pow("n_obs", power) for power, term in enumerate(terms))
+        for level, terms in CRITICAL_VALUES.items()
+    }
+    return tests.withColumns({**critical, "stationary": F.col("statistic") < critical["critical_5"]})
 
 
 def best_arma_orders(
@@ -119,23 +137,21 @@ def best_arma_orders(
     return fit_each(series, keys, search, "p INT, q INT, aic DOUBLE, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>")
 
 
-def _unit_root_test(values: np.ndarray) -> tuple:
+def _unit_root_test(values: np.ndarray, max_lag: int, min_rss: float) -> tuple | None:
     changes = np.diff(values)
 
     def regressions(lags: int) -> _Regressions:
         target = changes[lags:]
         return _Regressions(target, values[lags:-1], np.ones(len(target)), _previous(changes, lags))
 
-    # Schwert's rule, but few enough lags to leave a short series some degrees of freedom.
-    max_lag = min(math.ceil(12 * (len(values) / 100) ** 0.25), len(values) // 3)
     common = regressions(max_lag)
-    fits = [common.fit(range(lags + 2)) for lags in range(max_lag + 1)]
+    fits = [common.fit(range(lags + 2), min_rss) for lags in range(max_lag + 1)]
     if not all(fits):
-        return None, None, None
+        return None
     used_lag = min(range(max_lag + 1), key=lambda lags: _aic(fits[lags].rss, common.rows, lags))
     longest = regressions(used_lag)
-    fit = longest.fit(range(used_lag + 2))
-    return (used_lag, longest.rows, fit.coefficients[0] / fit.standard_errors[0]) if fit else (None, None, None)
+    fit = longest.fit(range(used_lag + 2), min_rss)
+    return (used_lag, longest.rows, fit.coefficients[0] / fit.standard_errors[0]) if fit else None
 
 
 def _previous(values: np.ndarray, lags: int) -> np.ndarray:

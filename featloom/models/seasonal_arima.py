@@ -2,7 +2,7 @@
 
 A candidate is (1 - ar B)(1 - seasonal_ar B^s) w = (1 + ma B)(1 + seasonal_ma B^s) e, where w is the
 series after d plain and seasonal_d seasonal differences. Each of its six orders is 0 or 1. A task fits
-all of its equally long series at once, as the columns of one matrix.
+all of its series of similar length at once, as the columns of one matrix.
 """
 
 from __future__ import annotations
@@ -23,15 +23,25 @@ COEFFICIENTS = {"p": "ar", "q": "ma", "seasonal_p": "seasonal_ar", "seasonal_q":
 # Coefficients within this size keep the model stationary and invertible.
 MAX_COEFFICIENT = 0.99
 MIN_VARIANCE = 1e-12
-ITERATIONS = 25
+# A fit that needs more damping than this to take any step is stuck.
+MAX_DAMPING = 1e6
 
+# The lag of each coefficient, and whether it is autoregressive.
+Factors = Sequence[tuple[int, bool]]
 
-def rank_seasonal_arima(series: DataFrame, keys: SeriesKeys, season: int) -> DataFrame:
+
+def rank_seasonal_arima(
+    series: DataFrame, keys: SeriesKeys, season: int, tolerance: float = 1e-6, max_iterations: int = 100
+) -> DataFrame:
     """One row per gap-free series and order that could be fitted, with ``rank_no`` by rising ``aic``.
 
     Rows also hold the coefficients, null where the order has none, the innovation ``variance`` and the
     ``forecast`` for the next step. All orders are scored on the ``n_obs`` steps that remain after both
-    differences, so that their AICs compare. A fit fails if it has too few steps or leaves no error.
+    differences, so that their AICs compare.
+
+    A fit has converged once a full Gauss-Newton step would save less than the share ``tolerance`` of its squared
+    error. Failed fits are skipped: those that do not converge within ``max_iterations``, that run into the limits
+    of a stationary and invertible model, that have too few steps or that leave no error.
     """
     ids = list(keys.ids)
     measures = ("aic", "variance", "forecast", *COEFFICIENTS.values())
@@ -40,60 +50,82 @@ def rank_seasonal_arima(series: DataFrame, keys: SeriesKeys, season: int) -> Dat
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, same_length in batch.groupby(batch["values"].map(len)):
-                values = np.column_stack(same_length["values"].tolist())
-                for choice in product((0, 1), repeat=len(ORDERS)):
-                    order = dict(zip(ORDERS, choice))
-                    if length - season - 1 > sum(order[name] for name in COEFFICIENTS) + 1:
-                        fits = same_length[ids].assign(**order, **_fit(values, order, season))
-                        yield fits[fits["variance"] > MIN_VARIANCE].reindex(columns=schema.names)
-
-    fits = as_arrays(series, keys).mapInPandas(search, schema)
+            for _, similar in batch.groupby(batch["values"].map(lambda values: len(values).bit_length())):
+                values = np.full((max(map(len, similar["values"])), len(similar)), np.nan)
+                for column, own in zip(values.T, similar["values"]):
+                    column[-len(own) :] = own
+                orders = [dict(zip(ORDERS, choice)) for choice in product((0, 1), repeat=len(ORDERS))]
+                fits = [order | _fit(values, order, season, tolerance, max_iterations) for order in orders]
+                rows = pd.concat(pd.DataFrame({**similar[ids], **fit}) for fit in fits)
+                yield rows.loc[rows["succeeded"], schema.names]
+
+    fits = as_arrays(series, keys).where(F.size("values") > season + 2).mapInPandas(search, schema)
     rank = F.row_number().over(Window.partitionBy(*ids).orderBy("aic", *ORDERS))
     return fits.select(*ids, rank.alias("rank_no"), *ORDERS, "n_obs", *measures)
 
 
-def _fit(values: np.ndarray, order: dict[str, int], season: int) -> dict[str, np.ndarray]:
-    """Fit one order to the columns of ``values`` by damped Gauss-Newton steps."""
+def _fit(
+    values: np.ndarray, order: dict[str, int], season: int, tolerance: float, max_iterations: int
+) -> dict[str, np.ndarray]:
+    """Fit one order to the columns of ``values``, which are NaN before their series begins."""
     terms = [name for name in COEFFICIENTS if order[name]]
     factors = [(season if name.startswith("seasonal") else 1, name.endswith("p")) for name in terms]
-    n_obs = len(values) - season - 1
+    is_scored = _delay(~np.isnan(values), season + 1)
+    n_obs = is_scored.sum(axis=0)
 
     def differenced(levels: np.ndarray) -> np.ndarray:
         for lag in [1] * order["d"] + [season] * order["seasonal_d"]:
             levels = levels[lag:] - levels[:-lag]
-        return levels
+        return np.nan_to_num(levels)
 
     changes = differenced(values)
-    weights = np.zeros((len(terms), values.shape[1]))
-    errors, damping = changes, np.full(values.shape[1], 1e-3)
-    for _ in range(ITERATIONS if terms else 0):
-        rss = np.sum(errors[-n_obs:] ** 2, axis=0)
-        slopes = np.stack(
-            [
-                _delay(_divide(errors, -weight if is_ar else weight, lag), lag)[-n_obs:]
-                for (lag, is_ar), weight in zip(factors, weights)
-            ]
-        )
-        gradient = np.einsum("kts,ts->sk", slopes, errors[-n_obs:])
+    is_scored = is_scored[-len(changes) :]
+    weights, converged = _minimise(changes, is_scored, factors, tolerance, max_iterations)
+    variance = np.sum((_innovations(changes, factors, weights) * is_scored) ** 2, axis=0) / n_obs
+    return {
+        "succeeded": converged & (variance > MIN_VARIANCE) & (n_obs > len(terms) + 1),
+        "n_obs": n_obs,
+        "aic": n_obs * (np.log(2 * np.pi * np.maximum(variance, MIN_VARIANCE)) + 1) + 2 * (len(terms) + 1),
+        "variance": variance,
+        # If the next value were 0, its innovation would be minus its forecast.
+        "forecast": -_innovations(differenced(np.pad(values, ((0, 1), (0, 0)))), factors, weights)[-1],
+        **{COEFFICIENTS[name]: weight for name, weight in zip(terms, weights)},
+    }
+
+
+def _minimise(
+    changes: np.ndarray, is_scored: np.ndarray, factors: Factors, tolerance: float, max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Damped Gauss-Newton steps on the columns that have not yet converged: the weights, and which columns did."""
+    columns = changes.shape[1]
+    weights, damping = np.zeros((len(factors), columns)), np.full(columns, 1e-3)
+    converged = np.full(columns, not factors)
+    for _ in range(max_iterations):
+        if not len(active := np.flatnonzero(~converged & (damping < MAX_DAMPING))):
+            break
+        own, scored, current = changes[:, active], is_scored[:, active], weights[:, active]
+        errors = _innovations(own, factors, current)
+        rss = np.sum((errors * scored) ** 2, axis=0)
+        divided = [_divide(errors, -weight if is_ar else weight, lag) for (lag, is_ar), weight in zip(factors, current)]
+        slopes = np.stack([_delay(slope, lag) for slope, (lag, _) in zip(divided, factors)]) * scored
+        gradient = np.einsum("kts,ts->sk", slopes, errors)
         curvature = np.einsum("kts,jts->skj", slopes, slopes)
-        ridge = np.multiply.outer(damping * (np.einsum("skk->s", curvature) + MIN_VARIANCE), np.eye(len(terms)))
-        step = np.linalg.solve(curvature + ridge, gradient[..., None])[..., 0].T
-        trial = np.clip(weights + step, -MAX_COEFFICIENT, MAX_COEFFICIENT)
-        trial_errors = _innovations(changes, factors, trial)
-        better = np.sum(trial_errors[-n_obs:] ** 2, axis=0) < rss
-        weights, errors = np.where(better, trial, weights), np.where(better, trial_errors, errors)
-        damping = np.where(better, np.maximum(damping / 3, 1e-6), damping * 10)
-
-    variance = np.mean(errors[-n_obs:] ** 2, axis=0)
-    aic = n_obs * (np.log(2 * np.pi * np.maximum(variance, MIN_VARIANCE)) + 1) + 2 * (len(terms) + 1)
-    # If the next value were 0, its innovation would be minus its forecast.
-    forecast = -_innovations(differenced(np.pad(values, ((0, 1), (0, 0)))), factors, weights)[-1]
-    coefficients = {COEFFICIENTS[name]: weight for name, weight in zip(terms, weights)}
-    return {"n_obs": n_obs, "aic": aic, "variance": variance, "forecast": forecast, **coefficients}
-
-
-def _innovations(changes: np.ndarray, factors: Sequence[tuple[int, bool]], weights: np.ndarray) -> np.ndarray:
+        is_done = np.sum(gradient * _damped_step(curvature, gradient, 1e-10), axis=1) <= tolerance * rss
+
+        trial = current + _damped_step(curvature, gradient, damping[active]).T
+        trial = np.where((np.abs(trial) < MAX_COEFFICIENT).all(axis=0) & ~is_done, trial, current)
+        is_better = np.sum((_innovations(own, factors, trial) * scored) ** 2, axis=0) < rss
+        weights[:, active], converged[active] = np.where(is_better, trial, current), is_done
+        damping[active] = np.where(is_better, np.maximum(damping[active] / 3, 1e-8), damping[active] * 10)
+    return weights, converged
+
+
+def _damped_step(curvature: np.ndarray, gradient: np.ndarray, damping: np.ndarray | float) -> np.ndarray:
+    ridge = np.multiply.outer(damping * (np.einsum("skk->s", curvature) + MIN_VARIANCE), np.eye(gradient.shape[1]))
+    return np.linalg.solve(curvature + ridge, gradient[..., None])[..., 0]
+
+
+def _innovations(changes: np.ndarray, factors: Factors, weights: np.ndarray) -> np.ndarray:
     for (lag, is_ar), weight in zip(factors, weights):
         changes = changes - weight * _delay(changes, lag) if is_ar else _divide(changes, weight, lag)
     return changes

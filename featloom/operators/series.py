@@ -72,11 +72,14 @@ def daily_calendar(readings: DataFrame, keys: SeriesKeys, date: str, value: str,
     )
 
 
-def fill_gaps(series: DataFrame, keys: SeriesKeys, first: int, last: int) -> DataFrame:
-    """Extend every series to all steps in ``first..last``, which must cover it, with 0 in the new ones."""
+def fill_gaps(series: DataFrame, keys: SeriesKeys, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Extend every series to all steps in ``first..last``, which must cover it, with 0 in the new ones.
+
+    By default a series keeps its own first or last step.
+    """
     t = F.col(keys.t)
-    start = F.when(F.lag(t).over(keys.steps).isNull(), first).otherwise(t)
-    end = F.coalesce(F.lead(t).over(keys.steps) - 1, F.lit(last))
+    start = F.coalesce(F.when(F.lag(t).over(keys.steps).isNull(), F.lit(first)), t)
+    end = F.coalesce(F.lead(t).over(keys.steps) - 1, F.lit(last), t)
     covered = by_series(series, keys).withColumn("_covers", F.sequence(start, end))
     value = F.when(F.col("_step") == t, F.col(keys.y)).otherwise(0)
     steps = covered.withColumn("_step", F.explode("_covers"))

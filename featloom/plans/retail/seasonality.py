@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.functions.dates import period_start
 from featloom.functions.numeric import sum_or_zero
-from featloom.models.autoregression import dickey_fuller
+from featloom.models.autoregression import TOO_SHORT, dickey_fuller
 from featloom.models.seasonal_arima import rank_seasonal_arima
 from featloom.models.trend_season import COMPONENTS, TrendSeasonModel
 from featloom.operators.joins import measure
 from featloom.operators.series import SeriesKeys, decompose, differenced_variants, fill_gaps
 from featloom.plans import job
-from featloom.plans.retail.sales import FIRST_YEAR, ITEM, PERIOD, SHOP, UNITS, period_range
+from featloom.plans.retail.sales import FIRST_YEAR, ITEM, PERIOD, SHOP, UNITS, last_period, period_range
 from featloom.session import materialize
 from featloom.sources.tables import load_table
 
 SERIES = SeriesKeys(("dimension", "series_id"), PERIOD)
 MONTHS = 12
+# The lag by which each variant is differenced, the mildest first.
+DIFFERENCING = {"level": 0, "detrended": 1, "seasonal": MONTHS}
 
 
 @job
@@ -31,19 +33,35 @@ def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sales_stationarity(spark: SparkSession, data_dir: str, min_length: int = 18) -> DataFrame:
-    """Tell which differencing makes the monthly sales of the chain, each shop and each item stationary."""
+def sales_stationarity(
+    spark: SparkSession, data_dir: str, min_length: int = 18, steps_per_lag: int = 6, min_noise: float = 1e-4
+) -> DataFrame:
+    """Tell which differencing makes the monthly sales of the chain, each shop and each item stationary.
+
+    A series runs from its own first to its own last month with sales, with zeros only in between. It gets one row
+    per variant, whose ``status`` says why a verdict is missing; see ``dickey_fuller`` for it and the parameters.
+    ``least_differencing`` names the series' mildest stationary variant, if it has one.
+    """
     series = materialize(monthly_series(load_table(spark, data_dir, "daily_sales"), ["total", "shop", "item"]))
-    filled = fill_gaps(series, SERIES, *period_range(series))
-    variants, keys = differenced_variants(filled, SERIES, {"level": 0, "detrended": 1, "seasonal": MONTHS})
-    return dickey_fuller(variants, keys, min_length)
+    variants, keys = differenced_variants(fill_gaps(series, SERIES), SERIES, DIFFERENCING)
+    tests = dickey_fuller(variants, keys, min_length, steps_per_lag, min_noise)
+
+    spans = series.groupBy(*SERIES.ids).agg(F.min(PERIOD).alias("first_period"), F.max(PERIOD).alias("last_period"))
+    wanted = spans.select("*", F.posexplode(F.lit(list(DIFFERENCING))).alias("severity", "variant"))
+    mildest = F.min_by("variant", F.when(F.col("stationary"), F.col("severity"))).over(Window.partitionBy(*SERIES.ids))
+    results = wanted.join(tests, list(keys.ids), "left").fillna({"status": TOO_SHORT})
+    return results.withColumn("least_differencing", mildest).drop("severity")
 
 
 @job
 def seasonal_arima_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit 64 seasonal ARIMA orders to each shop's and item's zero-filled monthly sales and rank them by AIC."""
+    """Fit 64 seasonal ARIMA orders to each shop's and item's monthly sales and rank those that converge by AIC.
+
+    A series starts at its first sale and runs, zero-filled, to the newest month, so every forecast is for the next
+    one. Series that began too recently for a seasonal difference to leave any steps get no rows.
+    """
     series = materialize(monthly_series(load_table(spark, data_dir, "daily_sales"), ["shop", "item"]))
-    return rank_seasonal_arima(fill_gaps(series, SERIES, *period_range(series)), SERIES, MONTHS)
+    return rank_seasonal_arima(fill_gaps(series, SERIES, last=last_period(series)), SERIES, MONTHS)
 
 
 @job

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featloom.models.autoregression import best_arma_orders, dickey_fuller
+from featloom.models.autoregression import TOO_SHORT, best_arma_orders, dickey_fuller
 from featloom.operators.series import autocorrelations, difference, differenced_variants, linear_trends, normal_qq
 from featloom.plans import job
 from featloom.plans.series.stations import KEYS, SEASON, load_series
@@ -31,7 +31,8 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every series for a unit root, as it is and after removing its season."""
-    return dickey_fuller(*differenced_variants(load_series(spark, data_dir), KEYS, {"level": 0, "seasonal": SEASON}))
+    tests = dickey_fuller(*differenced_variants(load_series(spark, data_dir), KEYS, {"level": 0, "seasonal": SEASON}))
+    return tests.where(tests.status != TOO_SHORT).drop("status", "critical_1", "critical_10")
 
 
 @job
