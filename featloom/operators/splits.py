@@ -36,10 +36,18 @@ def mark_sample(df: DataFrame, key: str, share: float, seed: int) -> DataFrame:
 
 
 def split_stratified(
-    df: DataFrame, key: str, label: str, train_share: float, seed: int, names: Sequence[str] = (TRAIN, VALIDATION)
+    df: DataFrame,
+    key: str,
+    label: str,
+    train_share: float,
+    seed: int | None,
+    names: Sequence[str] = (TRAIN, VALIDATION),
 ) -> DataFrame:
-    """Add ``split``: a random ``round(train_share * n)`` of each label's rows, halves to even, get ``names[0]``."""
-    ranked = with_group_position(df, [label], [seeded_hash(seed, key), key])
+    """Add ``split``: ``round(train_share * n)`` of each label's rows, halves to even, get ``names[0]``.
+
+    They are drawn at random, or are the first by key if there is no seed.
+    """
+    ranked = with_group_position(df, [label], [key] if seed is None else [seeded_hash(seed, key), key])
     is_train = F.col("position") < F.bround(F.col("group_size") * F.lit(Decimal(str(train_share))))
     return ranked.select(*df.columns, F.when(is_train, names[0]).otherwise(names[1]).alias("split"))
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions import images
-from featloom.models.classifiers import fit_softmax
+from featloom.functions.arrays import array_sum
+from featloom.models.classifiers import MAX_ITERATIONS, Classifier, fit_softmax
 from featloom.models.training import array_features
 from featloom.operators.encoding import sorted_codes
 from featloom.operators.splits import VALIDATION, split_stratified
@@ -24,6 +28,27 @@ INPUT_SIDE = 28
 AUGMENTATION = images.Augmentation()
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """How a photo becomes a model's input: it is resized, scaled by its own contrast and reduced to edge energies.
+
+    These settings are saved with the model, so that new photos are prepared exactly as in training.
+    """
+
+    side: int = INPUT_SIDE
+    channels: int = 3
+    grid: int = 4
+    distances: Sequence[int] = (1, 2, 4)
+
+    def resized(self) -> Column:
+        """The photo of a row of ``image_files`` at the input size, as ``image``."""
+        return images.resize(_image(), self.side, self.side, self.channels).alias("image")
+
+    def features(self) -> Column:
+        """The ``features`` of the column ``image``."""
+        return array_features(images.edge_energies(F.col("image"), self.grid, self.distances))
+
+
 @job
 def image_resize(spark: SparkSession, data_dir: str, height: int = INPUT_SIDE, width: int = INPUT_SIDE) -> DataFrame:
     """Bring photos of any size to one model input size with three channels, scaled to 0..1."""
@@ -92,7 +117,12 @@ def split_folders(source_root: str, workspace: Workspace, train_share: float = 0
 
 @job
 def image_folder_classifier(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, copies: int = 2, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    copies: int = 2,
+    seed: int = 42,
+    iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn a photo's class from its folder: split, resize, augment the training photos, train and predict."""
     workspace = Workspace(spark, work_dir)
@@ -100,19 +130,65 @@ def image_folder_classifier(
     verdict = F.when(~F.col(PATH).endswith(EXTENSION), "stray").when(~images.is_usable(_image()), "unusable")
     workspace.report("files", files.groupBy(verdict.otherwise("used").alias("verdict")).count())
 
-    resized = images.resize(_image(), INPUT_SIDE, INPUT_SIDE, channels=3).alias("image")
-    photos = materialize(spread(files, PATH).where(verdict.isNull()).select(PATH, resized))
-    labels = photos.select(PATH, parent_folder(F.col(PATH)).alias("label"))
-    photos = photos.join(materialize(split_stratified(labels, PATH, "label", 0.9, seed, (TRAINING, VALIDATION))), PATH)
+    scored = train_photos(files, _photo_splits(files, seed), workspace, copies, iterations)
+    return scored.select(PATH, "label", "split", "predicted", "confidence")
+
 
+@job
+def classify_new_photos(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Save a classifier of each folder's first nine tenths of photos, then label all other files with it."""
+    workspace = Workspace(spark, work_dir)
+    files = load_table(spark, data_dir, "image_files")
+    training = _photo_splits(files, seed=None).where(F.col("split") == TRAINING)
+    train_photos(files, training, workspace)
+    return label_photos(materialize(files.join(training, PATH, "left_anti")), workspace)
+
+
+def train_photos(
+    files: DataFrame,
+    splits: DataFrame,
+    workspace: Workspace,
+    copies: int = 2,
+    iterations: int = MAX_ITERATIONS,
+    preparation: Preparation = Preparation(),
+) -> DataFrame:
+    """Fit and save a classifier of the training photos and their warped ``copies``, and score all in ``splits``."""
+    usable = spread(files, PATH).where(images.is_usable(_image()))
+    photos = materialize(usable.select(PATH, preparation.resized())).join(splits, PATH)
     warped = _with_draws(photos.where(F.col("split") == TRAINING), copies)
     warped = warped.withColumn("image", images.warp(F.col("image"), F.col("draw"))).drop("draw")
     versions = photos.withColumn("copy_no", F.lit(0)).unionByName(warped)
-    examples = materialize(versions.select("*", array_features(images.edge_energies(F.col("image")))).drop("image"))
+    examples = materialize(versions.select("*", preparation.features()).drop("image"))
 
-    classifier = fit_softmax(examples.where(F.col("split") == TRAINING), [PATH, "copy_no"], "label", penalty=0.001)
-    scored = score_and_report(classifier, examples.where(F.col("copy_no") == 0), "label", "split", workspace)
-    return scored.select(PATH, "label", "split", "predicted", "confidence")
+    train = examples.where(F.col("split") == TRAINING)
+    classifier = fit_softmax(train, [PATH, "copy_no"], "label", penalty=0.001, iterations=iterations)
+    originals = examples.where(F.col("copy_no") == 0)
+    return score_and_report(classifier, originals, "label", "split", workspace, preparation=asdict(preparation))
+
+
+def label_photos(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Label decoded files with the saved photo classifier, in the table ``photo_classes``.
+
+    Nothing is fitted, and names and folders play no part. ``pixel_mean`` is the resized photo's mean on a scale of
+    0 to 1. Files that hold no image have the ``status`` ``unusable`` and no results.
+    """
+    folder = workspace.model("classifier")
+    version = folder.version()
+    preparation, is_usable = Preparation(**version.notes["preparation"]), images.is_usable(_image())
+    photos = spread(files, PATH).where(is_usable).select(PATH, F.lit("usable").alias("status"), preparation.resized())
+    values = preparation.side**2 * preparation.channels
+    mean = (array_sum(images.to_values(F.col("image"))) / images.MAX_VALUE / values).alias("pixel_mean")
+    examples = photos.select(PATH, "status", mean, preparation.features())
+    labelled = Classifier.load(folder, version.number).label_new(examples)
+    rejected = files.where(~is_usable).select(PATH, F.lit("unusable").alias("status"))
+    results = labelled.unionByName(rejected, allowMissingColumns=True)
+    return workspace.table("photo_classes").write(results, model_version=version.number)
+
+
+def _photo_splits(files: DataFrame, seed: int | None) -> DataFrame:
+    photos = files.where(F.col(PATH).endswith(EXTENSION) & images.is_usable(_image()))
+    labels = photos.select(PATH, parent_folder(F.col(PATH)).alias("label"))
+    return materialize(split_stratified(labels, PATH, "label", 0.9, seed, (TRAINING, VALIDATION)))
 
 
 def _image() -> Column:

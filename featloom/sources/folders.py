@@ -7,9 +7,11 @@ Writing the same file twice is harmless, so lost tasks can simply be run again.
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +22,7 @@ from featloom.session import materialize, parallelism, small_frame
 from featloom.sources.storage import Storage
 
 ENTRY_SCHEMA = "file_path STRING, n_bytes BIGINT, is_folder BOOLEAN"
+ENTRIES_PER_BATCH = 10_000
 
 
 def parent_folder(path: Column) -> Column:
@@ -33,30 +36,48 @@ def file_name(path: Column) -> Column:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, relative to ``root``, and ``n_bytes`` of every file. Folders are listed in parallel."""
+    """The ``file_path``, relative to ``root``, and ``n_bytes`` of every file. Folders are listed in parallel.
+
+    Of a mounted folder one task only streams the names, in batches of bounded size, and all tasks share the work of
+    looking the files up. Object stores tell sizes with the names, but Arrow hands over each folder's in one piece.
+    """
     uri = Storage(spark).qualified(root)
+    schema = pa.struct({"file_path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = (name for batch in batches for name in batch["file_path"].to_pylist())
+        entries = (entry for folder in folders for entry in folder_entries(uri, folder))
+        while some := list(islice(entries, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, schema))
+
+    def add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = file_system(uri)
-        for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            if entries := system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
-                yield pa.record_batch(
-                    {
-                        "file_path": [posixpath.join(folder, entry.base_name) for entry in entries],
-                        "n_bytes": [entry.size or 0 for entry in entries],
-                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    }
-                )
+        for batch in batches:
+            if batch["n_bytes"].null_count:
+                infos = system.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
+                batch = batch.set_column(1, "n_bytes", pa.array([info.size or 0 for info in infos]))
+            yield batch
 
     levels, folders, pending = [], small_frame(spark, [("",)], "file_path STRING"), 1
     while pending:
         listing = folders.repartition(min(pending, parallelism(spark))).mapInArrow(list_folders, ENTRY_SCHEMA)
-        levels.append(materialize(listing.hint("rebalance")))
+        levels.append(materialize(listing.repartition(parallelism(spark)).mapInArrow(add_sizes, ENTRY_SCHEMA)))
         folders = levels[-1].where("is_folder")
         pending = folders.count()
     return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
 
 
+def folder_entries(root_uri: str, folder: str) -> Iterator[tuple[str, int | None, bool]]:
+    """One entry after another: its path from the root, its size if the listing tells it, and whether it is a folder."""
+    system, base = file_system(root_uri)
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(posixpath.join(base, folder)) as entries:
+            yield from ((posixpath.join(folder, entry.name), None, entry.is_dir()) for entry in entries)
+    else:
+        for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+            yield posixpath.join(folder, entry.base_name), entry.size or 0, entry.type == fs.FileType.Directory
+
+
 def write_files(files: DataFrame, path: str, content: str, root: str) -> None:
     """Write each row's binary column ``content`` to its relative ``path`` under ``root``."""
     uri = Storage(files.sparkSession).create_folder(root)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from featloom.functions import images
 from featloom.plans.images import drawings, photos
+from featloom.sources import folders
+from featloom.sources.tables import load_table
 from tests.support import assert_close, data_dir, frame, read_rows, records
 
 
@@ -120,6 +122,33 @@ def test_every_usable_photo_is_classified(spark, tables, usable):
     assert result.predicted.isin(result.label).all() and result.confidence.between(0, 1).all()
 
 
+def test_new_photos_get_the_training_runs_scores_from_the_saved_model(spark, tables, usable, workspace):
+    trained = frame(photos.image_folder_classifier(spark, tables, workspace.root), "file_path")
+    files = load_table(spark, tables, "image_files")
+    reloaded = photos.label_photos(files, workspace).toPandas().set_index("file_path").loc[trained.file_path]
+    assert list(reloaded.predicted) == list(trained.predicted)
+    assert_close(reloaded.probabilities.map(max), trained.confidence)
+
+    training = set()
+    for _, paths in trained.groupby("label").file_path:
+        training |= set(paths[: round(Fraction(9, 10) * len(paths))])
+    means = {row["file_path"]: np.mean(row["pixels"]) for row in records(photos.image_resize(spark, tables))}
+    result = frame(photos.classify_new_photos(spark, tables), "file_path")
+    assert set(result.file_path) == {row.file_path for row in files.collect()} - training
+    assert list(result.status == "usable") == list(result.file_path.isin(usable)) == list(result.predicted.notna())
+    assert_close(result.pixel_mean, result.file_path.map(means), 1e-6)
+
+
+def test_a_folder_is_listed_in_batches_and_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 7)
+    (tmp_path / "only").mkdir()
+    for size in range(100):
+        (tmp_path / "only" / f"_{size}").write_bytes(bytes(size))
+    listed = folders.list_files(spark, str(tmp_path))
+    assert dict(listed.collect()) == {f"only/_{size}": size for size in range(100)}
+    assert listed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 25
+
+
 def test_frozen_features_are_pooled_edges(spark, tables):
     pixels = {row["row_id"]: row["pixels"] for row in read_rows(tables, "pixel_rows")}
     for row in records(drawings.frozen_feature_classifier(spark, tables)):
