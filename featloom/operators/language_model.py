@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.randomness import seeded_choice
-from featloom.operators.joins import Measured, measure, skewed_lookup
+from featloom.operators.joins import Measured, even_lookup, measure, salted_join, skewed_lookup
 from featloom.operators.ordering import top_k_per_group, with_position
-from featloom.session import materialize, parallelism, scratch_dir
+from featloom.session import materialize, parallelism, temporary_dir
 
 DRAW_RANGE = 2**31 - 1
 # Plain arrays take a fraction of the memory of a broadcast join's hash table, so they may hold more rows.
@@ -41,6 +41,7 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
 
     A text stops when its context has no follower. A small model is broadcast and walked within one stage.
     A large one stays partitioned, and the texts travel to it once per step; both give the same words.
+    Where no context has a choice, all texts that start in the same state are walked as one.
     """
     # Each follower is a numbered move. A context's moves are adjacent, so a state is the first and their count.
     numbered = with_position(followers.select("context", "rank_no", "next_word"), ["context", "rank_no"], "move").frame
@@ -52,7 +53,21 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
     before, last = (F.try_element_at("words", F.lit(place)) for place in (-2, -1))
     starts = _with_state(seeds, before, last, states).select(row_key, "state")
     walk = _walk_broadcast_model if moves.is_small else _walk_partitioned_model
-    return walk(starts, row_key, moves.frame, steps, lambda step: seeded_choice(DRAW_RANGE, seed, row_key, step))
+    if not numbered.where("rank_no > 1").isEmpty():
+        return walk(starts, row_key, moves.frame, steps, lambda step: seeded_choice(DRAW_RANGE, seed, row_key, step))
+    starts = materialize(starts.withColumn("_start", F.col("state.first")))
+    distinct = starts.select("_start", "state").dropna().distinct()
+    walked = walk(distinct, "_start", moves.frame, steps, lambda _: F.lit(0))
+    shared = even_lookup(starts, measure(walked), "_start", row_key)
+    return shared.select(row_key, F.coalesce("added", F.array()).alias("added"))
+
+
+def take_moves(chosen: DataFrame, row_key: str, moves: DataFrame) -> DataFrame:
+    """Join texts with the ``move`` that each has chosen.
+
+    Texts crowd into a few common moves. Each move is therefore looked up once, and a crowded one is salted.
+    """
+    return salted_join(chosen, chosen.select("move").distinct().join(moves, "move"), "move", row_key)
 
 
 def _with_state(df: DataFrame, before: Column, last: Column, states: Measured) -> DataFrame:
@@ -65,15 +80,14 @@ def _with_state(df: DataFrame, before: Column, last: Column, states: Measured) -
 
 def _walk_partitioned_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
     """Each step writes only its own words, so neither rows nor plans grow as the texts do."""
-    spark, folder = starts.sparkSession, scratch_dir(starts.sparkSession)
+    spark, folder = starts.sparkSession, temporary_dir(starts.sparkSession)
     resident = moves.repartition(parallelism(spark), "move").sortWithinPartitions("move").persist()
     texts = starts = materialize(starts)
     try:
         for step in range(steps):
             move = F.col("state.first") + draw(F.lit(step)) % F.col("state.options")
             chosen = texts.dropna(subset="state").select(row_key, move.alias("move"))
-            # Texts crowd into a few common moves, so each move is looked up once.
-            moved = chosen.join(chosen.select("move").distinct().join(resident, "move"), "move")
+            moved = take_moves(chosen, row_key, resident)
             moved.write.parquet(f"{folder}/step={step}")
             texts = spark.read.schema(moved.schema).parquet(f"{folder}/step={step}")
     finally:

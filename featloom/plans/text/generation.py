@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featloom.functions.numeric import sum_or_zero
 from featloom.functions.text import words
 from featloom.operators.joins import map_elements, measure
 from featloom.operators.language_model import continue_words, likeliest_followers
+from featloom.operators.ordering import with_running_totals, with_sort_blocks
 from featloom.plans import job
 from featloom.plans.text.corpora import ARTICLE, load_corpus, load_texts
+from featloom.session import materialize
 from featloom.sources.tables import load_table
 from featloom.sources.text_files import read_lines, write_lines
 from featloom.sources.workspace import Workspace
 
+TRAFFIC_FROM = date(2015, 4, 1)
+
 
 @job
 def next_word_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -21,6 +30,59 @@ def next_word_topk(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return likeliest_followers(load_corpus(spark, data_dir, "short_posts"), k)
 
 
+@job
+def prediction_cache(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    coverage: float = 0.8,
+    traffic_from: date = TRAFFIC_FROM,
+) -> DataFrame:
+    """Precompute the next word for the most requested words, and tell how much later traffic that cache answers.
+
+    Every word that another follows is a request. The cache takes the fewest words that make up the share
+    ``coverage`` of the requests before ``traffic_from``, and is published as the table ``prediction_cache``.
+    """
+    workspace = Workspace(spark, work_dir)
+    is_history, line = F.to_date("posted_at") < traffic_from, words(F.col("text"))
+    posts = load_texts(spark, data_dir, "short_posts").select(is_history.alias("is_history"), line.alias("words"))
+    tokens = posts.select("*", F.posexplode_outer("words").alias("place", "follower")).where(F.col("place") > 0)
+    pairs = tokens.groupBy(F.get("words", F.col("place") - 1).alias("context"), "follower").agg(
+        F.count_if("is_history").alias("history"), F.count_if(~F.col("is_history")).alias("later")
+    )
+    contexts = pairs.groupBy("context").agg(
+        F.sum("history").alias("history_requests"),
+        F.sum("later").alias("later_requests"),
+        F.min(F.struct(-F.col("history"), "follower"))["follower"].alias("next_word"),
+    )
+    contexts, requests = materialize(contexts), F.col("history_requests")
+    total = contexts.agg(sum_or_zero(requests)).first()[0]
+
+    order = [requests.desc(), "context"]
+    ahead = {"contexts_ahead": F.lit(1), "requests_ahead": requests}
+    is_cached = F.col("requests_ahead") < math.ceil(Fraction(str(coverage)) * total)
+    ranked = with_running_totals(with_sort_blocks(contexts, order), [], order, ahead).select(
+        "context",
+        requests,
+        "later_requests",
+        F.when(requests > 0, F.col("contexts_ahead") + 1).alias("rank_no"),
+        F.when(requests > 0, (F.col("requests_ahead") + requests) / max(total, 1)).alias("cumulative_share"),
+        is_cached.alias("cached"),
+        F.when(is_cached, F.col("next_word")).alias("next_word"),
+    )
+    ranked = materialize(ranked)
+    workspace.table("prediction_cache").write(ranked.where("cached").select("context", "next_word"))
+    hits = sum_or_zero(F.when(F.col("cached"), F.col("later_requests")))
+    summary = ranked.agg(
+        F.count("*").alias("distinct_inputs"),
+        F.count_if("cached").alias("cache_size"),
+        (sum_or_zero("later_requests") - hits).alias("on_demand_requests"),
+        F.try_divide(hits, F.sum("later_requests")).alias("hit_rate"),
+    ).first()
+    workspace.report("cache", [summary.asDict()])
+    return ranked.withColumn("hit_rate", F.lit(summary.hit_rate).cast("double"))
+
+
 @job
 def continue_texts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from the posts, as plain text files, and extend every headline by its likeliest 100 words."""
