@@ -12,6 +12,7 @@ from featloom.operators.ordering import with_position
 from featloom.session import materialize, parallelism
 
 BYTE_VALUES = 256
+IDS_PER_RUN = 256
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,17 @@ class SubwordTable:
 
 
 def _walk(matches: Column) -> Column:
-    """Take the first match at offset 0, then the first at the offset where that one ends, and so on."""
+    """Take the first match at offset 0, then the first at the offset where that one ends, and so on.
+
+    Appending copies an array, so ids gather in short runs, which are set aside when full.
+    """
 
     def step(done: Column, match: Column) -> Column:
-        end, ids = done["offset"] - match["minus_length"], F.concat(done["ids"], match["ids"])
-        taken = F.struct(end.alias("offset"), ids.alias("ids"))
+        is_full = F.size(done["ids"]) >= IDS_PER_RUN
+        runs = F.when(is_full, F.concat(done["runs"], F.array(done["ids"]))).otherwise(done["runs"])
+        ids = F.when(is_full, match["ids"]).otherwise(F.concat(done["ids"], match["ids"]))
+        taken = F.struct((done["offset"] - match["minus_length"]).alias("offset"), ids.alias("ids"), runs.alias("runs"))
         return F.when(match["offset"] == done["offset"], taken).otherwise(done)
 
-    start = F.struct(F.lit(0).alias("offset"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(matches, start, step)["ids"]
+    start = F.struct(F.lit(0), F.array(), F.array()).cast("struct<offset int, ids array<int>, runs array<array<int>>>")
+    return F.aggregate(matches, start, step, lambda done: F.concat(F.flatten(done["runs"]), done["ids"]))

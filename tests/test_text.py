@@ -10,13 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from featloom.functions.text import pieces, without_stop_words, words
+from featloom.models.classifiers import with_id_counts
 from featloom.operators.joins import measure
 from featloom.operators.subwords import SubwordTable
 from featloom.operators.vocabulary import Vocabulary, class_counts, class_sums
 from featloom.plans.text import classifiers, generation, sequences, sequences_sql, vectors
+from featloom.plans.text.corpora import articles_with_topics
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
-from tests.support import assert_close, assert_same_rows, data_dir, frame, read_rows, records, run_sql, with_ones
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    data_dir,
+    frame,
+    read_rows,
+    records,
+    run_sql,
+    with_ones,
+    write_tables,
+)
 
 SEPARATORS = re.compile("[" + re.escape(" \t\n" + string.punctuation.replace("'", "")) + "]")
 
@@ -122,10 +134,11 @@ def test_continuations_follow_the_counts(spark, tables, job, choices):
     assert_close(np.bincount(picks) / len(picks), [1 / choices] * choices, 0.02)
 
 
-def test_a_partitioned_model_writes_the_same_words(spark, tables, request):
+@pytest.mark.parametrize("choices, steps", [(3, 30), (1, 4)])
+def test_a_partitioned_model_writes_the_same_words(spark, tables, request, choices, steps):
     def continued():
         articles, posts = load_table(spark, tables, "news_articles"), load_table(spark, tables, "short_posts")
-        return generation.continue_headlines(articles, posts, choices=3, steps=30).toArrow()
+        return generation.continue_headlines(articles, posts, choices, steps).toArrow()
 
     broadcast = continued()
     request.getfixturevalue("as_if_large")
@@ -201,6 +214,33 @@ def test_held_out_accuracy(spark, workspace, job, label, least_accuracy):
     assert_close({row["split"]: row["accuracy"] for row in workspace.read_report("metrics")}["validation"], accuracy)
 
 
+def test_no_two_ids_share_a_slot(spark):
+    ids = small_frame(spark, [([0, 0, *range(1, 3000), 7],)], "ids ARRAY<INT>")
+    assert list(with_id_counts(ids, 3000).first().features) == [0, 1, 1, 1, 1, 1, 1, 2, *[1] * 2992]
+
+
+def test_new_articles_get_the_training_runs_scores_from_the_saved_files(spark, tables, workspace):
+    articles = load_table(spark, tables, "news_articles")
+    trained = classifiers.train_topics(articles_with_topics(articles), workspace)
+    assert workspace.read_report("convergence")[0]["converged"]
+    held_out = trained.where("split = 'validation'").select("article_id", "probabilities", "predicted")
+    reloaded = classifiers.label_articles(articles.join(held_out, "article_id", "left_semi"), workspace)
+    assert_same_rows(reloaded.drop("ids"), held_out)
+
+    result = classifiers.classify_new_articles(spark, tables)
+    assert result.count() == articles.count() - trained.where("split = 'train'").count()
+    assert_same_rows(result.join(held_out, "article_id", "left_semi"), reloaded)
+    ids = {row["article_id"]: row["ids"] for row in run_sql(tables, sequences_sql.NEWS_SEQUENCES).to_pylist()}
+    assert all(row.ids == ids[row.article_id] for row in reloaded.collect())
+
+
+def test_a_single_topic_gives_no_predictions(spark, tmp_path):
+    folder = write_tables(tmp_path, news_articles=[(n, "news", f"word {n}", None, None, None) for n in range(5)])
+    assert list(map(tuple, classifiers.classify_new_articles(spark, folder).collect())) == [
+        (4, [2, 1, *[0] * 118], None, None)
+    ]
+
+
 def test_every_article_with_a_topic_is_classified(spark, tables):
     result = frame(classifiers.news_topic_classifier(spark, tables), "article_id")
     expected = frame(run_sql(tables, sequences_sql.NEWS_SEQUENCES), "article_id")
