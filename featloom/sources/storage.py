@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Storage:
     """Lists folders and reads and creates small text files wherever Spark itself can."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -49,14 +50,9 @@ class Storage:
 
     def fingerprint(self, locations: Iterable[str]) -> str:
         """A digest of the names, sizes and modification times of all files under the locations."""
-        entries = []
-        for location in locations:
-            system, path = self._resolve(location)
-            files = system.listFiles(path, True)
-            while files.hasNext():
-                file = files.next()
-                entries.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations))
+        digests = F.xxhash64("path", "length", "modificationTime")
+        return files.agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(digests)))).first()[0]
 
     def qualified(self, location: str) -> str:
         """The location with its scheme, so that it means the same outside the JVM."""

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from featloom.sources.storage import Storage
 
 WHOLE = "all"
+PARTS_PER_MERGE = 4
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """Versions of a Parquet table, which is either written whole or kept in separately replaced parts."""
+    """Versions of a Parquet table, which is written whole, kept in separately replaced parts, or appended to."""
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -124,6 +125,26 @@ class VersionedTable(VersionedFolder):
         parts.update({name.removeprefix("part="): f"{folder}/{name}" for name in written})
         return self._commit(parts, _schema_of(df), notes)
 
+    def append_batch(self, df: DataFrame, batch: int, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a stream's batch as a new part, unless that batch was added before.
+
+        Whenever ``PARTS_PER_MERGE`` parts span equally many batches, they are rewritten as one, through ``compact``
+        if it is given. Both the number of parts and the times a row is written grow with the logarithm of the batches.
+        """
+        notes = self.notes()
+        if batch <= notes.get("batch", -1):
+            return
+        parts = list(self.version().parts.items()) if notes else []
+        count = carry = notes.get("batches", 0) + 1
+        kept = len(parts)
+        while carry % PARTS_PER_MERGE == 0:
+            carry, kept = carry // PARTS_PER_MERGE, kept - PARTS_PER_MERGE + 1
+        if merged := [name for name, _ in parts[kept:]]:
+            df = df.unionByName(self.read(parts=merged))
+            df = compact(df) if compact else df.hint("rebalance")
+        current = dict([*parts[:kept], (str(batch), self._stage(df.write.parquet))])
+        self._commit(current, _schema_of(df), {"batch": batch, "batches": count})
+
     def read(self, number: int | None = None, parts: Sequence[object] | None = None) -> DataFrame:
         """A version's rows, from all its parts or only the given ones; the current version by default."""
         return self._scan(self.version(number), parts)

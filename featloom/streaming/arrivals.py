@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from featloom.sources.tables import SCHEMAS, load_table
+from featloom.sources.tables import SCHEMAS, load_table, table_path
 from featloom.sources.workspace import Workspace
 
 MIN_FILES_PER_BATCH = 4
@@ -19,14 +21,18 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
 def replay_table(data_dir: str, table: str, workspace: Workspace, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, in no particular order, as in a backfill.
 
-    The files are delivered to the workspace once, so a restart sees the same arrivals.
+    A table of enough files is streamed where it lies. One of fewer is cut into files in the workspace, without a
+    shuffle and only once, so that a restart sees the same arrivals.
     """
-    inbox = workspace.export(f"{table}_arrivals")
-    if not inbox.latest():
-        rows = load_table(workspace.spark, data_dir, table)
-        files = max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
-        inbox.publish(rows.repartition(batches * files).write.parquet, files_per_batch=files)
-    return read_arrivals(workspace.spark, inbox.path(), table, inbox.notes()["files_per_batch"])
+    spark, inbox = workspace.spark, workspace.export(f"{table}_arrivals")
+    rows, folder = load_table(spark, data_dir, table), table_path(data_dir, table)
+    if not inbox.latest() and len(rows.inputFiles()) < max(batches, 2):
+        rows_per_file = rows.count() // (batches * MIN_FILES_PER_BATCH) + 1
+        inbox.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
+    if inbox.latest():
+        folder = inbox.path()
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    return read_arrivals(spark, folder, table, max(math.ceil(files / batches), 1))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -71,11 +71,11 @@ def stream_score_posts(
 
 
 def scoring_writer(posts: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Append the saved model's scores to ``post_scores``. A batch is one part, which a replay only replaces."""
+    """Append the saved model's scores to ``post_scores``. A replayed batch is recognised by its number."""
     model, table = SentimentModel.load(workspace), workspace.table("post_scores")
 
     def append(batch: DataFrame, number: int) -> None:
-        table.replace_parts(model.score(batch).withColumn("batch", F.lit(number).cast("long")), "batch")
+        table.append_batch(model.score(batch), number)
 
     return posts.writeStream.foreachBatch(append).option("checkpointLocation", workspace.stream("scoring_progress"))
 

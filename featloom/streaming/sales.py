@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from featloom.functions.numeric import sum_or_zero
 from featloom.operators.validation import failed_rules
 from featloom.plans import job
 from featloom.plans.quality.checks import sales_rules
@@ -14,11 +15,10 @@ from featloom.sources.tables import SCHEMAS
 from featloom.sources.versions import VersionedTable
 from featloom.sources.workspace import Workspace
 from featloom.streaming.arrivals import catch_up, replay_table
-from featloom.streaming.totals import add_totals
 
-FEATURES_SCHEMA = (
+TOTALS_SCHEMA = (
     "date_block_num INT, shop_id BIGINT, item_id BIGINT, n_rows BIGINT, units DOUBLE, revenue DOUBLE, "
-    "mean_price DOUBLE, item_cnt_month DOUBLE"
+    "price_sum DOUBLE, n_prices BIGINT"
 )
 
 
@@ -49,7 +49,7 @@ def stream_monthly_features(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep a shared table of monthly shop-item features current by upserting it as sales arrive."""
     workspace = Workspace(spark, work_dir)
     catch_up(monthly_features_writer(replay_table(data_dir, "daily_sales", workspace), workspace))
-    return workspace.table("monthly_features").read_as(FEATURES_SCHEMA)
+    return read_monthly_features(workspace.table("monthly_features"))
 
 
 def monthly_features_writer(sales: DataFrame, workspace: Workspace) -> DataStreamWriter:
@@ -60,7 +60,11 @@ def monthly_features_writer(sales: DataFrame, workspace: Workspace) -> DataStrea
 
 
 def upsert_monthly_features(table: VersionedTable, sales: DataFrame, batch_number: int) -> None:
-    """Insert a batch's new cells and update the known ones, rewriting only the periods that it touches."""
+    """Insert a batch's new cells and update the known ones.
+
+    Only the batch's own totals are written. They are added to the earlier ones when the table is read, and for good
+    when its parts are merged, so a batch costs what it holds and not what its months hold.
+    """
     cells = sales.groupBy(*KEYS).agg(
         F.count("*").alias("n_rows"),
         F.sum(UNITS).alias("units"),
@@ -68,5 +72,14 @@ def upsert_monthly_features(table: VersionedTable, sales: DataFrame, batch_numbe
         F.sum(PRICE).alias("price_sum"),
         F.count(PRICE).alias("n_prices"),
     )
+    table.append_batch(cells, batch_number, compact=_add_up)
+
+
+def read_monthly_features(table: VersionedTable) -> DataFrame:
+    """The current features, one row per cell."""
     derived = {"mean_price": F.try_divide("price_sum", "n_prices"), TARGET: clip_units(F.col("units"))}
-    add_totals(table, cells, KEYS, batch_number, derived)
+    return _add_up(table.read_as(TOTALS_SCHEMA)).withColumns(derived).drop("price_sum", "n_prices")
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*KEYS).agg(*[sum_or_zero(name).alias(name) for name in totals.drop(*KEYS).columns])

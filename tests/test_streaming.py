@@ -40,17 +40,36 @@ def test_monthly_features_survive_restarts(spark, tables, workspace, tmp_path):
     )
     table = workspace.table("monthly_features")
     assert [version.notes["batch"] for version in table.history()] == [0, 1, 2, 3]
-    assert_same_rows(table.read_as(sales.FEATURES_SCHEMA), run_sql(tables, sales_sql.MONTHLY_FEATURES))
+    assert_same_rows(sales.read_monthly_features(table), run_sql(tables, sales_sql.MONTHLY_FEATURES))
 
 
-def test_a_late_sale_rewrites_only_its_own_period(spark, tables, workspace):
+def test_a_late_sale_rewrites_nothing(spark, tables, workspace):
     rows, table = load_table(spark, tables, "daily_sales"), workspace.table("monthly_features")
     sales.upsert_monthly_features(table, rows, 0)
-    reader = table.read()
-    sales.upsert_monthly_features(table, rows.where("date_block_num = 2"), 1)
+    reader = sales.read_monthly_features(table)
+    sales.upsert_monthly_features(table, rows.where("date_block_num = 2").limit(1), 1)
     before, after = (version.parts for version in table.history())
-    assert [period for period in after if after[period] != before[period]] == ["2"]
+    assert before.items() < after.items() and table.read(parts=[1]).count() == 1
     assert reader.agg(F.sum("n_rows")).first()[0] == rows.count()
+    assert sales.read_monthly_features(table).count() == reader.count()
+
+
+def test_many_batches_leave_few_parts_and_few_copies(spark, workspace):
+    table, most_parts = workspace.table("numbers"), 0
+    for batch in range(17):
+        for _ in range(2):
+            table.append_batch(spark.range(batch, batch + 1, 1, 1), batch)
+        most_parts = max(most_parts, len(table.version().parts))
+    assert sorted(row.id for row in table.read().collect()) == list(range(17))
+    assert (most_parts, len(table.version().parts)) == (6, 2)
+    assert spark.read.parquet(f"{table.root}/data-*").count() <= 3 * 17
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, tables, workspace, tmp_path):
+    load_table(spark, tables, "daily_sales").repartition(5).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    result = sales.stream_monthly_features(spark, str(tmp_path), workspace.root)
+    assert_same_rows(result, run_sql(tables, sales_sql.MONTHLY_FEATURES))
+    assert (workspace.export("daily_sales_arrivals").latest(), workspace.table("monthly_features").latest()) == (0, 3)
 
 
 def test_drift_counts_no_request_twice(spark, tables, workspace, tmp_path):
