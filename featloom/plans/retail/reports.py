@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.dates import period_start
 from featloom.functions.numeric import sum_or_zero
-from featloom.operators.ordering import head_and_tail
+from featloom.operators.ordering import head_and_tail, with_position
 from featloom.operators.series import SeriesKeys, fill_gaps
 from featloom.plans import job
 from featloom.plans.retail.sales import (
@@ -26,10 +26,11 @@ from featloom.plans.retail.sales import (
     revenue,
     sold_on,
 )
-from featloom.session import materialize
+from featloom.session import materialize, store
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
 
+SHOPS_PER_TABLE = 1000
 SUMMER = (date(2014, 6, 1), date(2014, 8, 31))
 SEPTEMBER = (date(2014, 9, 1), date(2014, 9, 30))
 DECEMBER = (date(2014, 12, 1), date(2014, 12, 31))
@@ -78,18 +79,27 @@ def top_revenue_groups(
 
 @job
 def shop_month_pivot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Lay monthly units out as a zero-filled month x shop matrix, also stored with one column per shop."""
+    """Lay monthly units out as a zero-filled month x shop matrix, also stored with one column per shop.
+
+    The table ``shop_month_units`` takes the first ``SHOPS_PER_TABLE`` shops. Any further ones continue in
+    ``shop_month_units_1``, ``shop_month_units_2`` and so on, since no table can have any number of columns.
+    """
+    workspace = Workspace(spark, work_dir)
     sales = load_table(spark, data_dir, "daily_sales")
     totals = materialize(sales.groupBy(SHOP, PERIOD).agg(sum_or_zero(UNITS).alias("units")))
-    filled = fill_gaps(totals, SeriesKeys((SHOP,), PERIOD, "units"), *period_range(totals))
-    months = filled.withColumn("month_start", period_start(F.col(PERIOD), FIRST_YEAR)).groupBy(PERIOD, "month_start")
+    filled = store(fill_gaps(totals, SeriesKeys((SHOP,), PERIOD, "units"), *period_range(totals)))
+    month = [PERIOD, period_start(F.col(PERIOD), FIRST_YEAR).alias("month_start")]
 
-    wide = months.pivot(SHOP).sum("units")
-    named = wide.withColumnsRenamed({shop: f"shop_{shop}" for shop in wide.columns[2:]})
-    Workspace(spark, work_dir).table("shop_month_units").write(named)
+    shops, count = with_position(totals.select(SHOP).distinct(), [SHOP])
+    for number, first in enumerate(range(0, max(count, 1), SHOPS_PER_TABLE)):
+        block = shops.where(F.col("position").between(first, first + SHOPS_PER_TABLE - 1))
+        ids = sorted(row[SHOP] for row in block.collect())
+        wide = filled.where(F.col(SHOP).isin(ids)).groupBy(*month).pivot(SHOP, ids).sum("units")
+        named = wide.withColumnsRenamed({str(shop): f"shop_{shop}" for shop in ids})
+        workspace.table(f"shop_month_units_{number}" if number else "shop_month_units").write(named)
 
     entries = F.sort_array(F.collect_list(F.struct(SHOP, "units")))
-    return months.agg(entries[SHOP].alias("shop_ids"), entries["units"].alias("units"))
+    return filled.groupBy(*month).agg(entries[SHOP].alias("shop_ids"), entries["units"].alias("units"))
 
 
 def sold_between(sales: DataFrame, first: date, last: date) -> DataFrame:

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from featloom.operators import joins
-from featloom.operators.joins import BROADCAST_SETTING, measure, skewed_lookup
+from featloom.operators import joins, panel
+from featloom.operators.joins import BROADCAST_SETTING, measure, salted_join, skewed_lookup
+from featloom.operators.language_model import take_moves
 from featloom.operators.ordering import top_k_per_group
-from featloom.plans.retail import features, preparation
+from featloom.plans.retail import encodings, features, preparation, reports
 from featloom.plans.series import diagnostics, forecasts
 from featloom.plans.text import sequences
 from featloom.sources.tables import load_table
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, frame, records
 
 SHUFFLE = re.compile(r"(?<!Broadcast)(?<!Reused)Exchange ")
 
@@ -23,6 +24,26 @@ def test_the_feature_panel_is_never_shuffled(spark, tables):
     assert "BroadcastHashJoin" in after_expansion and not SHUFFLE.search(after_expansion)
 
 
+@pytest.mark.parametrize("job", [features.retail_feature_matrix, encodings.target_encodings])
+def test_the_panel_of_items_is_expanded_once(spark, tables, monkeypatch, job):
+    expanded, pair_up = spark.sparkContext.accumulator(0), panel._pair_up
+    count = F.udf(lambda: expanded.add(1) is None, "boolean").asNondeterministic()
+
+    def counting(item_side, shop_side, item, on):
+        pairs = pair_up(item_side, shop_side, item, on)
+        return pairs.where(count()) if item == "item_id" else pairs
+
+    rows = features.monthly_panel(spark, tables).count()
+    monkeypatch.setattr(panel, "_pair_up", counting)
+    job(spark, tables).collect()
+    assert 0.5 * rows < expanded.value <= rows
+
+
+def test_target_encodings_sort_the_panel_once_and_never_shuffle_it(spark, tables):
+    after_expansion = final_plan(encodings.target_encodings(spark, tables)).split("BroadcastHashJoin")[0]
+    assert after_expansion.count("Sort [") == 1 and not SHUFFLE.search(after_expansion)
+
+
 def test_lags_read_only_keys_and_counts(spark, tables):
     scans = [line for line in final_plan(features.panel_lags(spark, tables)).splitlines() if "FileScan" in line]
     assert len(scans) == 1 and "item_price" not in scans[0] and "sale_date" not in scans[0]
@@ -64,4 +85,34 @@ def test_hot_keys_stay_spread_in_a_large_lookup(spark, as_if_large, monkeypatch)
     table = spark.range(3000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = skewed_lookup(rows, measure(table), "key")
     assert_same_rows(joined, rows.join(table, "key", "left"))
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500
+    assert largest_task(joined) <= 500
+
+
+def largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_salted_join_spreads_a_hot_null_key(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")))
+    table = spark.range(3000).select(F.nullif("id", F.lit(7)).alias("key"), (-F.col("id")).alias("value"))
+    joined = salted_join(rows, table, "key", "id", "left")
+    assert_same_rows(joined, joins.lookup(rows, table, ["key"]))
+    assert largest_task(joined) < 800
+
+
+def test_texts_that_crowd_into_one_move_stay_spread(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    chosen = spark.range(10_000).withColumn("move", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    moved = take_moves(chosen, "id", spark.range(10_000).select(F.col("id").alias("move"), F.hex("id").alias("word")))
+    assert moved.where(F.hex("move") == F.col("word")).count() == 10_000 and largest_task(moved) < 1600
+
+
+def test_a_wide_pivot_continues_in_further_tables(spark, tables, workspace, monkeypatch):
+    monkeypatch.setattr(reports, "SHOPS_PER_TABLE", 3)
+    months = records(reports.shop_month_pivot(spark, tables, workspace.root), "date_block_num")
+    shops = months[0]["shop_ids"]
+    for number, first in enumerate(range(0, len(shops), 3)):
+        block = frame(workspace.table("shop_month_units" + f"_{number}" * bool(number)).read(), "date_block_num")
+        assert list(block)[2:] == [f"shop_{shop}" for shop in shops[first : first + 3]]
+        assert block.iloc[:, 2:].to_numpy().tolist() == [month["units"][first : first + 3] for month in months]
