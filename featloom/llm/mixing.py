@@ -18,7 +18,7 @@ from featloom.functions.randomness import seeded_hash
 from featloom.llm.documents import unpacked_with_text
 from featloom.llm.expressions import SPACE, WORD, let, quotient, text_or_empty
 from featloom.operators.joins import lookup, salted_join
-from featloom.operators.ordering import BLOCK, with_position, with_running_totals
+from featloom.operators.ordering import BLOCK, with_running_totals, with_sort_blocks
 from featloom.session import materialize, parallelism, store
 
 SHUFFLE_ROUNDS = 48
@@ -91,7 +91,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def repeating_weights(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``, dealt in turn to the sources in code-point order, null last."""
-    ranked = with_position(sizes.select("source").distinct(), [F.asc_nulls_last("source")]).frame
+    order = [F.asc_nulls_last("source")]
+    sources = with_sort_blocks(sizes.select("source").distinct(), order)
+    ranked = with_running_totals(sources, [], order, {"position": F.lit(1)})
     cycle = F.array(*[F.lit(float(weight)) for weight in weights])
     return ranked.select("source", cycle[F.col("position") % len(weights)].alias("weight"))
 
