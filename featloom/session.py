@@ -54,11 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """An unused path within the shared folder."""
-    return f"{shared_dir(spark)}/work-{uuid.uuid4().hex}"
-
-
 def temporary_dir(spark: SparkSession) -> str:
     """A new, empty folder within the shared folder, which is removed when the application ends."""
     return Storage(spark).create_temporary_folder(shared_dir(spark))

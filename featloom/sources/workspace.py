@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featloom.session import scratch_dir
+from featloom.session import temporary_dir
 from featloom.sources.versions import VersionedFolder, VersionedTable
 
 logger = logging.getLogger("featloom")
@@ -18,9 +18,9 @@ class Workspace:
     """A job's outputs. Running a job again in the same workspace replaces or resumes them."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Use ``root``, or a new folder under ``spark.checkpoint.dir`` if none is given."""
+        """Use ``root``, or else a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
         self.spark = spark
-        self.root = root or scratch_dir(spark)
+        self.root = root or temporary_dir(spark)
 
     def table(self, name: str) -> VersionedTable:
         """The Parquet table of that name."""
