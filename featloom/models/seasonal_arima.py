@@ -22,6 +22,8 @@ ORDERS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
 COEFFICIENTS = {"p": "ar", "q": "ma", "seasonal_p": "seasonal_ar", "seasonal_q": "seasonal_ma"}
 # Coefficients within this size keep the model stationary and invertible.
 MAX_COEFFICIENT = 0.99
+# A fit that ends this near that size was stopped by it.
+LIMIT_MARGIN = 0.005
 MIN_VARIANCE = 1e-12
 # A fit that needs more damping than this to take any step is stuck.
 MAX_DAMPING = 1e6
@@ -117,7 +119,7 @@ def _minimise(
         is_better = np.sum((_innovations(own, factors, trial) * scored) ** 2, axis=0) < rss
         weights[:, active], converged[active] = np.where(is_better, trial, current), is_done
         damping[active] = np.where(is_better, np.maximum(damping[active] / 3, 1e-8), damping[active] * 10)
-    return weights, converged
+    return weights, converged & (np.abs(weights) < MAX_COEFFICIENT - LIMIT_MARGIN).all(axis=0)
 
 
 def _damped_step(curvature: np.ndarray, gradient: np.ndarray, damping: np.ndarray | float) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.randomness import seeded_choice
 from featloom.models import training
-from featloom.models.trees import Boosting, rmse_history, tree_examples, with_predictions
+from featloom.models.trees import FIRST_BUDGET, Boosting, rmse_history, tree_examples, with_predictions
 from featloom.plans.retail import categorical, ensembles, features, features_sql, lifecycle, regressions
 from featloom.plans.retail.sales import KEYS, LAGS
 from featloom.sources.tables import load_table
@@ -134,7 +134,7 @@ def test_patience_outlasts_a_setback_and_a_first_budget(spark):
     examples = tree_examples(noisy_wave(spark), ["id"], ["x", "id"], "y", held_out=F.col("id") % 5 == 0)
     run = Boosting(rate=0.5, max_trees=200, max_depth=2, row_share=0.5, patience=4).fit_regressor(examples)
     best = int(np.argmin(run.losses)) + 1
-    assert len(run.losses) == best + 4 > 12 and max(np.diff(run.losses[:best])) > 0
+    assert len(run.losses) == best + 4 > FIRST_BUDGET * 4 and max(np.diff(run.losses[:best])) > 0
     assert_close(rmse_history(examples.where("held_out"), run.best), run.losses[:best])
 
 
