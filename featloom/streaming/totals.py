@@ -6,9 +6,9 @@ row counts in its own period however late it comes, and other jobs can read the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.numeric import sum_or_zero
@@ -16,17 +16,11 @@ from featloom.session import materialize
 from featloom.sources.versions import VersionedTable
 
 
-def add_totals(
-    table: VersionedTable,
-    totals: DataFrame,
-    keys: Sequence[str],
-    batch_number: int,
-    derived: Mapping[str, Column] | None = None,
-) -> list:
+def add_totals(table: VersionedTable, totals: DataFrame, keys: Sequence[str], batch_number: int) -> list:
     """Add a batch's totals to those with the same keys, and return the parts that the batch touches.
 
-    The first key cuts the table into parts, and only the touched ones are rewritten. ``derived`` columns
-    are recomputed from the new totals. The batch's number is published together with its data, so a
+    The first key cuts the table into parts, and the touched ones are rewritten, which suits small parts; large
+    ones are better kept by ``append_batch``. The batch's number is published together with its data, so a
     replayed batch is recognised and changes nothing.
     """
     part_by = keys[0]
@@ -38,6 +32,6 @@ def add_totals(
             return touched
         totals = totals.union(table.read(parts=touched).select(*totals.columns))
     sums = [sum_or_zero(name).alias(name) for name in totals.columns if name not in keys]
-    merged = totals.groupBy(*keys).agg(*sums).withColumns(dict(derived or {}))
+    merged = totals.groupBy(*keys).agg(*sums)
     table.replace_parts(merged.hint("rebalance", part_by), part_by, batch=batch_number)
     return touched
