@@ -94,10 +94,9 @@ class Aligner:
         for match in chain[1:]:
             if match.end <= passage.end:
                 continue
-            if bridged := self._bridge(passage, match):
-                passage = bridged
-            else:
-                yield self.extend(passage, 0, self._max_gap_edits)
+            passage = self._bridge(passage, match) or self.extend(passage, 0, self._max_gap_edits)
+            if match.end > passage.end:
+                yield passage
                 passage = self.extend(match, self._max_gap_edits, 0)
         yield self.extend(passage, 0, self._max_gap_edits)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from featloom.llm.batches import bounded_slices, per_text, shingle_hashes, word_hashes
+from featloom.llm.batches import bounded_slices, bounds_of, per_text, shingle_hashes, word_hashes
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.documents import unpacked_with_text
 from featloom.llm.expressions import SPACE, WORD
@@ -131,7 +131,7 @@ def _join_first_occurrences(seeds: DataFrame) -> DataFrame:
 def _chain(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     """One row per stretch of a document that has chains to one source, with the words to fetch from both."""
     # A document's own long repeats matter too: its first occurrence of a seed may hide a later one.
-    anchors = anchors.where((F.col("doc_id") != F.col("source_doc_id")) | (F.col("length") >= search.long_seed_words))
+    anchors = anchors.where((F.col("doc_id") != F.col("source_doc_id")) | (F.col("length") == search.long_seed_words))
     own = F.collect_set(F.struct("source_doc_id", "place", "source_place", "length")).alias("anchors")
     per_document = anchors.repartition(parallelism(anchors.sparkSession), "doc_id").groupBy("doc_id").agg(own)
     schema = to_arrow_schema(StructType.fromDDL(REGIONS))
@@ -168,10 +168,8 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             words = word_hashes(text)
             for length in {search.seed_words, search.long_seed_words}:
                 if len(kmers := shingle_hashes(words, length)) >= search.window:
-                    windows = sliding_window_view(kmers, search.window)
-                    is_least = np.zeros(len(kmers), bool)
-                    is_least[windows.argmin(axis=1) + np.arange(len(windows))] = True
-                    found.append((kmers[is_least], doc_id, is_least.nonzero()[0], length))
+                    places = _minimizers(kmers, search)
+                    found.append((kmers[places], doc_id, places, length))
         if found:
             seeds, doc_ids, places, lengths = zip(*found)
             counts = list(map(len, seeds))
@@ -185,6 +183,22 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
+def _minimizers(kmers: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The places of the least k-mer of every window.
+
+    In a text such as "la la la ..." every place would be one. So of equal windows that begin close together only the
+    first and the last are used: they overlap, and whatever finds them covers those between.
+    """
+    least = sliding_window_view(kmers, search.window).argmin(axis=1)
+    least += np.arange(len(least))
+    places = least[np.append(True, least[1:] != least[:-1])]
+    if (kmers[places[1:]] == kmers[places[:-1]]).any():
+        nearby = shingle_hashes(kmers, search.window) + np.arange(len(least), dtype=np.uint64) // search.min_words
+        first, last = (np.unique(windows, return_index=True)[1] for windows in (nearby, nearby[::-1]))
+        return np.union1d(least[first], least[::-1][last])
+    return places
+
+
 def _regions(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
     """Merge anchors that touch on one diagonal into exact matches, and chain the matches that lie close."""
     doc_id = batch["doc_id"].take(batch["anchors"].value_parent_indices()).to_numpy()
@@ -231,7 +245,7 @@ def _passages(region: dict, search: PassageSearch) -> dict:
     passages = []
     for listed in region["chains"]:
         chain = [match for match in map(Match._make, listed) if _holds(match, words, source)]
-        exact = [aligner.extend(match) for match in chain]
+        exact = [aligner.extend(match) if match.columns >= search.long_seed_words else match for match in chain]
         for start, end, *_ in exact:
             if end - start >= search.long_seed_words:
                 is_overhang[max(start - search.window + 1, 0) : start] = True
@@ -246,6 +260,11 @@ def _passages(region: dict, search: PassageSearch) -> dict:
     origin = [region["start"]] * 2 + [region["source_start"]] * 2 + [0]
     stretches = shingle_hashes(words, search.min_words).view(np.int64)
     places = np.flatnonzero(is_overhang[: len(stretches)])
+    # A stretch that needs no source may still be the source of another document's. For that, once is enough.
+    uncovered = bounds_of(~is_covered & (region["doc_id"] != region["source_doc_id"]))
+    is_needed = uncovered[places + search.min_words] > uncovered[places]
+    is_needed[np.unique(stretches[places], return_index=True)[1]] = True
+    places = places[is_needed]
     return {
         "doc_id": region["doc_id"],
         "source_doc_id": region["source_doc_id"],

@@ -91,6 +91,16 @@ def test_a_passage_in_many_documents_gives_one_row_for_each(spark, as_if_large):
     assert [tuple(row.values()) for row in found] == [(n, 0, 21, 81, 21, 81, 0, 1.0) for n in range(1, 400)]
 
 
+def test_texts_of_few_repeated_words_are_covered_by_few_passages(spark):
+    dice, texts = random.Random(5), {}
+    for number in range(60):
+        phrases = [dice.choices("abc", k=dice.choice([1, 1, 2, 3])) for _ in range(4)]
+        texts[number] = [word for phrase in phrases for word in (phrase * 400)[: dice.choice([20, 45, 50, 70, 400])]]
+    found = records(repeated_passages(numbered(spark, map(" ".join, texts.values()))))
+    assert_finds_every_exact_repeat(texts, found)
+    assert len(found) < sum(map(len, texts.values())) / 15
+
+
 def test_the_sample_corpus_loses_no_repeat(spark):
     texts = {row["doc_id"]: words_in(row["text"]) for row in read_rows(data_dir("sf0.01"), "documents")}
     assert_finds_every_exact_repeat(texts, records(shared_passages(spark, data_dir("sf0.01"))))
