@@ -60,7 +60,7 @@ class BottomK:
         return F.coalesce(let(self.merge(left, right), share), F.lit(1.0))
 
     def containment(self, part: Column, whole: Column) -> Column:
-        """The share of ``part``'s shingles that ``whole`` has, judged on the range of hashes that both cover.
+        """The share of ``part``'s shingles that ``whole`` has, assessed on the range of hashes that both cover.
 
         It is null if ``whole`` is so much larger that no hash of ``part`` falls into that range.
         """

@@ -81,14 +81,14 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, max(1 / correlation - 1, LEAST_STRENGTH))
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept``, ``host`` and ``host_failure_rate``.
 
     A document is kept unless it fails or its host does. ``host`` is a column, such as ``domain_of`` a URL. Rates
     are shrunk towards those of all hosts, so a few bad documents do not condemn a small host. Texts are read once
     and never shuffled, and a host with most of the documents is spread over many tasks.
 
-    Null and empty texts have no words and fail. Rows without a host are judged alone, with a null rate. Repeated
+    Null and empty texts have no words and fail. Rows without a host are assessed alone, with a null rate. Repeated
     rows and rows without an id count and are returned like any other. A rate exactly at the limit passes.
     """
     host = F.col(host) if isinstance(host, str) else host
@@ -99,10 +99,10 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     counts = F.count_if("base_failed").alias("failures"), F.count("*").alias("documents")
     hosts = store(rows.where(F.col("host").isNotNull()).groupBy("host").agg(*counts))
     rate = fit_beta_prior(hosts).shrink(F.col("failures"), F.col("documents")).alias("host_failure_rate")
-    judged = salted_join(rows, hosts.select("host", rate), "host", "doc_id", "left")
+    assessed = salted_join(rows, hosts.select("host", rate), "host", "doc_id", "left")
     host_failed = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     kept = (~F.col("base_failed") & ~host_failed).alias("kept")
-    return judged.select(*rows.drop("host").columns, kept, "host", "host_failure_rate")
+    return assessed.select(*rows.drop("host").columns, kept, "host", "host_failure_rate")
 
 
 def _repeated_words(words: Column) -> Column:

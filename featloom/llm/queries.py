@@ -17,7 +17,7 @@ from featloom.llm.mixing import document_sizes, mix_sources, repeating_weights
 from featloom.llm.packing import pack_documents
 from featloom.llm.passages import repeated_passages
 from featloom.llm.personal_data import CERTAIN_KINDS, find_personal_data
-from featloom.llm.quality import judge_documents
+from featloom.llm.quality import assess_documents
 from featloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from featloom.llm.simhash import near_duplicate_groups
 
@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that are long and varied enough and whose source mostly is too."""
-    return judge_documents(load_documents(spark, data_dir), host="source")
+    return assess_documents(load_documents(spark, data_dir), host="source")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

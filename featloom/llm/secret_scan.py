@@ -58,9 +58,9 @@ class SecretScanner:
         typical = F.sum(F.when(level < LEVELS_PER_HALVING, count).otherwise(0)).over(family)
         most_random = 2 * (typical + 1 + 2 * F.sqrt(typical + 1))
         is_diluted = (1 - false_discovery_rate) * F.sum(count).over(family.orderBy(level)) > most_random
-        judged = histogram.withColumns({"orderly": F.when(is_orderly, from_here), "diluted": F.when(is_diluted, level)})
+        marked = histogram.withColumns({"orderly": F.when(is_orderly, from_here), "diluted": F.when(is_diluted, level)})
         dismissal = _level_below(false_discovery_rate * F.coalesce(F.max("orderly"), F.lit(1)) / F.sum(count))
-        cutoffs = judged.groupBy("family").agg(F.least(dismissal, F.min("diluted")))
+        cutoffs = marked.groupBy("family").agg(F.least(dismissal, F.min("diluted")))
         return cls(dict(cutoffs.collect()), false_discovery_rate)
 
     def spans(self, text: Column) -> Column:
@@ -146,7 +146,7 @@ def _matches(
         fields = {"start": end - match.chars, "rank": F.lit(KINDS.index(kind)), "kind": F.lit(kind), "end": end}
         return F.when(match.accepted, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-    def judge(match: Column) -> Column:
+    def assess(match: Column) -> Column:
         return F.struct(F.length(match).alias("chars"), accept(match).alias("accepted"))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judge), locate)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), assess), locate)

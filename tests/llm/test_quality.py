@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featloom.llm.quality import domain_of, fit_beta_prior, judge_documents
+from featloom.llm.quality import domain_of, fit_beta_prior, assess_documents
 from featloom.llm.queries import quality_report
 from featloom.llm.queries_sql import QUALITY_REPORT
 from featloom.session import small_frame
@@ -30,7 +30,7 @@ def statistics(doc_id, text):
 def test_statistics_of_odd_and_repetitive_rows(spark, odd_docs):
     dice = random.Random(0)
     texts = ["".join(dice.choices(["a ", "b ", "é<", "\n", "\r\n", "\t"], k=size)) for size in range(200)]
-    found = judge_documents(odd_docs.unionByName(numbered(spark, texts), True)).collect()
+    found = assess_documents(odd_docs.unionByName(numbered(spark, texts), True)).collect()
     expected = [statistics(*row[:2]) for row in [*odd_documents(), *enumerate(texts)]]
     assert Counter(row[:7] for row in found) == Counter(expected)
     assert not any(row.kept and row.base_failed for row in found)
@@ -58,6 +58,6 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_gets_the_benefit_of
         for place in range(size):
             url = host and f"https://{'WWW.' * (place % 2)}{host}/{place}"
             rows.append(document(len(rows), text_of(place, 10 if place < failures else 60), source=url))
-    judged = judge_documents(documents(spark, rows), domain_of(F.col("source")))
+    assessed = assess_documents(documents(spark, rows), domain_of(F.col("source")))
     expected = {host: size - failures for host, (size, failures) in hosts.items()} | {"spam.test": 0}
-    assert dict(judged.groupBy("host").agg(F.count_if("kept")).collect()) == expected
+    assert dict(assessed.groupBy("host").agg(F.count_if("kept")).collect()) == expected
