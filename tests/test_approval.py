@@ -1,6 +1,7 @@
 """The approval model, the experiments with it, and the stopping rules."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from featloom.models.stopping import best_step, patience_step, threshold_step
 from featloom.plans.access import approval
+from featloom.session import map_concurrently
 from featloom.sources.tables import load_table
 from tests.support import assert_close, assert_same_rows, frame, read_rows
 
@@ -26,7 +28,8 @@ def constant_loss(tables):
 
 
 def test_the_model_beats_the_approval_rate_and_repeats(spark, tables, workspace, constant_loss):
-    scored = approval.access_approval_model(spark, tables, workspace.root)
+    train = partial(approval.access_approval_model, spark, tables)
+    scored, again = map_concurrently(spark, train, [workspace.root, None])
     result = frame(scored, "request_id")
     assert len(result) == len(read_rows(tables, "access_requests"))
     assert result.probability.between(0, 1, inclusive="neither").all()
@@ -36,7 +39,7 @@ def test_the_model_beats_the_approval_rate_and_repeats(spark, tables, workspace,
     held_out = result[result.split == "validation"]
     assert log_loss(held_out.approved, held_out.probability) < constant_loss
     assert_close(workspace.read_report("validation")[0]["log_loss"], log_loss(held_out.approved, held_out.probability))
-    assert_same_rows(approval.access_approval_model(spark, tables), scored)
+    assert_same_rows(again, scored)
 
     later = scored.where("split <> 'train'").select("request_id", "probability")
     requests = load_table(spark, tables, "access_requests").join(later, "request_id", "left_semi")

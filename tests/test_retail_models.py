@@ -244,10 +244,13 @@ def test_categorical_forecast_waits_25_trees_and_treats_unseen_ids_alike(spark,
     assert len(predictions) == 3 and len({row.prediction for row in predictions}) == 1
 
 
-def test_the_walk_forward_trees_follow_the_target(spark, tables):
-    result = ensembles.walk_forward_ensemble(spark, tables).toPandas()
+def test_the_walk_forward_trees_follow_the_target(spark, tmp_path):
+    units = np.random.default_rng(1).poisson(np.arange(15) * 2, (22, 8, 15))
+    sales = [(None, t, shop, item, 1.0, float(sold)) for (t, shop, item), sold in np.ndenumerate(units)]
+    folder = write_tables(tmp_path, daily_sales=sales, catalog_items=[])
+    result = ensembles.walk_forward_ensemble(spark, folder).toPandas()
     assert result.date_block_num.nunique() == 7 and result.notna().all(axis=None)
-    assert result.pred_trees.corr(result.target) > 0.3 and result.pred_stack.corr(result.target) > 0.3
+    assert result.pred_trees.corr(result.target) > 0.8 and result.pred_stack.corr(result.target) > 0.8
 
 
 def test_walk_forward_never_looks_ahead(spark, tables, workspace):
