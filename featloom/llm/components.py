@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featloom.session import materialize, parallelism
@@ -38,14 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are dealt into groups by their hash. In each pass a task sees the edges that touch its group and
     rewires what they connect into a star of two levels: nodes point to the least node of their own group, and
-    only those point to the least of all. A huge component therefore has no hub that fills one task. Passes
-    repeat until all groups agree, which takes about the logarithm of the longest path.
+    only those point to the least of all. Passes repeat until all groups agree, which takes about the logarithm
+    of the longest path. The root of a huge component fills no task, since it gets one edge from each group.
     """
-    edges = materialize(edges.select("node", "parent"))
+    edges = materialize(edges.select(F.greatest("node", "parent"), F.least("node", "parent")).toDF("node", "parent"))
     groups = max(parallelism(edges.sparkSession), 2 * edges.count() // EDGES_PER_TASK)
     homes = {f"{end}_group": F.pmod(F.xxhash64(end), F.lit(groups)).cast("int") for end in ("node", "parent")}
     while True:
-        sent = edges.withColumns(homes).withColumn("group", F.explode(F.array_distinct(F.array(*homes))))
+        sent = _relieve_hubs(edges.withColumns(homes)).withColumns(homes)
+        sent = sent.withColumn("group", F.explode(F.array_distinct(F.array(*homes))))
         stars = materialize(
             sent.repartitionById(groups, "group").mapInArrow(
                 _rewire, "node BIGINT, parent BIGINT, component_id BIGINT, settled BOOLEAN"
@@ -56,6 +57,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stars.where(F.col("parent").isNotNull()).select("node", "parent")
 
 
+def _relieve_hubs(edges: DataFrame) -> DataFrame:
+    """Of the nodes in one group that share a parent, the least keeps its edge and the others point to that one."""
+    siblings = Window.partitionBy("parent", "node_group").orderBy("node")
+    ranked = edges.withColumns({"least": F.first("node").over(siblings), "previous": F.lag("node").over(siblings)})
+    parent = F.when(F.col("previous").isNull(), F.col("parent")).otherwise(F.col("least"))
+    return ranked.where(~F.col("node").eqNullSafe(F.col("previous"))).select("node", parent.alias("parent"))
+
+
 def _rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return

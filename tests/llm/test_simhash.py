@@ -7,8 +7,9 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from featloom.llm import pigeonhole
+from featloom.llm import components, pigeonhole
 from featloom.llm.components import connected_components
 from featloom.llm.queries import simhash_groups
 from featloom.llm.simhash import drop_near_duplicates
@@ -85,6 +86,21 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, configure):
     assert sorted(map(tuple, found)) == sorted(expected.items())
 
 
+def test_no_task_gets_all_edges_of_a_hub(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rewire = components._rewire
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) >= 400:
+            raise OverflowError("too many edges in one task")
+        return rewire(iter(batches))
+
+    monkeypatch.setattr(components, "_rewire", bounded)
+    star = spark.range(4000).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("parent"))
+    assert connected_components(star).where("component_id = 0").count() == 4000
+
+
 def test_the_sample_corpus_equals_brute_force(spark):
     values = {row["doc_id"]: fingerprint(row["text"]) for row in read_rows(data_dir("sf0.01"), "documents")}
     groups = least_reached(values, close_pairs(values, 4))
