@@ -1,45 +1,82 @@
-"""Inference in a linear-chain conditional random field, for many sequences at once."""
+"""Inference in a linear-chain conditional random field, for many sequences at once.
+
+``scores`` has one row per position, sequence after sequence, and ``transitions[a, b]`` scores ``b`` after ``a``.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-from featloom.llm.batches import bounds_of, places_in_runs
+from featloom.llm.batches import places_in_runs
+
+PIECE_POSITIONS = 256
+# A transfer matrix costs the cube of the labels per position. With more labels than this it saves no time.
+MAX_LABELS_IN_PIECES = 32
+
+
+def label_probabilities(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each position's label probabilities, given its whole sequence."""
+    evidence, moves = _potentials(scores, transitions)
+    forward, backward = _messages(evidence, lengths, moves)
+    return _normalized(forward * evidence * backward)
 
 
 def forward_backward(
     scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's label probabilities, and how often each label is expected to follow each other.
+    """The ``label_probabilities``, and how often each label is expected to follow each other."""
+    evidence, moves = _potentials(scores, transitions)
+    forward, backward = _messages(evidence, lengths, moves)
+    followers = np.flatnonzero(places_in_runs(lengths))
+    behind, ahead = _normalized(forward * evidence)[followers - 1], _normalized(evidence * backward)[followers]
+    behind /= (behind @ moves * ahead).sum(axis=1, keepdims=True)
+    return _normalized(forward * evidence * backward), moves * (behind.T @ ahead)
+
+
+def _potentials(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    evidence = np.exp(scores - np.asfortranarray(scores).max(axis=1, keepdims=True))
+    return evidence, np.exp(transitions - transitions.max()).astype(scores.dtype)
+
+
+def _messages(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What all earlier positions say about each position's label, and what all later ones do, up to a factor."""
+    return _sweep(evidence, lengths, moves), _sweep(evidence[::-1].copy(), lengths[::-1], moves.T)[::-1]
 
-    ``scores`` has one row per position, sequence after sequence, and ``transitions[a, b]`` scores ``b`` after
-    ``a``. Positions are regrouped by their place in the sequence, longest sequence first, so that one matrix
-    product advances all sequences by a step and nothing is padded.
+
+def _sweep(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The message that reaches each position from the start of its sequence.
+
+    Sequences are cut into pieces, and one matrix product advances all pieces by a step, longest first so that
+    nothing is padded. The message that enters a piece is carried across the earlier ones by their transfer
+    matrices. So the result is that of the uncut chain, and a very long sequence is as fast as many short ones.
     """
+    piece = PIECE_POSITIONS if len(moves) <= MAX_LABELS_IN_PIECES else max(len(evidence), 1)
     places = places_in_runs(lengths)
-    steps = bounds_of(np.bincount(places))
-    slots = steps[places] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    evidence = np.empty_like(scores)
-    evidence[slots] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
-    ones = np.ones((len(moves), 1), scores.dtype)
-    edges = steps.tolist()
-    links = list(zip(edges, edges[1:], edges[2:]))
-
-    forward = evidence.copy()
-    for before, start, stop in links:
-        current = forward[start:stop]
-        current *= forward[before : before + stop - start] @ moves
-        current /= current @ ones
-
-    backward = np.ones_like(scores)
-    for before, start, stop in reversed(links):
-        ahead = evidence[start:stop]
-        ahead *= backward[start:stop]
-        ahead /= ahead @ ones
-        np.matmul(ahead, moves.T, out=backward[before : before + stop - start])
-
-    forward /= (forward * backward) @ ones
-    followers = np.flatnonzero(places)
-    expected_moves = moves * (forward[slots[followers - 1]].T @ evidence[slots[followers]])
-    return (forward * backward)[slots], expected_moves
+    steps = places % piece
+    starts = np.flatnonzero(steps == 0)
+    entering = np.ones((len(starts), len(moves)), evidence.dtype)
+    if len(continued := np.flatnonzero(places[starts])):
+        for number, transfer in zip(continued, _transfer_matrices(evidence, starts[continued - 1], piece, moves)):
+            entering[number] = _normalized(entering[number - 1] @ transfer)
+
+    order = np.argsort(-np.diff(starts, append=len(places)), kind="stable")
+    starts, message, arrived = starts[order], entering[order], np.empty_like(evidence)
+    for step, unfinished in enumerate(np.bincount(steps)):
+        rows, message = starts[:unfinished] + step, message[:unfinished]
+        arrived[rows] = message
+        message = _normalized(message * evidence.take(rows, axis=0)) @ moves
+    return arrived
+
+
+def _transfer_matrices(evidence: np.ndarray, starts: np.ndarray, length: int, moves: np.ndarray) -> np.ndarray:
+    """Per piece of ``length`` positions, the matrix that turns the message entering it into the one leaving it."""
+    labels = len(moves)
+    matrices = np.tile(np.eye(labels, dtype=evidence.dtype), (len(starts), 1, 1))
+    for step in range(length):
+        weighed = (matrices * evidence.take(starts + step, axis=0)[:, None]).reshape(len(starts), -1)
+        matrices = (_normalized(weighed).reshape(-1, labels) @ moves).reshape(matrices.shape)
+    return matrices
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / (weights @ np.ones((weights.shape[-1], 1), weights.dtype))

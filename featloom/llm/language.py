@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.llm.batches import arrow_function, bounded_slices, bounds_of, flat_bytes, places_in_runs
-from featloom.llm.crf import forward_backward
+from featloom.llm.crf import forward_backward, label_probabilities
 from featloom.llm.expressions import let, words_of
 from featloom.operators.ordering import top_k_per_group
 from featloom.session import small_frame
@@ -136,7 +136,7 @@ class LanguageTagger:
         for rows in bounded_slices(texts, BATCH_CELLS // max(len(self.languages), 4)):
             words = _Words.of(texts[rows])
             scores = self._scores(self._features(words.forms), len(words.forms))
-            yield words, forward_backward(scores[words.codes], words.lengths, self.transitions)[0]
+            yield words, label_probabilities(scores[words.codes], words.lengths, self.transitions)
 
     def _features(self, forms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one kind of feature after another: the forms that have it, and the slots of its weights."""

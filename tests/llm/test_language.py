@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featloom.llm.crf import forward_backward
+from featloom.llm import crf
+from featloom.llm.crf import forward_backward, label_probabilities
 from featloom.llm.language import LanguageTagger, Training, identify_languages, keep_identified
 from featloom.llm.queries import language_report
 from tests.llm.corpus import (
@@ -38,7 +39,9 @@ def tagger(spark):
     return LanguageTagger.fit(documents(spark, LABELLED), TRAINING)
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("piece", [1, 2, 3, 256])
+def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch, piece):
+    monkeypatch.setattr(crf, "PIECE_POSITIONS", piece)
     dice, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 5, 2, 0])
     scores, transitions = dice.normal(size=(lengths.sum(), 3)) * 2, dice.normal(size=(3, 3))
     chances, moves, start = np.zeros_like(scores), np.zeros((3, 3)), 0
@@ -51,6 +54,22 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     found_chances, found_moves = forward_backward(scores, lengths, transitions)
     assert_close(found_chances, chances)
     assert_close(found_moves, moves)
+    assert_close(label_probabilities(scores, lengths, transitions), chances)
+
+
+@pytest.mark.parametrize("certainty", [0.05, 100])
+def test_long_chains_in_pieces_equal_the_uncut_ones(monkeypatch, certainty):
+    dice, lengths = np.random.default_rng(1), np.array([20_000, 0, 256, 257, 512, 1])
+    scores = (dice.normal(size=(lengths.sum(), 4)) * certainty).astype(np.float32)
+    transitions = 8 * np.eye(4) + dice.normal(size=(4, 4))
+    in_pieces = label_probabilities(scores, lengths, transitions)
+    monkeypatch.setattr(crf, "MAX_LABELS_IN_PIECES", 0)
+    assert_close(in_pieces, label_probabilities(scores.astype(np.float64), lengths, transitions), 1e-4)
+
+
+def test_sequences_without_positions():
+    chances, moves = forward_backward(np.empty((0, 3)), np.array([0, 0]), np.zeros((3, 3)))
+    assert chances.shape == (0, 3) and not moves.any()
 
 
 def test_words_of_code_switched_texts_are_labelled_with_the_help_of_their_neighbours(spark, tagger):
