@@ -192,7 +192,9 @@ def _draw_slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     counts = materialize(counts.withColumn(BLOCK, quotient("shard", width // shard_blocks + 1)))
     counts = with_running_totals(counts, ["stream"], ["shard"], {"first_draw": F.col("count")})
     draws = F.sequence("first_draw", F.least(F.col("first_draw") + F.col("count"), "quota") - 1)
-    return counts.where("first_draw < quota").select(*carried, "shard", F.explode(draws).alias("draw"))
+    # The counts are dealt out by shard before they are expanded, so the slots are numbered where they are made.
+    dealt = counts.where("first_draw < quota").repartition(parallelism(spark), "shard")
+    return dealt.select(*carried, "shard", F.explode(draws).alias("draw"))
 
 
 def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
