@@ -65,7 +65,7 @@ class Partition:
 def hamming_links(nodes: DataFrame, distance: int, n_partitions: int | None = None) -> DataFrame:
     """Edges ``(node, parent)`` that connect exactly the fingerprints which chains of close pairs connect.
 
-    ``nodes`` is a stored table of distinct ``fingerprint`` values, each named by a ``node``. Every fingerprint is
+    ``nodes`` is a stored table of distinct ``fingerprint`` values, and edges join two of them. Every fingerprint is
     indexed once per partition and sends probes to the buckets within its thresholds. A large bucket is cut into
     shards, each of which gets all its probes. Candidates are verified where they meet and are at once reduced to
     a spanning forest, so no pairs are shuffled. By default the cheapest number of partitions is chosen.
@@ -80,21 +80,21 @@ def hamming_links(nodes: DataFrame, distance: int, n_partitions: int | None = No
         for batch in batches:
             yield from _probes(batch, partitions, rows, distance)
 
-    entries = nodes.select(F.posexplode(_masked(groups)).alias("partition", "value"), "fingerprint", "node")
-    probes = nodes.mapInArrow(probe, "partition INT, value BIGINT, fingerprint BIGINT, node BIGINT")
+    entries = nodes.select(F.posexplode(_masked(groups)).alias("partition", "value"), "fingerprint")
+    probes = nodes.select("fingerprint").mapInArrow(probe, "partition INT, value BIGINT, fingerprint BIGINT")
     met = entries.withColumn("is_probe", F.lit(False)).union(probes.withColumn("is_probe", F.lit(True)))
     bucket = F.xxhash64("partition", "value").alias("bucket")
-    met = met.select(bucket, "fingerprint", "node", "is_probe")
+    met = met.select(bucket, "fingerprint", "is_probe")
 
     large = measure(entries.groupBy(bucket).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")).where("shards > 1"))
     if large.is_small:
         met = met.join(large.join_side, "bucket", "left")
     else:
-        met = salted_join(met, large.frame, "bucket", "node", "left")
+        met = salted_join(met, large.frame, "bucket", "fingerprint", "left")
     shards = F.coalesce("shards", F.lit(1))
     visited = F.when(F.col("is_probe"), F.sequence(F.lit(0), shards - 1))
     met = met.withColumn("shard", F.explode(visited.otherwise(F.array(F.pmod(F.xxhash64("fingerprint"), shards)))))
-    met = met.select(F.xxhash64("bucket", "shard").alias("cell"), "is_probe", "fingerprint", "node")
+    met = met.select(F.xxhash64("bucket", "shard").alias("cell"), "is_probe", "fingerprint")
     ordered = met.repartition(parallelism(nodes.sparkSession), "cell").sortWithinPartitions("cell", "is_probe")
     return ordered.mapInArrow(lambda batches: _verify(batches, distance), "node BIGINT, parent BIGINT")
 
@@ -171,7 +171,7 @@ def _with_histograms(nodes: DataFrame, groups: Sequence[Sequence[int]], rows: in
 def _probes(
     batch: pa.RecordBatch, partitions: Sequence[Partition], rows: int, distance: int
 ) -> Iterator[pa.RecordBatch]:
-    fingerprints, nodes = batch["fingerprint"].to_numpy(), batch["node"].to_numpy()
+    fingerprints = batch["fingerprint"].to_numpy()
     thresholds = allocate_thresholds(np.stack([part.costs(fingerprints, rows, distance) for part in partitions]))
     for number, (partition, own) in enumerate(zip(partitions, thresholds)):
         for threshold in np.unique(own[own >= 0]):
@@ -182,7 +182,6 @@ def _probes(
                         "partition": np.full(len(some) * len(flips), number, np.int32),
                         "value": (fingerprints[some, None] & _mask(partition.bits) ^ flips).ravel(),
                         "fingerprint": fingerprints[some].repeat(len(flips)),
-                        "node": nodes[some].repeat(len(flips)),
                     }
                 )
 
@@ -192,19 +191,18 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
-        cell, is_probe, fingerprint, node = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        cell, is_probe, fingerprint = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         held = [batch.filter((cell == cell[-1]) & ~is_probe)]
         entries, probes = np.flatnonzero(~is_probe), np.flatnonzero(is_probe)
         first = np.searchsorted(cell[entries], cell[probes])
         counts = np.searchsorted(cell[entries], cell[probes], "right") - first
         step = bounds_of(counts)[:-1] // PAIRS_PER_STEP
         for some in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(step)) + 1):
-            asking = probes[some].repeat(counts[some])
-            found = entries[first[some].repeat(counts[some]) + places_in_runs(counts[some])]
+            asking = fingerprint[probes[some]].repeat(counts[some])
+            found = fingerprint[entries[first[some].repeat(counts[some]) + places_in_runs(counts[some])]]
             # Both fingerprints of a pair find each other, so one direction is enough.
-            is_link = fingerprint[found] < fingerprint[asking]
-            is_link &= _differing_bits(fingerprint[found], fingerprint[asking]) <= distance
-            yield pa.record_batch(list(spanning_stars(node[asking[is_link]], node[found[is_link]])), ["node", "parent"])
+            is_link = (found < asking) & (_differing_bits(found, asking) <= distance)
+            yield pa.record_batch(list(spanning_stars(asking[is_link], found[is_link])), ["node", "parent"])
 
 
 def _differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:

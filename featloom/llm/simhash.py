@@ -6,13 +6,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.llm.batches import per_text
 from featloom.llm.components import connected_components
 from featloom.llm.pigeonhole import BITS, bits_of, hamming_links
 from featloom.operators.joins import broadcast_if_small, salted_join
+from featloom.operators.ordering import top_k_per_group
 from featloom.session import store
 
 HASH_SEED = 42
@@ -46,32 +47,47 @@ def near_duplicate_groups(
     Fingerprints link if at most ``max_distance`` bits differ, and no link is missed. Equal fingerprints are
     merged before the search, so copies cost nothing however many they are.
 
-    Null and empty texts share the fingerprint 0 and link like any other. Repeated rows are all returned, and rows
-    with the same id are in one group if that id is the least of each one's fingerprint. A row without an id joins
-    the group of an equal fingerprint if there is one; otherwise it links nothing and its group is null.
+    Null and empty texts share the fingerprint 0 and link like any other. Only texts link, never ids: repeated rows
+    are all returned, and two texts that merely share an id are not joined by it. A row without an id links like any
+    other, and ``component_id`` is null only if no row of the group has an id.
     """
-    rows = store(docs.select(F.col("doc_id").cast("long"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    nodes = store(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    labels = connected_components(hamming_links(nodes, max_distance, n_partitions))
-    component = F.coalesce("component_id", "node").alias("component_id")
-    groups = nodes.join(labels, "node", "left").select("fingerprint", component)
-    return salted_join(rows, groups, "fingerprint", "doc_id", "left").select("doc_id", "fingerprint", "component_id")
+    return _grouped_rows(docs, shingle_words, max_distance, n_partitions).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the least id of each group of near duplicates, with all its columns.
+    """Exactly one row of each group of near duplicates, with all its columns: the one with the least id.
 
-    Of several rows with that id one stays, the same in every run. Rows without an id cannot be ranked and all stay.
+    Rows without an id rank last. Ties go by the rows' content, so the same row stays in every run. Texts that
+    share an id but lie in different groups are judged each in its own.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("doc_id").isNotNull())
-    is_first = F.some(F.col("doc_id") == F.col("component_id")).alias("is_first")
-    per_id = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    groups = store(_grouped_rows(docs, shingle_words, max_distance))
+    has_id, has_least_id = F.col("doc_id").isNotNull(), F.col("doc_id").eqNullSafe(F.col("component_id"))
+    per_id = groups.where(has_id).groupBy("doc_id").agg(F.some(has_least_id).alias("leads"), F.count("*").alias("rows"))
     # Only the exceptions are listed, so the texts need no shuffle while there are few.
-    exceptions = broadcast_if_small(per_id.where(~F.col("is_first") | (F.col("rows") > 1)).drop("rows"))
-
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    repeated = rows.join(exceptions.where("is_first"), "doc_id", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.md5(F.to_json("row"))))
-    one_each = repeated.withColumn("rank", rank).where("rank = 1").select("row.*")
-    single = rows.join(exceptions, "doc_id", "left_anti").select("row.*")
-    return single.union(one_each).union(docs.where(F.col("doc_id").isNull()))
+    exceptions = broadcast_if_small(per_id.where("NOT leads OR rows > 1").drop("rows"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    single = rows.where(has_id).join(exceptions, "doc_id", "left_anti")
+
+    # A missing or repeated id does not tell which row is meant, so these rows are fingerprinted again.
+    unclear = rows.where(has_id).join(exceptions.where("leads"), "doc_id", "left_semi").union(rows.where(~has_id))
+    identity = F.struct("doc_id", "fingerprint").alias("identity")
+    unclear = unclear.withColumn("fingerprint", simhash(F.col("row.text"), shingle_words)).select(identity, "row")
+    leaders = groups.where(has_least_id).groupBy("root", "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+    one_each = top_k_per_group(unclear, ["identity"], [F.md5(F.to_json("row"))], 1)
+    chosen = one_each.join(leaders.select(identity), "identity", "left_semi")
+    return single.select("row.*").union(chosen.select("row.*"))
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, n_partitions: int | None = None) -> DataFrame:
+    """The ``near_duplicate_groups`` with each group's least fingerprint as ``root``, which no other group shares."""
+    rows = docs.select(F.col("doc_id").cast("long"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+    nodes = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = connected_components(hamming_links(nodes, max_distance, n_partitions)).toDF("fingerprint", "root")
+    names = nodes.join(roots, "fingerprint").groupBy("root").agg(F.min("least_id").alias("component_id"))
+    groups = nodes.join(salted_join(roots, names, "root", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("component_id", "least_id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
+    )
+    return salted_join(rows, groups, "fingerprint", "row").drop("row")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from featloom.llm import components, pigeonhole
 from featloom.llm.components import connected_components
 from featloom.llm.queries import simhash_groups
-from featloom.llm.simhash import drop_near_duplicates
+from featloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from featloom.session import materialize, small_frame
-from tests.llm.corpus import odd_documents, without_clashing_columns, words_in
+from tests.llm.corpus import bag, document, documents, odd_documents, prose, text_of, without_clashing_columns, words_in
 from tests.support import data_dir, read_rows
 
 
@@ -69,8 +69,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, request, monkeypatch,
         crowded = dice.getrandbits(24) if number % 2 else dice.getrandbits(64)
         flips = sum(1 << bit for bit in dice.sample(range(64), dice.randint(3, 6)))
         values.append(dice.choice(values) ^ flips if number > 300 else crowded)
-    signed = dict(enumerate(value - 2**63 for value in set(values)))
-    nodes = materialize(small_frame(spark, signed.items(), "node BIGINT, fingerprint BIGINT"))
+    signed = {value - 2**63: value - 2**63 for value in values}
+    nodes = materialize(small_frame(spark, zip(signed), "fingerprint BIGINT"))
     links = pigeonhole.hamming_links(nodes, distance, partitions).collect()
     assert least_reached(signed, links) == least_reached(signed, close_pairs(signed, distance))
 
@@ -118,9 +118,27 @@ def test_odd_rows(spark, odd_table):
 
 def test_one_row_of_each_group_stays(odd_docs):
     kept = without_clashing_columns(drop_near_duplicates(odd_docs))
-    assert set(kept) <= set(odd_documents())
-    expected = {row[0]: 1 for row in odd_documents() if row[0] not in (11, 12, 18)} | {None: 2}
-    assert Counter(row[0] for row in kept.elements()) == expected
+    is_copy = [row[0] in (11, 12, 18) or row[:2] == (None, None) for row in odd_documents()]
+    assert kept == {row: 1 for row, goes in zip(odd_documents(), is_copy) if not goes}
+
+
+def chain_of_near_copies():
+    """Three texts, of which only the middle one is within four bits of both others."""
+    texts = dict(enumerate(" ".join([*prose(0, 200), *prose(seed, 5)]) for seed in range(1, 30)))
+    close = set(close_pairs({number: fingerprint(text) for number, text in texts.items()}, 4))
+    chains = (trio for trio in combinations(texts, 3) if {trio[:2], trio[1:]} <= close and trio[::2] not in close)
+    return [texts[number] for number in next(chains)]
+
+
+def test_texts_link_whatever_their_ids(spark, as_if_large):
+    first, middle, last = chain_of_near_copies()
+    one, other, nameless = (text_of(seed, 80) for seed in (101, 102, 103))
+    rows = [(3, first, 3), (None, middle, 3), (9, last, 3), *[(None, nameless, None)] * 2]
+    rows += [(1, one, 1), (5, one, 1), (5, other, 5), (7, other, 5)]
+    docs = documents(spark, [document(doc_id, text) for doc_id, text, _ in rows])
+    assert bag(near_duplicate_groups(docs).drop("fingerprint")) == Counter(row[::2] for row in rows)
+    kept = bag(drop_near_duplicates(docs).select("doc_id", "text"))
+    assert kept == Counter([(3, first), (None, nameless), (1, one), (5, other)])
 
 
 def test_an_empty_table(spark, empty_table):
