@@ -18,11 +18,13 @@ from featloom.functions.randomness import seeded_hash
 from featloom.llm.documents import unpacked_with_text
 from featloom.llm.expressions import SPACE, WORD, let, quotient, text_or_empty
 from featloom.operators.joins import lookup, salted_join
-from featloom.operators.ordering import BLOCK, with_running_totals, with_sort_blocks
+from featloom.operators.ordering import BLOCK, top_k_per_group, with_running_totals, with_sort_blocks
 from featloom.session import materialize, parallelism, store
 
 SHUFFLE_ROUNDS = 48
 RANGES_PER_TASK = 8
+# The repeats of one row travel in lots of this many, so that no task gets them all.
+COPIES_PER_LOT = 256
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class Mixture:
         """The mix as documents with all their columns: a row for each epoch that takes words from one.
 
         A document that is taken whole is unchanged. Otherwise its text keeps just the words taken, in their order.
+        Of rows that are equal in id, source and text, one gives the other columns to all, the same in every run.
         """
         pieces = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
         epochs = self.pieces.groupBy("row", "epoch").agg(F.struct(pieces, F.sum("length").alias("words")).alias("take"))
@@ -77,16 +80,31 @@ class Mixture:
     def _with_documents(self, rows: DataFrame, docs: DataFrame) -> DataFrame:
         """Add each row's whole ``document``. Of equal documents, one stands for all."""
         whole = docs.select(_digest().alias("digest"), F.struct("*").alias("document"))
-        rank = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
-        distinct = whole.withColumn("rank", rank).where("rank = 1").drop("rank")
-        return rows.join(self.sizes, "row").join(distinct, "digest")
+        distinct = top_k_per_group(whole, ["digest"], [F.to_json(F.col("document").dropFields("text"))], 1)
+        sized = rows.join(self.sizes, "row")
+        first_lots = sized.where("lot = 0").join(distinct, "digest")
+        further_lots = self.sizes.where("lot > 0").select("digest", "lot")
+        if further_lots.isEmpty():
+            return first_lots
+        # Only the texts that fill several lots move a second time.
+        per_lot = distinct.join(further_lots.distinct(), "digest")
+        return first_lots.unionByName(sized.where("lot > 0").join(per_lot, ["digest", "lot"]))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``source`` and ``size`` in words, with a unique number ``row`` and a ``digest``."""
+    """Each row's ``doc_id``, ``source`` and ``size`` in words, with a unique number ``row``.
+
+    Rows that are equal in id, source and text share a ``digest``. They are numbered from 0 as ``copy`` and dealt
+    into one ``lot`` after another. They are counted before they are shuffled and are expanded again lot by lot.
+    """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    row = F.monotonically_increasing_id()
-    return store(docs.select(row.alias("row"), _digest().alias("digest"), "doc_id", "source", size.alias("size")))
+    sizes = docs.select(_digest().alias("digest"), "doc_id", "source", size.alias("size"))
+    last, first = F.col("count") - 1, F.col("lot") * COPIES_PER_LOT
+    numbers = F.sequence(F.lit(0), quotient(last, COPIES_PER_LOT))
+    lots = sizes.groupBy(*sizes.columns).count().withColumn("lot", F.explode(numbers))
+    copy = F.explode(F.sequence(first, F.least(first + COPIES_PER_LOT - 1, last))).alias("copy")
+    copies = lots.repartition("digest", "lot").select(*sizes.columns, "lot", copy)
+    return store(copies.withColumn("row", F.monotonically_increasing_id()))
 
 
 def repeating_weights(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -114,7 +132,8 @@ def mix_sources(
     short, and its last block is cut. The same rows and seed give the same mix on any cluster.
 
     Null is a source like any other. A source without a weight gives nothing, and so do null and empty texts. Long
-    documents span many blocks. Repeated rows and rows without an id are documents of their own.
+    documents span many blocks. Repeated rows and rows without an id are documents of their own, each with its own
+    random place.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = lookup(totals, weights.select("source", "weight"), ["source"], {"weight": 0.0})
@@ -199,8 +218,8 @@ def _draw_slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces into which the blocks of their source cut the documents."""
-    rows = sizes.where("size > 0").select(_stream().alias("stream"), "row", "digest", "size")
-    rows = _laid_end_to_end(rows, ["stream"], seeded_hash(seed, "digest"), ["digest", "row"], "size")
+    rows = sizes.where("size > 0").select(_stream().alias("stream"), "row", "digest", "copy", "size")
+    rows = _laid_end_to_end(rows, ["stream"], seeded_hash(seed, "digest", "copy"), ["digest", "copy"], "size")
     first, stop = F.col("before"), F.col("before") + F.col("size")
     blocks = F.sequence(quotient(first, block_words), quotient(stop - 1, block_words))
     edge = F.col("block") * block_words

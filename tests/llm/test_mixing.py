@@ -97,5 +97,17 @@ def test_shards_draw_multinomial_counts_of_real_blocks(spark):
     assert len(counts) > 100 and np.mean(counts) == pytest.approx(30, abs=1) and 5 < np.var(counts) < 11
 
 
+def test_one_row_in_most_places_is_spread_over_tasks_and_blocks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    others = [document(number, f"own{number} text") for number in range(5000)]
+    docs = documents(spark, [*[document(None, "same text")] * 10_000, *others])
+    sizes = document_sizes(docs)
+    mixture = mix_sources(sizes, repeating_weights(sizes, [1]), block_words=200)
+    mixed = mixture.documents(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:5] for row in mixed) == bag(docs)
+    assert max(Counter(row.task for row in mixed).values()) < 2500
+    assert all(40 < block.words.count("same") < 90 for block in mixture.blocks(docs).collect())
+
+
 def test_an_empty_table(spark, empty_table):
     assert source_mix(spark, empty_table).collect() == []
