@@ -20,13 +20,27 @@ LEAST_STRENGTH, GREATEST_STRENGTH = 2.0, 1000.0
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document fails with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in repeated
-    windows. A host fails if its estimated share of failing documents exceeds ``max_host_failure_rate``."""
+    """When a document fails, and when its host does.
+
+    A document is ``short`` with fewer than ``min_words`` words, ``repetitive`` with over ``max_repeat_percent`` of
+    them in repeated windows, and ``cluttered`` with over ``max_symbol_percent`` symbols per hundred words (the limit
+    of Rae et al., 2021). A host fails if its estimated share of such documents exceeds ``max_host_failure_rate``.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    max_symbol_percent: int = 10
     max_host_failure_rate: float = 0.5
 
+    def failures(self) -> dict[str, Column]:
+        """Whether the columns of ``text_statistics`` break each rule."""
+        words = F.col("n_words")
+        return {
+            "short": words < self.min_words,
+            "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
+            "cluttered": 100 * F.col("n_symbols") > self.max_symbol_percent * words,
+        }
+
 
 class BetaPrior(NamedTuple):
     """How failure rates are spread over hosts: their ``mean``, and how many documents that knowledge is worth."""
@@ -82,26 +96,29 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def assess_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept``, ``host`` and ``host_failure_rate``.
+    """Each row's ``doc_id``, its ``text_statistics``, whether it is ``kept``, and why.
 
-    A document is kept unless it fails or its host does. ``host`` is a column, such as ``domain_of`` a URL. Rates
-    are shrunk towards those of all hosts, so a few bad documents do not condemn a small host. Texts are read once
-    and never shuffled, and a host with most of the documents is spread over many tasks.
+    A document is kept unless it fails a rule or its host fails. ``failed_rules`` names its failures, joined by commas,
+    and ``base_failed`` says that it is short or repetitive. ``host`` is a column, such as ``domain_of`` a URL. The
+    ``host_failure_rate`` is shrunk towards that of all hosts, so a few bad documents do not condemn a small host.
+    Texts are read once and never shuffled, and a host with most of the documents is spread over many tasks.
 
     Null and empty texts have no words and fail. Rows without a host are assessed alone, with a null rate. Repeated
-    rows and rows without an id count and are returned like any other. A rate exactly at the limit passes.
+    rows and rows without an id count and are returned like any other. A value exactly at its limit passes.
     """
     host = F.col(host) if isinstance(host, str) else host
     rows = docs.select("doc_id", host.alias("host"), F.inline(F.array(text_statistics(text_or_empty()))))
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    rows = store(rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive))
+    failures = rules.failures()
+    names = F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in failures.items()])
+    rows = store(rows.withColumns({"base_failed": failures["short"] | failures["repetitive"], "failed_rules": names}))
 
-    counts = F.count_if("base_failed").alias("failures"), F.count("*").alias("documents")
+    failed = F.col("failed_rules") != ""
+    counts = F.count_if(failed).alias("failures"), F.count("*").alias("documents")
     hosts = store(rows.where(F.col("host").isNotNull()).groupBy("host").agg(*counts))
     rate = fit_beta_prior(hosts).shrink(F.col("failures"), F.col("documents")).alias("host_failure_rate")
     assessed = salted_join(rows, hosts.select("host", rate), "host", "doc_id", "left")
     host_failed = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
-    kept = (~F.col("base_failed") & ~host_failed).alias("kept")
+    kept = (~failed & ~host_failed).alias("kept")
     return assessed.select(*rows.drop("host").columns, kept, "host", "host_failure_rate")
 
 

@@ -25,11 +25,14 @@ measured AS (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words,
-           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           concat_ws(',', CASE WHEN n_words < 50 THEN 'short' END,
+                          CASE WHEN 100 * n_repeat_words > 50 * n_words THEN 'repetitive' END,
+                          CASE WHEN 100 * n_symbols > 10 * n_words THEN 'cluttered' END) AS failed_rules
     FROM texts LEFT JOIN repeats USING (row_no)
 ),
 hosts AS (
-    SELECT host, count_if(base_failed)::DOUBLE AS failures, count(*)::DOUBLE AS size
+    SELECT host, count_if(failed_rules <> '')::DOUBLE AS failures, count(*)::DOUBLE AS size
     FROM measured WHERE host IS NOT NULL GROUP BY host
 ),
 beta AS (
@@ -44,7 +47,7 @@ rates AS (
     SELECT host, (failures + (SELECT mean * strength FROM beta)) / (size + (SELECT strength FROM beta)) AS rate
     FROM hosts
 )
-SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND coalesce(rate <= 0.5, true) AS kept, host, rate AS host_failure_rate
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, failed_rules,
+       failed_rules = '' AND coalesce(rate <= 0.5, true) AS kept, host, rate AS host_failure_rate
 FROM measured LEFT JOIN rates USING (host)
 """

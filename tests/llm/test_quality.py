@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featloom.llm.quality import domain_of, fit_beta_prior, assess_documents
+from featloom.llm.quality import assess_documents, domain_of, fit_beta_prior
 from featloom.llm.queries import quality_report
 from featloom.llm.queries_sql import QUALITY_REPORT
 from featloom.session import small_frame
 from tests.llm.corpus import document, documents, numbered, odd_documents, text_of, words_in
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, read_rows, run_sql
 
 
 def statistics(doc_id, text):
@@ -42,6 +42,26 @@ def test_the_report_equals_its_sql(spark, request, table):
     assert_same_rows(quality_report(spark, folder), run_sql(folder, QUALITY_REPORT))
 
 
+def test_clutter_fails_a_document_and_counts_against_its_host(spark):
+    symbols = {"tidy": [0] * 18 + [10, 11], "noisy": [0] + [40] * 19}
+    rows = [document(n, text_of(n, 100) + "#" * n, source=host) for host, counts in symbols.items() for n in counts]
+    assessed = assess_documents(documents(spark, rows)).where("NOT base_failed")
+    assert set(map(tuple, assessed.select("host", "n_symbols", "failed_rules", "kept").collect())) == {
+        ("tidy", 0, "", True),
+        ("tidy", 10, "", True),
+        ("tidy", 11, "cluttered", False),
+        ("noisy", 0, "", False),
+        ("noisy", 40, "cluttered", False),
+    }
+
+
+def test_verdicts_on_long_and_varied_texts_agree_with_the_labels(spark):
+    labels = {row["doc_id"]: row["quality"] for row in read_rows(data_dir("sf0.01"), "labels")}
+    found = quality_report(spark, data_dir("sf0.01")).where("NOT base_failed").collect()
+    for label in (0, 1):
+        assert np.mean([row.kept == label for row in found if labels.get(row.doc_id) == label]) > 0.95
+
+
 def test_the_prior_is_recovered_from_noisy_rates(spark):
     dice = np.random.default_rng(0)
     sizes = dice.integers(1, 60, 4000)
