@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from featloom.llm.batches import bounded_slices, bounds_of, per_text, shingle_hashes, word_hashes
+from featloom.llm.batches import bounded_slices, bounds_of, flat_bytes, per_text, shingle_hashes, word_hashes
+from featloom.llm.candidates import CENSUS_STRIDE, Evidence, candidate_anchors
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.documents import unpacked_with_text
 from featloom.llm.expressions import SPACE, WORD
@@ -23,10 +24,9 @@ from featloom.session import materialize, parallelism, store
 
 WORD_BYTES = 4
 BATCH_BYTES = 4 << 20
-# Common seeds are recognised from one occurrence in so many. That decides only how they are joined.
-CENSUS_STRIDE = 32
 SPAN = "start INT, end INT, source_start INT, source_end INT"
 REGIONS = f"doc_id BIGINT, source_doc_id BIGINT, {SPAN}, chains ARRAY<ARRAY<ARRAY<INT>>>"
+PASSAGES = f"doc_id BIGINT, source_doc_id BIGINT, {SPAN}, edits INT"
 ALIGNED = (
     f"doc_id BIGINT, source_doc_id BIGINT, passages ARRAY<STRUCT<{SPAN}, edits INT>>, "
     "seeds ARRAY<BIGINT>, places ARRAY<INT>"
@@ -59,6 +59,16 @@ class PassageSearch:
         """The greatest length at which every exact repeat of ``min_words`` words still holds a seed."""
         return self.min_words - self.window + 1
 
+    @property
+    def evidence(self) -> Evidence:
+        """The seeds that an edited passage has to share with its source."""
+        nearest = self.min_words - self.max_edits(self.min_words) - self.seed_words
+        return Evidence(self.seed_words, 2, 2 * self.min_words, nearest, 2 * self.min_words - self.seed_words)
+
+    def max_edits(self, columns: int) -> int:
+        """The most edits in a passage whose longer side has so many words."""
+        return int((1 - self.min_identity + 1e-9) * columns)
+
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage that ``doc_id`` repeats from the document ``source_doc_id``, whose id is lower.
@@ -67,10 +77,12 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     words that the alignment inserts, deletes or replaces, and ``identity`` is 1 - edits / the longer side. Case
     and punctuation matter, spacing does not. Passages from different sources may overlap.
 
-    Each occurrence of a seed is joined with the seed's first occurrence only, so a passage in n documents gives
+    At first each occurrence of a seed is joined with the seed's first occurrence, so a passage in n documents gives
     n - 1 rows and not all pairs. Every exact repeat of ``min_words`` words is found: where a match stops, the
-    stretches of that length which reach beyond it are matched among themselves in a second pass. An edited
-    repeat is found if it keeps two short seeds or a long one.
+    stretches of that length which reach beyond it are matched among themselves in a second pass. In a third, the
+    words that no passage covers yet meet all earlier documents with which they share ``search.evidence``, so
+    fragments elsewhere cannot hide the source of an edited repeat. Sources are tried in the order of their ids,
+    until the words are covered.
 
     Null, empty and short texts and rows without an id have no passages. Repeated rows count once. Repeats within
     one document are not reported.
@@ -79,15 +91,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     seeds = store(texts.mapInArrow(partial(_seeds, search), "seed BIGINT, doc_id BIGINT, place INT, length INT"))
     regions = _chain(_join_first_occurrences(seeds), search)
 
-    involved = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    hashed = per_text(F.col("text"), lambda text: word_hashes(text).astype(np.uint32).tobytes(), "BINARY")
-    words = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").select("doc_id", hashed.alias("words"))
-    words = store(words.distinct())
+    words = _words(texts, regions)
     aligned = store(_align(regions, words, search))
 
     overhangs = aligned.select("doc_id", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc_id", "seed", "place")
     hidden = _chain(_join_first_occurrences(overhangs.withColumn("length", F.lit(search.min_words))), search)
     found = aligned.union(_align(hidden, words, search)).select("doc_id", "source_doc_id", F.inline("passages"))
+    found = store(found)
+    found = found.union(_remaining_passages(texts, found, search))
     columns = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
     return _without_implied(found).withColumn("identity", 1 - F.col("edits") / columns)
 
@@ -143,14 +154,26 @@ def _chain(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     return store(per_document.mapInArrow(chain, REGIONS))
 
 
-def _align(regions: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """Fetch each region's words from both documents, and align its chains."""
+def _words(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """The hashed ``words`` of the documents on either side of the regions."""
+    involved = regions.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    hashed = per_text(F.col("text"), lambda text: word_hashes(text).astype(np.uint32).tobytes(), "BINARY")
+    words = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").select("doc_id", hashed.alias("words"))
+    return store(words.distinct())
 
-    def cut(start: str, end: str) -> Column:
-        return F.substring("words", F.col(start) * WORD_BYTES + 1, (F.col(end) - F.col(start)) * WORD_BYTES)
 
+def _cut(start: str, end: str) -> Column:
+    return F.substring("words", F.col(start) * WORD_BYTES + 1, (F.col(end) - F.col(start)) * WORD_BYTES)
+
+
+def _with_source(regions: DataFrame, words: DataFrame) -> DataFrame:
     sourced = salted_join(regions, words.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id", "doc_id")
-    sourced = sourced.withColumn("source", cut("source_start", "source_end")).drop("words")
+    return sourced.withColumn("source", _cut("source_start", "source_end")).drop("words")
+
+
+def _align(regions: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Fetch each region's words from both documents, and align its chains."""
+    sourced = _with_source(regions, words)
     schema = to_arrow_schema(StructType.fromDDL(ALIGNED))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +181,79 @@ def _align(regions: DataFrame, words: DataFrame, search: PassageSearch) -> DataF
             for part in bounded_slices(batch["words"], BATCH_BYTES):
                 yield pa.RecordBatch.from_pylist([_passages(row, search) for row in batch[part].to_pylist()], schema)
 
-    return sourced.join(words, "doc_id").withColumn("words", cut("start", "end")).mapInArrow(align, ALIGNED)
+    return sourced.join(words, "doc_id").withColumn("words", _cut("start", "end")).mapInArrow(align, ALIGNED)
+
+
+def _remaining_passages(texts: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages in the words that the ``known`` ones leave uncovered, from any earlier document."""
+    evidence, margin, spans = search.evidence, 2 * search.min_words, {}
+    for side in ("", "source_"):
+        spans[f"{side}start"] = F.greatest(F.array_min(f"{side}places") - margin, F.lit(0))
+        spans[f"{side}end"] = F.array_max(f"{side}places") + margin
+    regions = store(candidate_anchors(texts, known, evidence)).withColumns(spans)
+    words = _words(texts, regions)
+    schema = to_arrow_schema(StructType.fromDDL(PASSAGES))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_id, covered = None, set()
+        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"], BATCH_BYTES)):
+            found = []
+            for region in part.filter(_shared_seeds(part, evidence.words) >= evidence.seeds).to_pylist():
+                if region["doc_id"] != doc_id:
+                    doc_id, covered = region["doc_id"], set()
+                for passage in _new_passages(region, covered, evidence.words, search):
+                    found.append({"doc_id": doc_id, "source_doc_id": region["source_doc_id"], **passage._asdict()})
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    tasks = parallelism(texts.sparkSession)
+    both = _with_source(regions, words).repartition(tasks, "doc_id").join(words.repartition(tasks, "doc_id"), "doc_id")
+    both = both.withColumn("words", _cut("start", "end")).sortWithinPartitions("doc_id", "source_doc_id", "start")
+    return both.mapInArrow(align, PASSAGES)
+
+
+def _shared_seeds(regions: pa.RecordBatch, length: int) -> np.ndarray:
+    """For each region, an upper bound on the number of its seeds that its source has too."""
+    keys = []
+    for side, name in enumerate(("source", "words")):
+        data, bounds = flat_bytes(regions[name])
+        seeds = shingle_hashes(data.view(np.uint32), length) >> np.uint64(33)
+        numbers = np.repeat(np.arange(len(regions)), np.diff(bounds) // WORD_BYTES)[: len(seeds)]
+        keys.append(numbers << 32 | seeds.view(np.int64) << 1 | side)
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    shared = np.flatnonzero(keys[1:] ^ keys[:-1] == 1) + 1
+    return np.bincount(keys[shared] >> 32, counts[shared], len(regions))
+
+
+def _new_passages(region: dict, covered: set[int], length: int, search: PassageSearch) -> list[Match]:
+    """A region's passages that add to the ``covered`` places of its document, which are updated."""
+    offset, source_offset = region["start"], region["source_start"]
+    matches = []
+    for shift, place in sorted({(other - own, own) for own, other in zip(region["places"], region["source_places"])}):
+        start, source_start = place - offset, place + shift - source_offset
+        match = Match(start, start + length, source_start, source_start + length)
+        if matches and 0 <= matches[-1].end - start == matches[-1].source_end - source_start:
+            match = matches.pop()._replace(end=match.end, source_end=match.source_end)
+        matches.append(match)
+
+    def is_new(match: Match) -> bool:
+        return not covered.issuperset(range(offset + match.start, offset + match.end))
+
+    words, source = np.frombuffer(region["words"], np.uint32), np.frombuffer(region["source"], np.uint32)
+    matches = sorted(match for match in matches if is_new(match) and _holds(match, words, source))
+    aligner = Aligner(words.tolist(), source.tolist(), search.min_identity, search.max_gap_edits)
+
+    def alignments() -> Iterator[Match]:
+        for chain in chain_matches(matches, search.gap_cost):
+            if any(map(is_new, chain)):
+                yield from aligner.align(chain)
+
+    passages = []
+    for passage in alignments():
+        if passage.end - passage.start >= search.min_words and is_new(passage):
+            covered.update(range(offset + passage.start, offset + passage.end))
+            passages = [other for other in passages if other.start < passage.start or other.end > passage.end]
+            passages.append(passage)
+    return [Match(*np.add(passage, [offset, offset, source_offset, source_offset, 0]).tolist()) for passage in passages]
 
 
 def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.passages import remove_passages, repeated_passages
 from featloom.llm.queries import shared_passages
@@ -35,6 +37,25 @@ def assert_finds_every_exact_repeat(texts, found):
                 assert first in named and covered[doc_id].issuperset(range(start, start + 50)), (doc_id, start)
 
 
+def surrounded(plants):
+    """Made-up documents that hold one plant each from word 20 on, between words that no other has."""
+    own = [[f"{n}.{i}" for i in range(40)] for n in range(len(plants))]
+    return {n: [*own[n][:20], *plant, *own[n][20:]] for n, plant in enumerate(plants)}
+
+
+def replaced(words, places, mark="edit"):
+    return [f"{mark}{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def verified_passages(spark, texts):
+    found = records(repeated_passages(numbered(spark, map(" ".join, texts.values()))), "doc_id", "start")
+    for row in found:
+        own = texts[row["doc_id"]][row["start"] : row["end"]]
+        source = texts[row["source_doc_id"]][row["source_start"] : row["source_end"]]
+        assert len(own) >= 50 and edit_distance(own, source) <= row["edits"] and row["identity"] >= 0.8
+    return found
+
+
 def test_the_first_chain_has_the_best_score_of_all():
     def skipped(before, after):
         return after.start - before.end, after.source_start - before.source_end
@@ -85,6 +106,16 @@ def test_planted_passages_are_found_and_clean_texts_are_left_alone(spark):
         assert len(own) >= 50 and edit_distance(own, source) <= row["edits"] and row["identity"] >= 0.8
 
 
+@pytest.mark.parametrize("quotes", [1, 150])
+def test_fragments_in_earlier_documents_do_not_hide_the_source_of_an_edited_copy(spark, as_if_large, quotes):
+    whole = prose(102, 52)
+    copy = replaced(whole, {17, 34})
+    texts = surrounded([whole[:45], whole[7:]] * quotes + [whole, copy, replaced(whole, {15, 36}, "other")])
+    source, edits = 2 * quotes, edit_distance(copy, whole)
+    expected = [(source + n, source, 20, 72, 20, 72, edits, 1 - edits / 52) for n in (1, 2)]
+    assert [tuple(row.values()) for row in verified_passages(spark, texts)] == expected
+
+
 def test_a_passage_in_many_documents_gives_one_row_for_each(spark, as_if_large):
     texts = [" ".join([*prose(n, 20), f"<{n}", *prose(-1, 60), f"{n}>"]) for n in range(400)]
     found = records(repeated_passages(numbered(spark, texts)), "doc_id")
