@@ -26,7 +26,9 @@ CENSUS_STRIDE = 32
 COMMON_SIGHTINGS = 3
 BUCKET_ROWS = 1 << 19
 PAIRED_AT_ONCE = 4096
-PACKED = "bucket INT, rows BINARY"
+# Of the equal seeds in a block of so many places, as in "la la la ...", the first stands for all.
+BLOCK = 32
+PACKED = "bucket INT, size BIGINT, rows BINARY"
 CANDIDATES = "doc_id BIGINT, source_doc_id BIGINT, places ARRAY<INT>, source_places ARRAY<INT>"
 # ``credit`` is how many seeds nearby may be shared without giving an anchor. Only open seeds look for a source.
 SEED = np.dtype([("key", "u8"), ("doc_id", "i8"), ("place", "i4"), ("credit", "u2"), ("is_open", "?")])
@@ -56,8 +58,7 @@ def candidate_anchors(texts: DataFrame, known: DataFrame, evidence: Evidence) ->
     buckets = max(4 * tasks, total // BUCKET_ROWS)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-        return _packed((rows for doc in docs for rows in _seeds(*doc, common, evidence)), "key", buckets)
+        return _packed((rows for doc in _values(batches) for rows in _seeds(*doc, common, evidence)), "key", buckets)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed((rows for seeds in _buckets(batches, SEED) for rows in _anchors(seeds)), "doc_id", buckets)
@@ -107,7 +108,8 @@ def _seeds(
     if len(common):
         is_common = common.take(np.searchsorted(common, kmers), mode="clip") == kmers
     rare, paired = np.flatnonzero(~is_common), np.flatnonzero(is_common)
-    yield _rows(SEED, kmers[rare], doc_id, rare, _most_in_a_window(is_common, evidence.span)[rare], is_open[rare])
+    credit = _most_in_a_window(is_common, evidence.span)[rare]
+    yield _once_per_block(_rows(SEED, kmers[rare], doc_id, rare, credit, is_open[rare]), evidence)
 
     for done in range(0, len(paired), PAIRED_AT_ONCE):
         some = paired[done : done + PAIRED_AT_ONCE]
@@ -117,7 +119,28 @@ def _seeds(
         if counts.any():
             left, right = np.repeat(some, counts), paired[np.repeat(low, counts) + places_in_runs(counts)]
             keys = (kmers[left] ^ (kmers[left] >> np.uint64(29))) * GOLDEN + kmers[right]
-            yield _rows(SEED, keys, doc_id, left, evidence.seeds, is_open[left] & is_open[right])
+            pairs = _rows(SEED, keys, doc_id, left, evidence.seeds, is_open[left] & is_open[right])
+            yield _once_per_block(pairs, evidence)
+
+
+def _once_per_block(seeds: np.ndarray, evidence: Evidence) -> np.ndarray:
+    """The first of the equal seeds in each block. One that stands for others has full credit."""
+    labels = seeds["key"] + (seeds["place"] // BLOCK * 2 + seeds["is_open"]).astype(np.uint64)
+    seeds["credit"] = np.minimum(seeds["credit"], evidence.seeds)
+    if _changes(np.sort(labels)).all():
+        return seeds
+    _, firsts, counts = np.unique(labels, return_index=True, return_counts=True)
+    seeds["credit"][firsts[counts > 1]] = evidence.seeds
+    return seeds.take(np.sort(firsts))
+
+
+def anchored_seeds(words: np.ndarray, anchors: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """The place and hash of every seed that the anchors in these words stand for, in order."""
+    kmers, anchors = shingle_hashes(words, length), np.unique(anchors)
+    anchors = anchors[anchors < len(kmers), None]
+    nearby = np.minimum(anchors + np.arange(BLOCK), len(kmers) - 1)
+    places = np.unique(nearby[kmers[nearby] == kmers[anchors]])
+    return zip(places.tolist(), kmers[places].tolist())
 
 
 def _most_in_a_window(flags: np.ndarray, width: int) -> np.ndarray:
@@ -150,7 +173,7 @@ def _stretches(anchors: np.ndarray, evidence: Evidence) -> pa.RecordBatch:
     """The runs of close anchors between two documents that, with their credit, have enough seeds for a passage."""
     anchors = anchors.take(np.lexsort([anchors["place"], anchors["source_id"], anchors["doc_id"]]))
     is_first = _changes(anchors["doc_id"]) | _changes(anchors["source_id"])
-    is_first[1:] |= np.diff(anchors["place"]) >= evidence.span
+    is_first[1:] |= np.diff(anchors["place"]) >= evidence.span + BLOCK
     firsts = np.flatnonzero(is_first)
     sizes = np.diff(firsts, append=len(anchors))
     is_enough = sizes + np.maximum.reduceat(anchors["credit"], firsts) >= evidence.seeds
@@ -185,8 +208,19 @@ def _packed(pieces: Iterable[np.ndarray], key: str, buckets: int) -> Iterator[pa
         bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         firsts = np.flatnonzero(_changes(bucket[order]))
-        values = [part.tobytes() for part in np.split(rows.take(order), firsts[1:])]
-        return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), "rows": values})
+        rows = rows.take(order)
+        if rows.dtype == SEED:
+            # Half a hash tells the seeds of one bucket apart, and a false anchor fails when its words are compared.
+            rows["key"] >>= np.uint64(32)
+        # The first bytes of all rows, then the second bytes and so on compress far better than whole rows.
+        planes = np.split(rows.view(np.uint8).reshape(len(rows), -1), firsts[1:])
+        return pa.record_batch(
+            {
+                "bucket": bucket[order[firsts]].astype(np.int32),
+                "size": [part.size for part in planes],
+                "rows": [pa.compress(part.T.copy().ravel(), "zstd", asbytes=True) for part in planes],
+            }
+        )
 
     held = bytearray()
     for piece in pieces:
@@ -200,6 +234,10 @@ def _packed(pieces: Iterable[np.ndarray], key: str, buckets: int) -> Iterator[pa
 
 def _buckets(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """The rows of one bucket after another, from packed batches that are sorted by bucket."""
-    values = (value for batch in batches for value in zip(batch["bucket"].to_pylist(), batch["rows"]))
-    for _, parts in groupby(values, itemgetter(0)):
-        yield np.frombuffer(b"".join(rows.as_py() for _, rows in parts), dtype)
+    for _, parts in groupby(_values(batches), itemgetter(0)):
+        planes = (np.frombuffer(pa.decompress(rows, size, "zstd", asbytes=True), np.uint8) for _, size, rows in parts)
+        yield np.frombuffer(b"".join(part.reshape(dtype.itemsize, -1).T.copy() for part in planes), dtype)
+
+
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))

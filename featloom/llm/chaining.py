@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, product
 from typing import NamedTuple
 
 Words = Sequence[int]
@@ -110,6 +110,43 @@ class Aligner:
         source_span = match.source_start - left[1], match.source_end + right[1]
         return Match(match.start - left[0], match.end + right[0], *source_span, edits)
 
+    def around(self, match: Match, min_words: int, seed_words: int) -> Match | None:
+        """The best passage of at least ``min_words`` words through an exact match, if there is one.
+
+        ``align`` asks every step to keep the identity. This weighs all pairs of ends, so edits may crowd anywhere.
+        """
+        mirrored = len(self._words) - match.start, len(self._source) - match.source_start
+        patience = int(self._edit_share * 2 * min_words)
+        lefts = self._ends(*self._reversed, *mirrored, seed_words, patience)
+        rights = self._ends(self._words, self._source, match.end, match.source_end, seed_words, patience)
+        passages = []
+        for left, right in product(lefts, rights):
+            source_span = match.source_start - left[1], match.source_end + right[1]
+            passage = Match(match.start - left[0], match.end + right[0], *source_span, left[2] + right[2])
+            if passage.end - passage.start >= min_words and passage.edits <= self._edit_share * passage.columns:
+                passages.append(passage)
+        return max(passages, key=lambda passage: (passage.columns - 2 * passage.edits, passage.columns), default=None)
+
+    def _ends(
+        self, words: Words, source: Words, start: int, source_start: int, seed_words: int, patience: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """The words of both texts and the edits up to each place where a passage may end: after a seed, or where
+        equal words have made up for the edits before them. Gives up ``patience`` edits after the last such place."""
+        best_score = last_end = last_equal = 0
+        for edits, front in enumerate(_wavefronts(words, source, start, source_start)):
+            record = best_score
+            for shift, reach in front.items():
+                end, source_end, both = start + reach, source_start + reach + shift, min(reach, reach + shift)
+                if edits and not (both and words[end - 1] == source[source_end - 1]):
+                    continue
+                last_equal, score = edits, both + abs(shift) - 2 * edits
+                tails = words[end - seed_words : end], source[source_end - seed_words : source_end]
+                if score >= record or (both >= seed_words and tails[0] == tails[1]):
+                    best_score, last_end = max(best_score, score), edits
+                    yield reach, reach + shift, edits
+            if edits >= min(last_end + patience, last_equal + self._max_gap_edits):
+                break
+
     def _bridge(self, passage: Match, match: Match) -> Match | None:
         if match.source_end <= passage.source_end:
             return None

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featloom.llm.batches import bounded_slices, bounds_of, flat_bytes, per_text, shingle_hashes, word_hashes
-from featloom.llm.candidates import CENSUS_STRIDE, Evidence, candidate_anchors
+from featloom.llm.candidates import BLOCK, CENSUS_STRIDE, Evidence, anchored_seeds, candidate_anchors
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.documents import unpacked_with_text
 from featloom.llm.expressions import SPACE, WORD
@@ -24,6 +26,8 @@ from featloom.session import materialize, parallelism, store
 
 WORD_BYTES = 4
 BATCH_BYTES = 4 << 20
+FILTER_BYTES = 256 << 10
+MARK_BITS = 13
 SPAN = "start INT, end INT, source_start INT, source_end INT"
 REGIONS = f"doc_id BIGINT, source_doc_id BIGINT, {SPAN}, chains ARRAY<ARRAY<ARRAY<INT>>>"
 PASSAGES = f"doc_id BIGINT, source_doc_id BIGINT, {SPAN}, edits INT"
@@ -37,10 +41,11 @@ ALIGNED = (
 class PassageSearch:
     """What counts as a repeated passage, and how it is seeded and chained.
 
-    A passage has at least ``min_words`` words and ``min_identity``. Seeds are the least hashes among each
-    ``window`` consecutive k-mers, of ``seed_words`` words and of ``long_seed_words``. Short seeds survive edits;
-    long ones are not lost to an earlier document that happens to share a phrase. A chain pays ``gap_cost`` per
-    skipped word, and a passage ends where more than ``max_gap_edits`` edits come in a row.
+    A passage has at least ``min_words`` words and ``min_identity``; unrelated words at its ends do not count. The
+    first seeds are the least hashes among each ``window`` consecutive k-mers, of ``seed_words`` words and of
+    ``long_seed_words``. Short seeds survive edits; long ones are not lost to an earlier document that happens to
+    share a phrase. What they leave is searched with the seeds of ``evidence``, which are not thinned. A chain pays
+    ``gap_cost`` per skipped word, and a passage ends where more than ``max_gap_edits`` edits come in a row.
     """
 
     min_words: int = 50
@@ -61,9 +66,19 @@ class PassageSearch:
 
     @property
     def evidence(self) -> Evidence:
-        """The seeds that an edited passage has to share with its source."""
-        nearest = self.min_words - self.max_edits(self.min_words) - self.seed_words
-        return Evidence(self.seed_words, 2, 2 * self.min_words, nearest, 2 * self.min_words - self.seed_words)
+        """The longest seeds that no spacing of edits can spoil altogether, and how many a passage keeps.
+
+        Of the n - k + 1 k-mers in n words, an edit spoils at most k. So 50 words at identity 0.8 may keep no 5-mer,
+        but always keep seven 4-mers.
+        """
+        lengths = range(self.min_words, 8 * self.min_words)
+        for k in range(self.seed_words, 0, -1):
+            span = self.min_words * 3 // 2 - k + 1
+            kept = min(ceil((n - k + 1 - k * self.max_edits(n)) / ceil((n - k + 1) / span)) for n in lengths)
+            if kept > 0:
+                break
+        nearest = max(self.min_words - self.max_edits(self.min_words) - k, 0)
+        return Evidence(k, max(kept, 1), span, nearest, 2 * self.min_words - k)
 
     def max_edits(self, columns: int) -> int:
         """The most edits in a passage whose longer side has so many words."""
@@ -189,16 +204,18 @@ def _remaining_passages(texts: DataFrame, known: DataFrame, search: PassageSearc
     evidence, margin, spans = search.evidence, 2 * search.min_words, {}
     for side in ("", "source_"):
         spans[f"{side}start"] = F.greatest(F.array_min(f"{side}places") - margin, F.lit(0))
-        spans[f"{side}end"] = F.array_max(f"{side}places") + margin
+        spans[f"{side}end"] = F.array_max(f"{side}places") + BLOCK + margin
     regions = store(candidate_anchors(texts, known, evidence)).withColumns(spans)
     words = _words(texts, regions)
     schema = to_arrow_schema(StructType.fromDDL(PASSAGES))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_id, covered = None, set()
-        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"], BATCH_BYTES)):
+        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"], FILTER_BYTES)):
             found = []
-            for region in part.filter(_shared_seeds(part, evidence.words) >= evidence.seeds).to_pylist():
+            for k in (2, 1):
+                part = part.filter(_may_align(part, k, search))
+            for region in part.to_pylist():
                 if region["doc_id"] != doc_id:
                     doc_id, covered = region["doc_id"], set()
                 for passage in _new_passages(region, covered, evidence.words, search):
@@ -211,34 +228,55 @@ def _remaining_passages(texts: DataFrame, known: DataFrame, search: PassageSearc
     return both.mapInArrow(align, PASSAGES)
 
 
-def _shared_seeds(regions: pa.RecordBatch, length: int) -> np.ndarray:
-    """For each region, an upper bound on the number of its seeds that its source has too."""
-    keys = []
-    for side, name in enumerate(("source", "words")):
+def _may_align(regions: pa.RecordBatch, k: int, search: PassageSearch) -> np.ndarray:
+    """Whether few enough k-mers are missing from each region's source, both over ``min_words`` words and around an
+    anchor. An edit spoils at most k of them, so this spares alignments and loses no passage."""
+    keys, allowance = [], k * (1 - search.min_identity + 1e-6)
+    if allowance >= 1 or k > search.min_words or not len(regions):
+        return np.ones(len(regions), bool)
+    for name in ("source", "words"):
         data, bounds = flat_bytes(regions[name])
-        seeds = shingle_hashes(data.view(np.uint32), length) >> np.uint64(33)
-        numbers = np.repeat(np.arange(len(regions)), np.diff(bounds) // WORD_BYTES)[: len(seeds)]
-        keys.append(numbers << 32 | seeds.view(np.int64) << 1 | side)
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    shared = np.flatnonzero(keys[1:] ^ keys[:-1] == 1) + 1
-    return np.bincount(keys[shared] >> 32, counts[shared], len(regions))
+        kmers = shingle_hashes(np.pad(data.view(np.uint32), (0, k - 1)), k) >> np.uint64(64 - MARK_BITS)
+        numbers = np.repeat(np.arange(len(regions)), np.diff(bounds) // WORD_BYTES)
+        keys.append(numbers << MARK_BITS | kmers.view(np.int64))
+    is_in_source = np.zeros(len(regions) << MARK_BITS, bool)
+    is_in_source[keys[0]] = True
+    is_shared = is_in_source[keys[1]]
+    gains = allowance - ~is_shared
+    # Every region starts far below the one before it, so that no stretch gains by reaching over their border.
+    after = np.cumsum(gains) - numbers * np.diff(bounds).max()
+    can_end = is_shared | (k > 1)
+    lowest = np.minimum.accumulate(np.where(can_end, after - gains, np.inf)) - allowance * (k - 1)
+    highest = np.maximum.accumulate(np.where(can_end, after, -np.inf)[::-1])[::-1]
+    reach = search.min_words - k
+    starts = bounds_of(highest[reach:] >= lowest[: max(len(lowest) - reach, 0)])
+
+    region = regions["places"].value_parent_indices().to_numpy()
+    anchors = regions["places"].flatten().to_numpy() + (bounds[:-1] // WORD_BYTES - regions["start"].to_numpy())[region]
+    is_within = starts.take(anchors + BLOCK, mode="clip") > starts.take(anchors - reach, mode="clip")
+    return np.bincount(region[is_within], minlength=len(regions)) > 0
 
 
 def _new_passages(region: dict, covered: set[int], length: int, search: PassageSearch) -> list[Match]:
     """A region's passages that add to the ``covered`` places of its document, which are updated."""
     offset, source_offset = region["start"], region["source_start"]
+    words, source = np.frombuffer(region["words"], np.uint32), np.frombuffer(region["source"], np.uint32)
+    # Places of the source with the same words all around them would give the same alignments.
+    holders, around = defaultdict(dict), 2 * search.min_words
+    for place, seed in anchored_seeds(source, np.subtract(region["source_places"], source_offset), length):
+        context = source[max(place - around, 0) : place].tobytes(), source[place : place + around].tobytes()
+        holders[seed].setdefault(context, place)
+    own = anchored_seeds(words, np.subtract(region["places"], offset), length)
     matches = []
-    for shift, place in sorted({(other - own, own) for own, other in zip(region["places"], region["source_places"])}):
-        start, source_start = place - offset, place + shift - source_offset
-        match = Match(start, start + length, source_start, source_start + length)
-        if matches and 0 <= matches[-1].end - start == matches[-1].source_end - source_start:
+    for shift, start in sorted((other - place, place) for place, seed in own for other in holders[seed].values()):
+        match = Match(start, start + length, start + shift, start + shift + length)
+        if matches and 0 <= matches[-1].end - start == matches[-1].source_end - match.source_start:
             match = matches.pop()._replace(end=match.end, source_end=match.source_end)
         matches.append(match)
 
     def is_new(match: Match) -> bool:
         return not covered.issuperset(range(offset + match.start, offset + match.end))
 
-    words, source = np.frombuffer(region["words"], np.uint32), np.frombuffer(region["source"], np.uint32)
     matches = sorted(match for match in matches if is_new(match) and _holds(match, words, source))
     aligner = Aligner(words.tolist(), source.tolist(), search.min_identity, search.max_gap_edits)
 
@@ -246,6 +284,9 @@ def _new_passages(region: dict, covered: set[int], length: int, search: PassageS
         for chain in chain_matches(matches, search.gap_cost):
             if any(map(is_new, chain)):
                 yield from aligner.align(chain)
+        for match in filter(is_new, matches):
+            if passage := aligner.around(match, search.min_words, length):
+                yield passage
 
     passages = []
     for passage in alignments():

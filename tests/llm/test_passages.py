@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -116,6 +117,24 @@ def test_fragments_in_earlier_documents_do_not_hide_the_source_of_an_edited_copy
     assert [tuple(row.values()) for row in verified_passages(spark, texts)] == expected
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    dice, plants = random.Random(3), []
+    kinds = product([50, 60, 75, 100], [80, 86, 90, 95], ["even", "scattered", "mixed"], range(5))
+    for number, (length, percent, spacing, _) in enumerate(kinds):
+        whole, edits = prose(1000 + number, length), length * (100 - percent) // 100
+        places = dice.sample(range(4, length - 4), edits)
+        if spacing == "even":
+            places = [(2 * i + 1) * length // (2 * edits) for i in range(edits)]
+        source = replaced(whole, places)
+        if spacing == "mixed":
+            for place in sorted(places, reverse=True):
+                source[place : place + 1] = dice.choice([[], ["edit"], ["edit", whole[place]]])
+        assert edit_distance(whole, source) <= edits
+        plants += [source, whole]
+    found = verified_passages(spark, surrounded(plants))
+    assert {(row["doc_id"], row["source_doc_id"]) for row in found} == {(n + 1, n) for n in range(0, len(plants), 2)}
+
+
 def test_a_passage_in_many_documents_gives_one_row_for_each(spark, as_if_large):
     texts = [" ".join([*prose(n, 20), f"<{n}", *prose(-1, 60), f"{n}>"]) for n in range(400)]
     found = records(repeated_passages(numbered(spark, texts)), "doc_id")
