@@ -17,7 +17,7 @@ from featloom.operators.splits import VALIDATION, split_stratified
 from featloom.plans import job
 from featloom.plans.reporting import score_and_report
 from featloom.session import materialize, spread
-from featloom.sources.folders import copy_files, file_name, list_files, parent_folder, write_files
+from featloom.sources.folders import copy_files, file_name, list_files, look_up_files, parent_folder, write_files
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
 
@@ -86,19 +86,22 @@ def image_augment(spark: SparkSession, data_dir: str, copies: int = 2) -> DataFr
 
 @job
 def image_folder_split(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Lay the photos out as files, then scan the folders and copy each class into training and validation."""
+    """Lay the photos out as files, then look them up there and copy each class into training and validation."""
     workspace = Workspace(spark, work_dir)
     files = spread(load_table(spark, data_dir, "image_files"), PATH)
     root = workspace.export("photo_folders").publish(lambda folder: write_files(files, PATH, "pixel_bytes", folder))
-    return split_folders(root, workspace, seed=seed)
+    return split_folders(root, workspace, seed=seed, paths=files.select(PATH))
 
 
-def split_folders(source_root: str, workspace: Workspace, train_share: float = 0.9, seed: int = 42) -> DataFrame:
+def split_folders(
+    source_root: str, workspace: Workspace, train_share: float = 0.9, seed: int = 42, paths: DataFrame | None = None
+) -> DataFrame:
     """Copy the non-empty photos under ``source_root`` into ``split/class`` folders and return the manifest.
 
+    The files are those in the column ``file_path`` of ``paths``. Only without that table are the folders listed.
     Every run publishes a fresh folder as the export ``photo_split``, so no file of an earlier split is in it.
     """
-    files = list_files(workspace.spark, source_root)
+    files = list_files(workspace.spark, source_root) if paths is None else look_up_files(paths, source_root)
     is_empty, is_photo = F.col("n_bytes") == 0, F.col(PATH).endswith(EXTENSION)
     skipped = files.withColumn("reason", F.when(is_empty, "empty").when(~is_photo, "stray")).dropna()
     workspace.report("skipped_files", workspace.table("skipped_files").write(skipped).groupBy("reason").count())

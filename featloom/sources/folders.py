@@ -35,11 +35,32 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def look_up_files(manifest: DataFrame, root: str) -> DataFrame:
+    """Each distinct ``file_path`` of a manifest, relative to ``root``, and its ``n_bytes``. A missing file is an error.
+
+    No folder is listed: all tasks look their share of the paths up, in batches of bounded size, on any store.
+    """
+    uri = Storage(manifest.sparkSession).qualified(root)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system(uri)
+        paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+        while some := list(islice(paths, ENTRIES_PER_BATCH)):
+            infos = system.get_file_info([_inside(base, path) for path in some])
+            if missing := [info.path for info in infos if not info.is_file]:
+                raise FileNotFoundError(f"the manifest names {missing[0]!r}, which is not a file")
+            yield pa.record_batch({"file_path": some, "n_bytes": [info.size for info in infos]})
+
+    dealt = manifest.select("file_path").repartition(parallelism(manifest.sparkSession), "file_path").distinct()
+    return materialize(dealt.mapInArrow(look_up, "file_path STRING, n_bytes BIGINT"))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path``, relative to ``root``, and ``n_bytes`` of every file. Folders are listed in parallel.
 
     Of a mounted folder one task only streams the names, in batches of bounded size, and all tasks share the work of
     looking the files up. Object stores tell sizes with the names, but Arrow hands over each folder's in one piece.
+    Where the paths are known already, ``look_up_files`` avoids both.
     """
     uri = Storage(spark).qualified(root)
     schema = pa.struct({"file_path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from featloom.functions import images
@@ -149,6 +150,25 @@ def test_a_folder_is_listed_in_batches_and_shared_among_tasks(spark, tmp_path, m
     assert listed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 25
 
 
+def test_known_paths_are_split_without_listing_a_folder(spark, tables, workspace, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(photos, "list_files", lambda *_: pytest.fail("a folder was listed"))
+        looked_up = records(photos.image_folder_split(spark, tables, workspace.root), "file_path")
+    root = f"{workspace.root}/unlisted"
+    folders.write_files(load_table(spark, tables, "image_files"), "file_path", "pixel_bytes", root)
+    assert looked_up == records(photos.split_folders(root, workspace), "file_path")
+
+
+def test_a_manifest_is_shared_among_tasks_and_must_name_files(spark, tmp_path):
+    for size in range(100):
+        (tmp_path / f"_{size}").write_bytes(bytes(size))
+    found = folders.look_up_files(spark.range(200).selectExpr("concat('_', id % 100) AS file_path"), str(tmp_path))
+    assert sorted(found.collect()) == sorted((f"_{size}", size) for size in range(100))
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 40
+    with pytest.raises(PythonException, match="not a file"):
+        folders.look_up_files(spark.sql("SELECT 'absent' AS file_path"), str(tmp_path))
+
+
 def test_frozen_features_are_pooled_edges(spark, tables):
     pixels = {row["row_id"]: row["pixels"] for row in read_rows(tables, "pixel_rows")}
     for row in records(drawings.frozen_feature_classifier(spark, tables)):
