@@ -1,10 +1,14 @@
 """What one task holds stays bounded, and what is shuffled or redone stays in proportion, as inputs grow."""
 
+import numpy as np
+import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from featloom.models.trees import Boosting, tree_examples
-from tests.support import assert_close
+from featloom.operators import neighbours
+from featloom.session import small_frame
+from tests.support import assert_close, frame
 
 
 def test_a_steadily_gaining_run_is_refitted_seldom(spark, monkeypatch):
@@ -15,3 +19,28 @@ def test_a_steadily_gaining_run_is_refitted_seldom(spark, monkeypatch):
     run = Boosting(rate=0.1, max_trees=20, max_depth=1, patience=1).fit_regressor(examples)
     assert budgets == [4, 20]
     assert_close(run.losses, Boosting(rate=0.1, max_trees=20, max_depth=1).fit_regressor(examples).losses)
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """How many queries travel to candidates in each step of a search."""
+    counts, meet = [], neighbours.NeighbourIndex._meet
+
+    def counting(index, visitors, residents, sizes, *rest):
+        counts.append(0 if sizes is None else visitors.count())
+        return meet(index, visitors, residents, sizes, *rest)
+
+    monkeypatch.setattr(neighbours.NeighbourIndex, "_meet", counting)
+    return counts
+
+
+@pytest.mark.parametrize("top_cells", [100, 1])
+def test_unclustered_queries_do_not_travel_to_every_cell(spark, monkeypatch, visits, top_cells):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 300_000)
+    points = np.random.default_rng(0).integers(0, 4, (1500, 32)).astype(float)
+    points[::7] = points[0]
+    rows = small_frame(spark, enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+    found = frame(neighbours.NeighbourIndex(rows, 5, cell_rows=30, top_cells=top_cells).search(rows), "id", "rank_no")
+    expected = [np.argsort(np.sum((points - point) ** 2, axis=1), kind="stable")[:5] for point in points]
+    assert list(found.neighbour_id) == list(np.ravel(expected))
+    assert sum(visits) < 3 * len(points)
