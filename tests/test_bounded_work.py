@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import neighbours
+from featloom.plans.images import similarity
 from featloom.session import small_frame
-from tests.support import assert_close, frame
+from tests.support import assert_close, frame, write_tables
 
 
 def test_a_steadily_gaining_run_is_refitted_seldom(spark, monkeypatch):
@@ -44,3 +45,13 @@ def test_unclustered_queries_do_not_travel_to_every_cell(spark, monkeypatch, vis
     expected = [np.argsort(np.sum((points - point) ** 2, axis=1), kind="stable")[:5] for point in points]
     assert list(found.neighbour_id) == list(np.ravel(expected))
     assert sum(visits) < 3 * len(points)
+
+
+def test_cosine_features_of_unclustered_vectors_take_few_visits(spark, tmp_path, monkeypatch, visits):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 1)
+    points = np.random.default_rng(1).normal(size=(3000, 64)).astype(np.float32).astype(float)
+    folder = write_tables(tmp_path, embeddings=[(n, vector, n % 3) for n, vector in enumerate(points.tolist())])
+    found = frame(similarity.knn_cosine_features(spark, folder), "vec_id")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = np.argsort((1 - unit @ unit.T).round(9), kind="stable")[:, 1:33]
+    assert (np.stack(found.neighbour_ids) == expected).all() and sum(visits) < 3 * len(points)
