@@ -5,11 +5,14 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from featloom import session
 from featloom.models.trees import Boosting, tree_examples
-from featloom.operators import neighbours
+from featloom.operators import neighbours, panel
 from featloom.plans.images import similarity
+from featloom.plans.retail import features, features_sql
 from featloom.session import small_frame
-from tests.support import assert_close, frame, write_tables
+from featloom.sources.tables import load_table
+from tests.support import assert_close, assert_same_rows, frame, run_sql, write_tables
 
 
 def test_a_steadily_gaining_run_is_refitted_seldom(spark, monkeypatch):
@@ -55,3 +58,30 @@ def test_cosine_features_of_unclustered_vectors_take_few_visits(spark, tmp_path,
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     expected = np.argsort((1 - unit @ unit.T).round(9), kind="stable")[:, 1:33]
     assert (np.stack(found.neighbour_ids) == expected).all() and sum(visits) < 3 * len(points)
+
+
+def assert_spread_and_right(result, expected):
+    """The session has four shuffle partitions, so one of them would hold a quarter of the rows at least."""
+    placed = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(placed["task"]).max() < placed.num_rows / 8
+    assert_same_rows(placed.drop_columns("task"), expected)
+
+
+@pytest.fixture
+def retail(spark, tmp_path, monkeypatch):
+    """Tables whose panel of 300 items is twenty times as large as what one task may sort."""
+    units = np.random.default_rng(2).poisson(0.7, (15, 4, 300))
+    monkeypatch.setattr(session, "TASK_BYTES", units.size * panel.PANEL_ROW_BYTES // 20)
+    return write_tables(
+        tmp_path,
+        daily_sales=[(None, t, 20 + shop, item, 1.0, float(n)) for (t, shop, item), n in np.ndenumerate(units) if n],
+        shops=[(20 + shop, f"Town{shop % 2} mall") for shop in range(4)],
+        catalog_items=[(item, "item", item % 3) for item in range(300)],
+        item_categories=[(0, "games - new"), (1, "games - used")],
+        scoring_keys=[(item, 20, item) for item in range(50)],
+    )
+
+
+def test_the_feature_matrix_is_sorted_in_tasks_of_bounded_size(spark, retail):
+    matrix, _ = features.build_features(**{name: load_table(spark, retail, name) for name in features.FEATURE_INPUTS})
+    assert_spread_and_right(matrix.select(*features.MODEL_COLUMNS), run_sql(retail, features_sql.FEATURE_MATRIX))
