@@ -1,6 +1,9 @@
 """What one task holds stays bounded, and what is shuffled or redone stays in proportion, as inputs grow."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from featloom import session
 from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import neighbours, panel
-from featloom.plans.images import similarity
+from featloom.plans.images import photos, similarity
 from featloom.plans.retail import features, features_sql
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
@@ -85,3 +88,33 @@ def retail(spark, tmp_path, monkeypatch):
 def test_the_feature_matrix_is_sorted_in_tasks_of_bounded_size(spark, retail):
     matrix, _ = features.build_features(**{name: load_table(spark, retail, name) for name in features.FEATURE_INPUTS})
     assert_spread_and_right(matrix.select(*features.MODEL_COLUMNS), run_sql(retail, features_sql.FEATURE_MATRIX))
+
+
+@pytest.fixture
+def grey_photos(spark, tmp_path, monkeypatch):
+    """Photo n is grey of shade n. A transform fails if it hands back more than 10 MB at once."""
+    arrow_udf = F.arrow_udf
+
+    def checked(function, result_type):
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for piece in function(batches):
+                if piece.nbytes > 10 << 20:
+                    raise MemoryError(f"{piece.nbytes} bytes at once")
+                yield piece
+
+        return arrow_udf(run, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", checked)
+    rows = [(f"{n % 2}/{n:03}.jpg", 200, 100 + n % 3, 3, bytes([n]) * 600 * (100 + n % 3)) for n in range(200)]
+    return write_tables(tmp_path, image_files=rows)
+
+
+def test_photos_are_standardized_in_small_pieces(spark, grey_photos):
+    result = photos.image_standardize(spark, grey_photos).selectExpr("file_path", "channel_means[0] AS shade")
+    assert_shades_follow_names(result)
+
+
+def assert_shades_follow_names(result, copies=1):
+    rows = frame(result, "file_path")
+    assert len(rows) == 200 * copies
+    assert_close(rows.shade, rows.file_path.str[2:5].astype(int), 1e-6)
