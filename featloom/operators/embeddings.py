@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Word2Vec
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 
 from featloom.functions.arrays import truncate
 from featloom.models.training import training_layout
-from featloom.operators.joins import map_elements, measure
+from featloom.operators.joins import ElementTable, map_elements, measure
 from featloom.operators.vocabulary import Vocabulary
+from featloom.session import parallelism
+
+POOLED_AT_ONCE = 1024
 
 
 def align_vectors(index: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -25,10 +30,12 @@ def align_vectors(index: DataFrame, vectors: DataFrame, dimensions: int) -> Data
 def pool_vectors(corpus: DataFrame, row_key: str, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
     """Replace ``words`` by ``n_known`` and each dimension's mean and maximum over a fixed number of places.
 
-    The first words fill the places. Padding and words without a vector hold zeros, and do count.
+    The first words fill the places. Padding and words without a vector hold zeros, and do count. A small table
+    of vectors goes to the tasks, so that no vector is copied into a row for each of its words.
     """
+    table = measure(vectors)
+    shared = ElementTable.of(table, "word", "vector")
 
-    @F.arrow_udf("n_known INT, mean_vector ARRAY<DOUBLE>, max_vector ARRAY<DOUBLE>")
     def pool(known: pa.Array) -> pa.Array:
         counts = known.value_lengths().to_numpy()
         padded = np.zeros((len(known), places, dimensions), dtype=np.float32)
@@ -38,9 +45,19 @@ def pool_vectors(corpus: DataFrame, row_key: str, vectors: DataFrame, dimensions
         columns = [counts, *[pa.ListArray.from_arrays(offsets, matrix.ravel()) for matrix in pooled]]
         return pa.StructArray.from_arrays(columns, ["n_known", "mean_vector", "max_vector"])
 
+    @F.arrow_udf("n_known INT, mean_vector ARRAY<DOUBLE>, max_vector ARRAY<DOUBLE>")
+    def pool_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), POOLED_AT_ONCE):
+                piece = batch.slice(start, POOLED_AT_ONCE)
+                yield pool(shared.values_of(piece) if shared else piece)
+
     placed = corpus.withColumn("words", truncate(F.col("words"), places, "post"))
-    known = map_elements(placed, row_key, "words", measure(vectors), on="word", value=F.col("vector"), output="_pooled")
-    return known.withColumn("_pooled", pool("_pooled")).select("*", "_pooled.*").drop("_pooled")
+    if shared:
+        rows = placed.repartition(parallelism(corpus.sparkSession), row_key).withColumnRenamed("words", "_pooled")
+    else:
+        rows = map_elements(placed, row_key, "words", table, on="word", value=F.col("vector"), output="_pooled")
+    return rows.withColumn("_pooled", pool_batches("_pooled")).select("*", "_pooled.*").drop("_pooled")
 
 
 def learn_vectors(

@@ -13,9 +13,10 @@ from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import neighbours, panel
 from featloom.plans.images import photos, similarity
 from featloom.plans.retail import features, features_sql
+from featloom.plans.text import vectors
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
-from tests.support import assert_close, assert_same_rows, frame, run_sql, write_tables
+from tests.support import assert_close, assert_same_rows, final_plan, frame, run_sql, write_tables
 
 
 def test_a_steadily_gaining_run_is_refitted_seldom(spark, monkeypatch):
@@ -118,3 +119,11 @@ def assert_shades_follow_names(result, copies=1):
     rows = frame(result, "file_path")
     assert len(rows) == 200 * copies
     assert_close(rows.shade, rows.file_path.str[2:5].astype(int), 1e-6)
+
+
+def test_pooling_copies_no_vector_into_rows(spark, tables, request):
+    pooled = vectors.pool_embeddings(spark, tables)
+    assert "Generate" not in final_plan(pooled)
+    rows = pooled.toArrow()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(rows, vectors.pool_embeddings(spark, tables))
