@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from featloom import session
 from featloom.models.trees import Boosting, tree_examples
-from featloom.operators import neighbours, panel
+from featloom.operators import embeddings, neighbours, panel
 from featloom.plans.images import photos, similarity
 from featloom.plans.retail import features, features_sql
-from featloom.plans.text import vectors
+from featloom.plans.text import classifiers, vectors, vectors_sql
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
 from tests.support import assert_close, assert_same_rows, final_plan, frame, run_sql, write_tables
@@ -127,3 +127,10 @@ def test_pooling_copies_no_vector_into_rows(spark, tables, request):
     rows = pooled.toArrow()
     request.getfixturevalue("as_if_large")
     assert_same_rows(rows, vectors.pool_embeddings(spark, tables))
+
+
+def test_sentiment_from_supplied_vectors_needs_no_join_per_word(spark, tables, monkeypatch):
+    monkeypatch.setattr(embeddings, "map_elements", lambda *_, **__: pytest.fail("the words were exploded"))
+    scored = frame(classifiers.post_sentiment_pretrained(spark, tables, iterations=2), "line_id")
+    known = frame(run_sql(tables, vectors_sql.POOLED_EMBEDDINGS), "line_id").set_index("line_id").n_known
+    assert len(scored) and list(scored.n_known) == list(known[scored.line_id])
