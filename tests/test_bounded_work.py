@@ -134,3 +134,8 @@ def test_sentiment_from_supplied_vectors_needs_no_join_per_word(spark, tables, m
     scored = frame(classifiers.post_sentiment_pretrained(spark, tables, iterations=2), "line_id")
     known = frame(run_sql(tables, vectors_sql.POOLED_EMBEDDINGS), "line_id").set_index("line_id").n_known
     assert len(scored) and list(scored.n_known) == list(known[scored.line_id])
+
+
+def test_photos_are_resized_in_small_pieces(spark, grey_photos):
+    result = photos.image_resize(spark, grey_photos, 160, 160)
+    assert_shades_follow_names(result.selectExpr("file_path", "pixels[0] * 255 AS shade"))
