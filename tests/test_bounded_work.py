@@ -139,3 +139,8 @@ def test_sentiment_from_supplied_vectors_needs_no_join_per_word(spark, tables, m
 def test_photos_are_resized_in_small_pieces(spark, grey_photos):
     result = photos.image_resize(spark, grey_photos, 160, 160)
     assert_shades_follow_names(result.selectExpr("file_path", "pixels[0] * 255 AS shade"))
+
+
+def test_photos_are_convolved_and_pooled_in_small_pieces(spark, grey_photos):
+    result = photos.image_convolve_pool(spark, grey_photos)
+    assert_shades_follow_names(result.selectExpr("file_path", "(convolved[0] + pooled[0]) / 2 AS shade"))
