@@ -144,3 +144,8 @@ def test_photos_are_resized_in_small_pieces(spark, grey_photos):
 def test_photos_are_convolved_and_pooled_in_small_pieces(spark, grey_photos):
     result = photos.image_convolve_pool(spark, grey_photos)
     assert_shades_follow_names(result.selectExpr("file_path", "(convolved[0] + pooled[0]) / 2 AS shade"))
+
+
+def test_group_means_are_lagged_in_tasks_of_bounded_size(spark, retail):
+    expected = run_sql(retail, features_sql.LAGGED_GROUP_MEANS)
+    assert_spread_and_right(features.lagged_group_means(spark, retail), expected)
