@@ -1,5 +1,6 @@
 """What one task holds stays bounded, and what is shuffled or redone stays in proportion, as inputs grow."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,3 +150,15 @@ def test_photos_are_convolved_and_pooled_in_small_pieces(spark, grey_photos):
 def test_group_means_are_lagged_in_tasks_of_bounded_size(spark, retail):
     expected = run_sql(retail, features_sql.LAGGED_GROUP_MEANS)
     assert_spread_and_right(features.lagged_group_means(spark, retail), expected)
+
+
+def assert_search_gains_tasks(job, spark, tables, monkeypatch):
+    expected = job(spark, tables).toArrow()
+    monkeypatch.setattr(session, "TASK_BYTES", load_table(spark, tables, "pixel_rows").count() * 784)
+    result = job(spark, tables)
+    assert min(map(int, re.findall(r"resident_part#\d+L?, (\d+)\), REPARTITION", final_plan(result)))) > 4
+    assert_same_rows(result, expected)
+
+
+def test_drawings_are_searched_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    assert_search_gains_tasks(similarity.knn_feature_vector, spark, tables, monkeypatch)
