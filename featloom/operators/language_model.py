@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.randomness import seeded_choice
-from featloom.operators.joins import Measured, even_lookup, measure, salted_join, skewed_lookup
+from featloom.operators.joins import Measured, broadcast_limit, even_lookup, measure, salted_join, skewed_lookup
 from featloom.operators.ordering import top_k_per_group, with_position
-from featloom.session import materialize, parallelism, temporary_dir
+from featloom.session import materialize, parallelism, store, temporary_dir
 
 DRAW_RANGE = 2**31 - 1
 # Plain arrays take a fraction of the memory of a broadcast join's hash table, so they may hold more rows.
 ARRAY_ALLOWANCE = 4
+LEAST_MOVE_BYTES = 40
+# Before these steps, texts in a large model check whether the part of it that lies ahead of them is small.
+LOOK_AHEAD_STEPS = (0, 2, 8, 32)
 
 Draw = Callable[[Column], Column]
 
@@ -40,7 +43,8 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
     """Per seed, the up to ``steps`` words ``added`` to its ``words``, each drawn evenly among the followers.
 
     A text stops when its context has no follower. A small model is broadcast and walked within one stage.
-    A large one stays partitioned, and the texts travel to it once per step; both give the same words.
+    A large one stays partitioned, and the texts travel to it once per step, until the part that they can still
+    reach is small enough to broadcast. All ways give the same words.
     Where no context has a choice, all texts that start in the same state are walked as one.
     """
     # Each follower is a numbered move. A context's moves are adjacent, so a state is the first and their count.
@@ -80,11 +84,16 @@ def _with_state(df: DataFrame, before: Column, last: Column, states: Measured) -
 
 def _walk_partitioned_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
     """Each step writes only its own words, so neither rows nor plans grow as the texts do."""
-    spark, folder = starts.sparkSession, temporary_dir(starts.sparkSession)
+    spark, folder, moves = starts.sparkSession, temporary_dir(starts.sparkSession), store(moves)
     resident = moves.repartition(parallelism(spark), "move").sortWithinPartitions("move").persist()
     texts = starts = materialize(starts)
+    endings = None
     try:
         for step in range(steps):
+            if step in LOOK_AHEAD_STEPS and (ahead := _few_moves_ahead(texts, moves, steps - step)) is not None:
+                dealt = texts.repartition(parallelism(spark), row_key)
+                endings = _walk_broadcast_model(dealt, row_key, ahead, steps - step, lambda later: draw(later + step))
+                break
             move = F.col("state.first") + draw(F.lit(step)) % F.col("state.options")
             chosen = texts.dropna(subset="state").select(row_key, move.alias("move"))
             moved = take_moves(chosen, row_key, resident)
@@ -92,23 +101,54 @@ def _walk_partitioned_model(starts: DataFrame, row_key: str, moves: DataFrame, s
             texts = spark.read.schema(moved.schema).parquet(f"{folder}/step={step}")
     finally:
         resident.unpersist()
+    if endings is not None and texts is starts:
+        return endings
     in_order = F.sort_array(F.collect_list(F.struct("step", "next_word")))["next_word"]
-    added = spark.read.parquet(folder).groupBy(row_key).agg(in_order.alias("added"))
-    return starts.join(added, row_key, "left").select(row_key, F.coalesce("added", F.array()).alias("added"))
+    walked = starts.join(spark.read.parquet(folder).groupBy(row_key).agg(in_order.alias("_begun")), row_key, "left")
+    added = F.coalesce("_begun", F.array())
+    if endings is not None:
+        walked, added = walked.join(endings, row_key, "left"), F.concat(added, F.coalesce("added", F.array()))
+    return walked.select(row_key, added.alias("added"))
+
+
+def _few_moves_ahead(texts: DataFrame, moves: DataFrame, steps: int) -> DataFrame | None:
+    """Every move that some text can take within so many steps; None once they prove too many to broadcast.
+
+    Common words follow one another, so texts soon circle in a small part of even a very large model.
+    """
+    spark, folder = texts.sparkSession, temporary_dir(texts.sparkSession)
+    room = ARRAY_ALLOWANCE * broadcast_limit(spark) // LEAST_MOVE_BYTES
+    options = F.sequence("state.first", F.col("state.first") + F.col("state.options") - 1)
+    newest, reached = texts, moves.limit(0)
+    for step in range(steps):
+        offered = newest.select("state").dropna().distinct().select(F.explode(options).alias("move"))
+        fresh = measure(offered.join(reached, "move", "left_anti"))
+        if (room := room - fresh.rows) < 0:
+            return None
+        if not fresh.rows:
+            break
+        moves.join(fresh.join_side, "move", "left_semi").hint("rebalance").write.parquet(f"{folder}/step={step}")
+        newest = spark.read.schema(moves.schema).parquet(f"{folder}/step={step}")
+        reached = spark.read.schema(moves.schema).parquet(folder).drop("step")
+    ahead = measure(reached, allowance=ARRAY_ALLOWANCE)
+    return ahead.frame if ahead.is_small else None
 
 
 def _walk_broadcast_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
-    def as_matrix(states: pa.StructArray) -> np.ndarray:
-        return np.column_stack([field.fill_null(0) for field in states.flatten()])
+    def as_matrix(states: pa.StructArray, numbers: np.ndarray) -> np.ndarray:
+        # A part of a model has gaps in its move numbers, but holds all moves of a state or none.
+        first, options = (field.fill_null(0).to_numpy() for field in states.flatten())
+        return np.column_stack([np.searchsorted(numbers, first), options])
 
     table = moves.toArrow().sort_by("move")
-    arrays = (table["next_word"].combine_chunks(), as_matrix(table["state"].combine_chunks()))
+    held = table["move"].to_numpy()
+    arrays = (held, table["next_word"].combine_chunks(), as_matrix(table["state"].combine_chunks(), held))
     model = starts.sparkSession.sparkContext.broadcast(arrays)
 
     @F.arrow_udf("array<string>")
     def walk(start: pa.Array, draws: pa.Array) -> pa.Array:
-        words, successors = model.value
-        states, dice = as_matrix(start), draws.flatten().to_numpy().reshape(len(start), steps)
+        numbers, words, successors = model.value
+        states, dice = as_matrix(start, numbers), draws.flatten().to_numpy().reshape(len(start), steps)
         taken = np.full((len(start), steps), -1)
         for step in range(steps):
             alive = states[:, 1] > 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from featloom import session
 from featloom.models.trees import Boosting, tree_examples
-from featloom.operators import embeddings, neighbours, panel
+from featloom.operators import embeddings, language_model, neighbours, panel
+from featloom.operators.joins import BROADCAST_SETTING
 from featloom.plans.images import photos, similarity
 from featloom.plans.retail import features, features_sql
 from featloom.plans.text import classifiers, vectors, vectors_sql
@@ -162,3 +163,23 @@ def assert_search_gains_tasks(job, spark, tables, monkeypatch):
 
 def test_drawings_are_searched_in_tasks_of_bounded_size(spark, tables, monkeypatch):
     assert_search_gains_tasks(similarity.knn_feature_vector, spark, tables, monkeypatch)
+
+
+def assert_few_shuffled_steps(spark, configure, monkeypatch, choices, seeded):
+    # Made-up lines: each of many rare words leads into one small circle of common words, or to a dead end.
+    lines = [[f"rare{n}", "a" if n % 9 else "end"] for n in range(600)] + [list("abcabacba")]
+    followers = language_model.likeliest_followers(small_frame(spark, zip(lines), "words ARRAY<STRING>"), choices)
+    seeds = [(n, [f"rare{n}"]) for n in range(seeded)] + [(-1, []), (-2, ["unknown"])]
+    seeds = small_frame(spark, seeds, "id BIGINT, words ARRAY<STRING>")
+    expected = language_model.continue_words(seeds, "id", followers, 20).toArrow()
+
+    shuffled, take_moves = [], language_model.take_moves
+    monkeypatch.setattr(language_model, "take_moves", lambda *given: shuffled.append(1) or take_moves(*given))
+    configure({BROADCAST_SETTING: "2000"})
+    assert_same_rows(language_model.continue_words(seeds, "id", followers, 20), expected)
+    assert len(shuffled) == (2 if seeded > 200 else 0)
+
+
+@pytest.mark.parametrize("seeded", [20, 600])
+def test_drawn_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark, configure, monkeypatch, seeded):
+    assert_few_shuffled_steps(spark, configure, monkeypatch, 3, seeded)
