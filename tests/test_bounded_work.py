@@ -183,3 +183,7 @@ def assert_few_shuffled_steps(spark, configure, monkeypatch, choices, seeded):
 @pytest.mark.parametrize("seeded", [20, 600])
 def test_drawn_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark, configure, monkeypatch, seeded):
     assert_few_shuffled_steps(spark, configure, monkeypatch, 3, seeded)
+
+
+def test_drawings_are_searched_approximately_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    assert_search_gains_tasks(similarity.knn_join_approx, spark, tables, monkeypatch)
