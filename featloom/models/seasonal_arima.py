@@ -2,7 +2,7 @@
 
 A candidate is (1 - ar B)(1 - seasonal_ar B^s) w = (1 + ma B)(1 + seasonal_ma B^s) e, where w is the
 series after d plain and seasonal_d seasonal differences. Each of its six orders is 0 or 1. A task fits
-all of its series of similar length at once, as the columns of one matrix.
+its series of similar length together, as the columns of matrices of bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ LIMIT_MARGIN = 0.005
 MIN_VARIANCE = 1e-12
 # A fit that needs more damping than this to take any step is stuck.
 MAX_DAMPING = 1e6
+# A fit holds dozens of copies of its matrix, and every series gives up to 64 rows.
+MATRIX_VALUES = 1 << 16
 
 # The lag of each coefficient, and whether it is autoregressive.
 Factors = Sequence[tuple[int, bool]]
@@ -52,7 +54,7 @@ def rank_seasonal_arima(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, similar in batch.groupby(batch["values"].map(lambda values: len(values).bit_length())):
+            for similar in _similar_series(batch):
                 values = np.full((max(map(len, similar["values"])), len(similar)), np.nan)
                 for column, own in zip(values.T, similar["values"]):
                     column[-len(own) :] = own
@@ -66,6 +68,13 @@ def rank_seasonal_arima(
     return fits.select(*ids, rank.alias("rank_no"), *ORDERS, "n_obs", *measures)
 
 
+def _similar_series(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Sets of series whose lengths differ by less than a factor of two, with at most ``MATRIX_VALUES`` values each."""
+    for bits, similar in batch.groupby(batch["values"].map(lambda values: len(values).bit_length())):
+        most = max(MATRIX_VALUES >> bits, 1)
+        yield from (similar.iloc[start : start + most] for start in range(0, len(similar), most))
+
+
 def _fit(
     values: np.ndarray, order: dict[str, int], season: int, tolerance: float, max_iterations: int
 ) -> dict[str, np.ndarray]:

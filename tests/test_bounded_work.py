@@ -4,12 +4,14 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from featloom import session
+from featloom.models import seasonal_arima
 from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import embeddings, language_model, neighbours, panel
 from featloom.operators.joins import BROADCAST_SETTING
@@ -187,3 +189,10 @@ def test_drawn_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark, con
 
 def test_drawings_are_searched_approximately_in_tasks_of_bounded_size(spark, tables, monkeypatch):
     assert_search_gains_tasks(similarity.knn_join_approx, spark, tables, monkeypatch)
+
+
+def test_every_series_is_fitted_once_in_a_matrix_of_bounded_size():
+    batch = pd.DataFrame({"values": [np.zeros(20 + n % 30) for n in range(10_000)]})
+    sets = list(seasonal_arima._similar_series(batch))
+    assert sorted(pd.concat(sets).index) == list(batch.index)
+    assert max(len(some) * max(map(len, some["values"])) for some in sets) <= seasonal_arima.MATRIX_VALUES
