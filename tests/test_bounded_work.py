@@ -196,3 +196,7 @@ def test_every_series_is_fitted_once_in_a_matrix_of_bounded_size():
     sets = list(seasonal_arima._similar_series(batch))
     assert sorted(pd.concat(sets).index) == list(batch.index)
     assert max(len(some) * max(map(len, some["values"])) for some in sets) <= seasonal_arima.MATRIX_VALUES
+
+
+def test_likeliest_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark, configure, monkeypatch):
+    assert_few_shuffled_steps(spark, configure, monkeypatch, 1, 600)
