@@ -200,3 +200,8 @@ def test_every_series_is_fitted_once_in_a_matrix_of_bounded_size():
 
 def test_likeliest_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark, configure, monkeypatch):
     assert_few_shuffled_steps(spark, configure, monkeypatch, 1, 600)
+
+
+def test_photos_are_prepared_for_training_in_small_pieces(spark, grey_photos):
+    scored = frame(photos.image_folder_classifier(spark, grey_photos, iterations=2), "file_path")
+    assert list(scored.label) == ["0"] * 100 + ["1"] * 100 and scored.confidence.between(0, 1).all()
