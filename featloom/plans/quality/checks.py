@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.dates import period_of
+from featloom.operators.joins import broadcast_if_small
 from featloom.operators.quantiles import approximate_box_plot, box_plot
 from featloom.operators.validation import Rules, failure_shares, profile, sketch_profile
 from featloom.plans import job
 from featloom.plans.retail.sales import FIRST_YEAR, ITEM, KEYS, OUTLIER_LIMITS, PERIOD, PRICE, SHOP, UNITS, sold_on
-from featloom.session import small_frame
+from featloom.session import small_frame, tasks_for
 from featloom.sources.tables import load_table
 
+# What a sales row and its share of a cell's counters take in the tables that group them.
+GROUPED_ROW_BYTES = 160
+
 
 def sales_rules() -> Rules:
     """What can be wrong with a sales row on its own. Batch and stream checks share these rules."""
@@ -33,12 +37,14 @@ def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = F.col("count")
     failures = {name: F.when(is_broken, copies) for name, is_broken in sales_rules().items()}
     failures["repeated_row"] = copies - 1
-    cells = sales.groupBy(*sales.columns).count().groupBy(*KEYS)
+    # Nearly all rows are distinct, so grouping them before the shuffle would only hold each file's rows in memory.
+    dealt = sales.repartition(tasks_for(spark, sales.count() * GROUPED_ROW_BYTES), *KEYS)
+    cells = dealt.groupBy(*sales.columns).count().groupBy(*KEYS)
     cells = cells.agg(F.sum(copies).alias("n_rows"), *[F.sum(failed).alias(name) for name, failed in failures.items()])
 
     dimensions = {"unknown_shop": ("shops", SHOP), "unknown_item": ("catalog_items", ITEM)}
     for rule, (table, key) in dimensions.items():
-        known = load_table(spark, data_dir, table).select(key, F.lit(0).alias(rule))
+        known = broadcast_if_small(load_table(spark, data_dir, table).select(key, F.lit(0).alias(rule)))
         cells = cells.join(known, key, "left").withColumn(rule, F.coalesce(rule, "n_rows"))
     return failure_shares(cells, [PERIOD], [*failures, *dimensions])
 

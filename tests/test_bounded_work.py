@@ -16,6 +16,7 @@ from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import embeddings, language_model, neighbours, panel
 from featloom.operators.joins import BROADCAST_SETTING
 from featloom.plans.images import photos, similarity
+from featloom.plans.quality import checks, checks_sql
 from featloom.plans.retail import features, features_sql
 from featloom.plans.text import classifiers, vectors, vectors_sql
 from featloom.session import small_frame
@@ -205,3 +206,11 @@ def test_likeliest_texts_leave_a_large_model_once_little_of_it_lies_ahead(spark,
 def test_photos_are_prepared_for_training_in_small_pieces(spark, grey_photos):
     scored = frame(photos.image_folder_classifier(spark, grey_photos, iterations=2), "file_path")
     assert list(scored.label) == ["0"] * 100 + ["1"] * 100 and scored.confidence.between(0, 1).all()
+
+
+def test_sales_rows_are_grouped_only_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", load_table(spark, tables, "daily_sales").count() * 8)
+    result = checks.validate_sales(spark, tables)
+    before_shuffle = final_plan(result).split(", 20), REPARTITION_BY_NUM")[1].split("FileScan")[0]
+    assert "Aggregate" not in before_shuffle
+    assert_same_rows(result, run_sql(tables, checks_sql.RULE_FAILURES))
