@@ -214,3 +214,8 @@ def test_sales_rows_are_grouped_only_in_tasks_of_bounded_size(spark, tables, mon
     before_shuffle = final_plan(result).split(", 20), REPARTITION_BY_NUM")[1].split("FileScan")[0]
     assert "Aggregate" not in before_shuffle
     assert_same_rows(result, run_sql(tables, checks_sql.RULE_FAILURES))
+
+
+def test_photos_are_augmented_in_small_pieces(spark, grey_photos):
+    result = photos.image_augment(spark, grey_photos)
+    assert_shades_follow_names(result.selectExpr("file_path", "pixels[0] AS shade"), copies=2)
