@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.operators.joins import Measured, map_elements, measure, skewed_lookup
+from featloom.operators.joins import ElementTable, Measured, map_elements, measure, skewed_lookup
 from featloom.operators.ordering import with_position
-from featloom.session import materialize, parallelism
+from featloom.session import materialize, tasks_for
 
 BYTE_VALUES = 256
 IDS_PER_RUN = 256
+# What the matches at one offset of a chunk take while they are grouped.
+OFFSET_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class SubwordTable:
         chunked = texts.withColumn("chunks", F.regexp_extract_all("text", F.lit(r"\S+\s?|\s"), 0)).drop("text")
         distinct = chunked.select(F.explode_outer("chunks").alias("chunk")).dropna().distinct()
         encodings = measure(self._encode_chunks(distinct))
+        if shared := ElementTable.of(encodings, "chunk", "chunk_ids"):
+            return chunked.withColumn("ids", F.flatten(shared.values(F.col("chunks")))).drop("chunks")
         nested = map_elements(chunked, row_key, "chunks", encodings, on="chunk", value=F.col("chunk_ids"), output="ids")
         return nested.withColumn("ids", F.flatten("ids"))
 
@@ -49,6 +53,11 @@ class SubwordTable:
         """Add the ``text`` that ``ids`` stand for."""
         byte = F.unhex(F.hex(F.col("piece_id") - self.pieces.rows - 1))
         content = F.coalesce(F.col("piece").cast("binary"), byte)
+        if self.pieces.is_small:
+            ids = sequences.sparkSession.range(self.id_limit).toDF("piece_id")
+            known = ids.join(self.pieces.join_side, "piece_id", "left").withColumn("digits", F.hex(content))
+            shared = ElementTable.of(Measured(known, self.id_limit, True), "piece_id", "digits")
+            return sequences.withColumn("text", F.unhex(F.array_join(shared.values(F.col("ids")), "")).cast("string"))
         copied = sequences.withColumn("_ids", F.col("ids"))
         parts = map_elements(copied, row_key, "_ids", self.pieces, on="piece_id", value=F.hex(content), output="text")
         return parts.withColumn("text", F.unhex(F.array_join("text", "")).cast("string"))
@@ -58,8 +67,9 @@ class SubwordTable:
         lookaheads = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{1,{self.longest}}}))."), 1)
         # Substrings carry their chunk's number, not its text, which may be very long.
         numbered = materialize(chunks.withColumn("chunk_no", F.monotonically_increasing_id()))
+        offsets = numbered.agg(F.sum(F.length("chunk"))).first()[0] or 0
         substrings = (
-            numbered.repartition(parallelism(chunks.sparkSession), "chunk_no")
+            numbered.repartition(tasks_for(chunks.sparkSession, offsets * OFFSET_BYTES), "chunk_no")
             .select("chunk_no", F.posexplode(lookaheads).alias("offset", "ahead"))
             .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
             .withColumn("piece", F.left("ahead", "length"))

@@ -18,7 +18,7 @@ from featloom.operators.joins import BROADCAST_SETTING
 from featloom.plans.images import photos, similarity
 from featloom.plans.quality import checks, checks_sql
 from featloom.plans.retail import features, features_sql
-from featloom.plans.text import classifiers, vectors, vectors_sql
+from featloom.plans.text import classifiers, sequences, vectors, vectors_sql
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
 from tests.support import assert_close, assert_same_rows, final_plan, frame, run_sql, write_tables
@@ -219,3 +219,7 @@ def test_sales_rows_are_grouped_only_in_tasks_of_bounded_size(spark, tables, mon
 def test_photos_are_augmented_in_small_pieces(spark, grey_photos):
     result = photos.image_augment(spark, grey_photos)
     assert_shades_follow_names(result.selectExpr("file_path", "pixels[0] AS shade"), copies=2)
+
+
+def test_subwords_are_looked_up_without_a_row_for_each(spark, tables):
+    assert not re.search("Generate|Aggregate", final_plan(sequences.subword_encode(spark, tables)))
