@@ -17,7 +17,7 @@ from featloom.operators import embeddings, language_model, neighbours, panel
 from featloom.operators.joins import BROADCAST_SETTING
 from featloom.plans.images import photos, similarity
 from featloom.plans.quality import checks, checks_sql
-from featloom.plans.retail import features, features_sql
+from featloom.plans.retail import encodings, encodings_sql, features, features_sql
 from featloom.plans.text import classifiers, sequences, vectors, vectors_sql
 from featloom.session import small_frame
 from featloom.sources.tables import load_table
@@ -223,3 +223,7 @@ def test_photos_are_augmented_in_small_pieces(spark, grey_photos):
 
 def test_subwords_are_looked_up_without_a_row_for_each(spark, tables):
     assert not re.search("Generate|Aggregate", final_plan(sequences.subword_encode(spark, tables)))
+
+
+def test_targets_are_encoded_in_tasks_of_bounded_size(spark, retail):
+    assert_spread_and_right(encodings.target_encodings(spark, retail), run_sql(retail, encodings_sql.TARGET_ENCODINGS))
