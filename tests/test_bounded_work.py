@@ -227,3 +227,7 @@ def test_subwords_are_looked_up_without_a_row_for_each(spark, tables):
 
 def test_targets_are_encoded_in_tasks_of_bounded_size(spark, retail):
     assert_spread_and_right(encodings.target_encodings(spark, retail), run_sql(retail, encodings_sql.TARGET_ENCODINGS))
+
+
+def test_recencies_are_taken_in_tasks_of_bounded_size(spark, retail):
+    assert_spread_and_right(features.sale_recency(spark, retail), run_sql(retail, features_sql.SALE_RECENCY))
