@@ -5,9 +5,10 @@ from collections import defaultdict
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from featloom.llm import chaining
+from featloom.llm import chaining, crowds, passages
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.passages import remove_passages, repeated_passages
 from featloom.llm.queries import shared_passages
@@ -99,6 +100,35 @@ def test_a_long_run_of_one_word_is_aligned_in_few_steps(monkeypatch):
     assert sum(widths) < 500
 
 
+def test_runs_too_short_for_a_passage_are_not_aligned_at_every_shift(monkeypatch):
+    origins, wavefronts = [], chaining._wavefronts
+    monkeypatch.setattr(chaining, "_wavefronts", lambda *origin: origins.append(origin) or wavefronts(*origin))
+    words, source = np.array([7] * 35 + [8] * 35, np.uint32), np.array([8] * 200 + [7] * 200, np.uint32)
+    region = {"start": 0, "source_start": 0, "words": words.tobytes(), "source": source.tobytes()}
+    region |= {"places": list(range(67)), "source_places": list(range(397))}
+    assert passages._new_passages(region, set(), 4, passages.PassageSearch()) == []
+    assert len(origins) < 100
+
+
+def test_matches_that_are_given_up_have_no_passage(monkeypatch):
+    dice, spared = random.Random(8), 0
+    for _ in range(30):
+        phrases = [dice.choices(range(4), k=dice.choice([1, 1, 2, 9])) for _ in range(16)]
+        runs = [(phrase * 45)[: dice.choice([1, 3, 12, 30, 45])] for phrase in phrases]
+        words, source = sum(runs[:8], []), sum(runs[8:], [])
+        places = product(range(len(words) - 3), range(len(source) - 3))
+        matches = [Match(i, i + 4, j, j + 4) for i, j in places if words[i : i + 4] == source[j : j + 4]]
+        matches, aligner = dice.sample(matches, min(len(matches), 12)), Aligner(words, source, 0.8, 8)
+        short, fruitless = crowds.hopeless_matches(np.array(words), np.array(source), matches, 0.8, 8, 50, 4)
+        extended = {match: next(aligner.align([match])) for match in matches}
+        assert all(extended[match].end - extended[match].start < 50 for match in short)
+        assert not any(aligner.around(match, 50, 4) for match in fruitless)
+        monkeypatch.setattr(aligner, "_may_gain", lambda *_: True)
+        assert extended == {match: next(aligner.align([match])) for match in matches}
+        spared += len(short & fruitless)
+    assert spared > 100
+
+
 def test_only_the_passages_stay_on_disk(spark):
     def stored():
         return sum(file.stat().st_size for file in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
