@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from featloom.functions.metrics import accuracy, binary_log_loss
 from featloom.models.stopping import best_step, patience_step, threshold_step
-from featloom.models.trees import Boosting, first_trees, staged_probabilities, tree_examples, with_probability
+from featloom.models.trees import (
+    Boosting,
+    first_trees,
+    fit_classifiers,
+    staged_probabilities,
+    tree_examples,
+    with_probability,
+)
 from featloom.operators.encoding import CategoryMeans
 from featloom.operators.splits import VALIDATION
 from featloom.plans import job
 from featloom.plans.access.encodings import CATEGORIES, LABEL, REQUEST, fit_approval_rates
-from featloom.session import map_concurrently, materialize, small_frame
+from featloom.session import materialize, small_frame
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
 
@@ -81,16 +88,16 @@ def access_approval_model(spark: SparkSession, data_dir: str, work_dir: str | No
 @job
 def compare_runs(spark: SparkSession, data_dir: str, experiments: Sequence[Boosting] = EXPERIMENTS) -> DataFrame:
     """Retrain the approval model across seeds and learning rates, to tell real gains from chance."""
-    _, _, examples = _prepare(load_table(spark, data_dir, "access_requests"))
+    _, _, examples = _prepare(load_table(spark, data_dir, "access_requests"), len(experiments))
 
-    def run(boosting: Boosting) -> tuple:
-        losses = boosting.fit_classifier(examples).losses
-        best = (best_step([-loss for loss in losses]), min(losses)) if losses else (None, None)
-        return Decimal(f"{boosting.rate:.2f}"), boosting.seed, *best
+    rows = []
+    for boosting, run in zip(experiments, fit_classifiers(examples, experiments)):
+        best = (best_step([-loss for loss in run.losses]), min(run.losses)) if run.losses else (None, None)
+        rows.append((Decimal(f"{boosting.rate:.2f}"), boosting.seed, *best))
 
     schema = "learning_rate DECIMAL(3,2), seed INT, best_round INT, best_logloss DOUBLE"
     same_rate = Window.partitionBy("learning_rate")
-    return small_frame(spark, map_concurrently(spark, run, experiments), schema).select(
+    return small_frame(spark, rows, schema).select(
         "learning_rate",
         "seed",
         F.count("*").over(same_rate).cast("int").alias("n_runs"),
@@ -128,12 +135,12 @@ def best_iteration(
     return small_frame(spark, [(*row, *[row[0] == mark for mark in marks]) for row in history], schema)
 
 
-def _prepare(requests: DataFrame) -> tuple[CategoryMeans, DataFrame, DataFrame]:
-    """The fitted rates, all requests encoded by them, and the decided ones as training examples."""
+def _prepare(requests: DataFrame, models: int = 1) -> tuple[CategoryMeans, DataFrame, DataFrame]:
+    """The fitted rates, all requests encoded by them, and the decided ones as examples for so many ``models``."""
     rates, encoded = fit_approval_rates(requests, PRIOR_WEIGHT)
     encoded = materialize(encoded)
-    examples = tree_examples(encoded.dropna(subset=LABEL), [REQUEST], FEATURES, LABEL, F.col("split") == VALIDATION)
-    return rates, encoded, examples
+    decided = encoded.dropna(subset=LABEL)
+    return rates, encoded, tree_examples(decided, [REQUEST], FEATURES, LABEL, F.col("split") == VALIDATION, models)
 
 
 def _decision() -> Column:
