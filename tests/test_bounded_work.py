@@ -231,3 +231,13 @@ def test_targets_are_encoded_in_tasks_of_bounded_size(spark, retail):
 
 def test_recencies_are_taken_in_tasks_of_bounded_size(spark, retail):
     assert_spread_and_right(features.sale_recency(spark, retail), run_sql(retail, features_sql.SALE_RECENCY))
+
+
+@pytest.mark.parametrize("total", [features.monthly_units])
+def test_cells_are_totalled_only_in_tasks_of_bounded_size(spark, tables, monkeypatch, total):
+    sales = load_table(spark, tables, "daily_sales")
+    expected = total(sales).toArrow()
+    monkeypatch.setattr(session, "TASK_BYTES", sales.count() * 5)
+    cells = total(sales)
+    assert "Aggregate" not in final_plan(cells).split(", 20), REPARTITION_BY_NUM")[1].split("FileScan")[0]
+    assert_same_rows(cells, expected)
