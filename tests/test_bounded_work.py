@@ -233,7 +233,7 @@ def test_recencies_are_taken_in_tasks_of_bounded_size(spark, retail):
     assert_spread_and_right(features.sale_recency(spark, retail), run_sql(retail, features_sql.SALE_RECENCY))
 
 
-@pytest.mark.parametrize("total", [features.monthly_units])
+@pytest.mark.parametrize("total", [features.monthly_units, features.monthly_cells])
 def test_cells_are_totalled_only_in_tasks_of_bounded_size(spark, tables, monkeypatch, total):
     sales = load_table(spark, tables, "daily_sales")
     expected = total(sales).toArrow()
