@@ -222,3 +222,24 @@ def test_odd_rows_and_removal(odd_docs):
 
 def test_an_empty_table(spark, empty_table):
     assert shared_passages(spark, empty_table).collect() == []
+
+
+def test_a_short_run_is_not_slid_along_all_of_a_long_one(monkeypatch):
+    wavefronts = chaining._wavefronts
+
+    def limited(*origin):
+        for edits, front in enumerate(wavefronts(*origin)):
+            assert edits <= 11, "45 equal words pay for eleven edits at most"
+            yield front
+
+    monkeypatch.setattr(chaining, "_wavefronts", limited)
+    aligner = Aligner([*range(100, 400), *[7] * 45], [7] * 18_000, 0.8, 8)
+    assert aligner.around(Match(300, 345, 0, 45), 50, 4) is None
+
+
+def test_hopeless_shifts_of_a_very_long_run_are_given_up_together():
+    words, source = np.array([7] * 18_000), np.array([*range(100, 400), *[7] * 45])
+    words[8995:9000] = source[295:300]
+    matches = [Match(start, start + 45, 300, 345) for start in [*range(0, 8000, 16), *range(9000, 17_000, 16)]]
+    short, fruitless = crowds.hopeless_matches(words, source, matches, 0.8, 8, 50, 4)
+    assert set(matches) - short == set(matches) - fruitless == {Match(9000, 9045, 300, 345)}
