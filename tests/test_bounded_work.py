@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from featloom import session
-from featloom.models import seasonal_arima
+from featloom.models import linear, seasonal_arima
 from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import embeddings, language_model, neighbours, panel
 from featloom.operators.joins import BROADCAST_SETTING
@@ -241,3 +241,17 @@ def test_cells_are_totalled_only_in_tasks_of_bounded_size(spark, tables, monkeyp
     cells = total(sales)
     assert "Aggregate" not in final_plan(cells).split(", 20), REPARTITION_BY_NUM")[1].split("FileScan")[0]
     assert_same_rows(cells, expected)
+
+
+def test_ridge_penalties_are_scored_without_a_row_for_each(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id", "nullif(id % 17, 3) AS x", "id % 17 + sin(id) AS y")
+    drawn = frame(rows.withColumn("draw", linear.seeded_choice(9, 1, "id")).dropna(), "id")
+    monkeypatch.setattr(type(rows), "join", lambda *_: pytest.fail("the rows were copied for every model"))
+    for (error, _), penalty in zip(linear.cross_validate_ridge(rows, ["id"], ["x"], "y", [0, 900], 3, 2), [0, 900]):
+        expected = []
+        for repeat, fold in np.ndindex(2, 3):
+            is_held_out = drawn.draw // 3**repeat % 3 == fold
+            x, y = (values - values[~is_held_out].mean() for values in (drawn.x, drawn.y))
+            slope = (x * y)[~is_held_out].sum() / ((x * x)[~is_held_out].sum() + penalty)
+            expected.append((y - slope * x)[is_held_out].abs().mean())
+        assert_close(error, np.mean(expected))
