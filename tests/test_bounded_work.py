@@ -255,3 +255,21 @@ def test_ridge_penalties_are_scored_without_a_row_for_each(spark, monkeypatch):
             slope = (x * y)[~is_held_out].sum() / ((x * x)[~is_held_out].sum() + penalty)
             expected.append((y - slope * x)[is_held_out].abs().mean())
         assert_close(error, np.mean(expected))
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_the_candidates(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    received, meet = spark.sparkContext.accumulator(0), neighbours.NeighbourIndex._meet
+
+    def counting(index, visitors, residents, sizes, kernel, *rest):
+        def counted(own, others):
+            received.add(others.num_rows)
+            return kernel(own, others)
+
+        return meet(index, visitors, residents, sizes, counted, *rest)
+
+    monkeypatch.setattr(neighbours.NeighbourIndex, "_meet", counting)
+    points = spark.range(20_000).selectExpr("id", "array(id % 50) AS vector")
+    found = frame(neighbours.NeighbourIndex(points.where("id < 50"), 1).search(points), "id")
+    assert list(found.neighbour_id) == [n % 50 for n in range(20_000)]
+    assert 0 < received.value <= 50 * 2 * spark.sparkContext.defaultParallelism
