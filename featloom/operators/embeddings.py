@@ -27,14 +27,23 @@ def align_vectors(index: DataFrame, vectors: DataFrame, dimensions: int) -> Data
     return aligned.select(*index.columns, "found", F.coalesce("vector", zeros).alias("vector"))
 
 
-def pool_vectors(corpus: DataFrame, row_key: str, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
+def fits_in_tasks(vectors: DataFrame) -> bool:
+    """Whether ``pool_vectors`` hands this table to the tasks: it is small and names no word twice."""
+    table = measure(vectors)
+    return table.is_small and table.frame.select("word").distinct().count() == table.rows
+
+
+def pool_vectors(corpus: DataFrame, row_key: str | None, vectors: DataFrame, dimensions: int, places: int) -> DataFrame:
     """Replace ``words`` by ``n_known`` and each dimension's mean and maximum over a fixed number of places.
 
     The first words fill the places. Padding and words without a vector hold zeros, and do count. A small table
-    of vectors goes to the tasks, so that no vector is copied into a row for each of its words.
+    of vectors goes to the tasks, so that no vector is copied into a row for each of its words. With a table that
+    ``fits_in_tasks``, ``row_key`` may be None; the rows then keep their partitions and their order.
     """
     table = measure(vectors)
     shared = ElementTable.of(table, "word", "vector")
+    if not (shared or row_key):
+        raise ValueError("a large table of vectors, or one with repeated words, needs a row key")
 
     def pool(known: pa.Array) -> pa.Array:
         counts = known.value_lengths().to_numpy()
@@ -54,7 +63,8 @@ def pool_vectors(corpus: DataFrame, row_key: str, vectors: DataFrame, dimensions
 
     placed = corpus.withColumn("words", truncate(F.col("words"), places, "post"))
     if shared:
-        rows = placed.repartition(parallelism(corpus.sparkSession), row_key).withColumnRenamed("words", "_pooled")
+        dealt = placed.repartition(parallelism(corpus.sparkSession), row_key) if row_key else placed
+        rows = dealt.withColumnRenamed("words", "_pooled")
     else:
         rows = map_elements(placed, row_key, "words", table, on="word", value=F.col("vector"), output="_pooled")
     return rows.withColumn("_pooled", pool_batches("_pooled")).select("*", "_pooled.*").drop("_pooled")

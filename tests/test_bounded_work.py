@@ -273,3 +273,14 @@ def test_more_shuffle_partitions_make_no_more_copies_of_the_candidates(spark, co
     found = frame(neighbours.NeighbourIndex(points.where("id < 50"), 1).search(points), "id")
     assert list(found.neighbour_id) == [n % 50 for n in range(20_000)]
     assert 0 < received.value <= 50 * 2 * spark.sparkContext.defaultParallelism
+
+
+def test_sentiment_stores_no_pooled_vectors_and_learns_the_same(spark, tables, monkeypatch):
+    stored, kind = set(), type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: stored.update(rows.dtypes) or checkpoint(rows))
+    scored = classifiers.post_sentiment_pretrained(spark, tables, iterations=3)
+    assert ("features", "vector") not in stored
+    monkeypatch.setattr(classifiers, "fits_in_tasks", lambda _: False)
+    assert_same_rows(scored, classifiers.post_sentiment_pretrained(spark, tables, iterations=3))
+    assert ("features", "vector") in stored
