@@ -11,6 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from featloom import session
+from featloom.functions import images
 from featloom.models import linear, seasonal_arima
 from featloom.models.trees import Boosting, tree_examples
 from featloom.operators import embeddings, language_model, neighbours, panel
@@ -284,3 +285,16 @@ def test_sentiment_stores_no_pooled_vectors_and_learns_the_same(spark, tables, m
     monkeypatch.setattr(classifiers, "fits_in_tasks", lambda _: False)
     assert_same_rows(scored, classifiers.post_sentiment_pretrained(spark, tables, iterations=3))
     assert ("features", "vector") in stored
+
+
+@pytest.fixture
+def outside_spark(monkeypatch):
+    """Image transforms take one Arrow batch and return their pieces."""
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda *batch: list(function(iter([batch]))))
+
+
+def test_enlarged_photos_come_back_in_small_pieces(outside_spark):
+    shades = np.arange(200, dtype=np.uint8)
+    pieces = images.resize(images._to_structs(shades.reshape(-1, 1, 1, 1)), 160, 160, channels=3)
+    assert max(piece.nbytes for piece in pieces) <= images.PIECE_VALUES
+    assert [image["pixel_bytes"].as_py()[-1] for piece in pieces for image in piece] == list(shades)
