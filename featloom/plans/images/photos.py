@@ -66,13 +66,14 @@ def image_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def image_convolve_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract edges from every photo with a 3 x 3 filter, and halve them by max pooling."""
-    edges = images.convolve(_image())
-    return _usable_photos(spark, data_dir).select(
+    edges = images.max_pool(images.convolve(_image()), with_input=True)
+    filtered = _usable_photos(spark, data_dir).withColumn("edges", edges)
+    return filtered.select(
         PATH,
-        images.to_values(edges).alias("convolved"),
+        F.col("edges.whole").alias("convolved"),
         F.shiftright("height", 1).alias("pooled_height"),
         F.shiftright("width", 1).alias("pooled_width"),
-        images.to_values(images.max_pool(edges)).alias("pooled"),
+        "edges.pooled",
     )
 
 

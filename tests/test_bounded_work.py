@@ -298,3 +298,7 @@ def test_enlarged_photos_come_back_in_small_pieces(outside_spark):
     pieces = images.resize(images._to_structs(shades.reshape(-1, 1, 1, 1)), 160, 160, channels=3)
     assert max(piece.nbytes for piece in pieces) <= images.PIECE_VALUES
     assert [image["pixel_bytes"].as_py()[-1] for piece in pieces for image in piece] == list(shades)
+
+
+def test_photos_are_convolved_and_pooled_by_one_worker_per_task(spark, tables):
+    assert final_plan(photos.image_convolve_pool(spark, tables)).count("ArrowEvalPython") == 1
