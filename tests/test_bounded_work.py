@@ -302,3 +302,9 @@ def test_enlarged_photos_come_back_in_small_pieces(outside_spark):
 
 def test_photos_are_convolved_and_pooled_by_one_worker_per_task(spark, tables):
     assert final_plan(photos.image_convolve_pool(spark, tables)).count("ArrowEvalPython") == 1
+
+
+def test_group_means_are_lagged_without_sorting_the_panel_by_pair(spark, tables):
+    plan = final_plan(features.lagged_group_means(spark, tables))
+    second_keys = re.findall(r"Sort \[item_id#\w+ ASC NULLS FIRST, (\w+)#", plan)
+    assert second_keys.count("city") == 1 and "shop_id" not in second_keys
