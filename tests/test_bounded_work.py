@@ -308,3 +308,11 @@ def test_group_means_are_lagged_without_sorting_the_panel_by_pair(spark, tables)
     plan = final_plan(features.lagged_group_means(spark, tables))
     second_keys = re.findall(r"Sort \[item_id#\w+ ASC NULLS FIRST, (\w+)#", plan)
     assert second_keys.count("city") == 1 and "shop_id" not in second_keys
+
+
+def test_matches_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    points = spark.range(2000).selectExpr("id", "array(id) AS vector")
+    index = neighbours.NeighbourIndex(points.where("id < 50"), 32)
+    expected = index.search(points).toArrow()
+    monkeypatch.setattr(session, "TASK_BYTES", expected.num_rows * neighbours.MATCH_BYTES // 16)
+    assert_spread_and_right(index.search(points), expected)
