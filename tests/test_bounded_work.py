@@ -316,3 +316,17 @@ def test_matches_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
     expected = index.search(points).toArrow()
     monkeypatch.setattr(session, "TASK_BYTES", expected.num_rows * neighbours.MATCH_BYTES // 16)
     assert_spread_and_right(index.search(points), expected)
+
+
+def test_only_heaps_of_copies_are_sorted_before_filing(spark, monkeypatch):
+    sizes, thin = [], neighbours._first_copies
+
+    def counting(rows, *rest):
+        sizes.append(rows.count())
+        return thin(rows, *rest)
+
+    monkeypatch.setattr(neighbours, "_first_copies", counting)
+    points = spark.range(300).selectExpr("id", "array(greatest(id, 19)) AS vector")
+    index = neighbours.NeighbourIndex(points, 3)
+    found = frame(index.search_approximately(points.where("id IN (10, 100)")), "id", "rank_no")
+    assert list(found.neighbour_id) == [0, 1, 2, 100, 99, 101] and index.compared_pairs == 2 * 283 and sizes == [20]
