@@ -20,6 +20,8 @@ ARRAY_ALLOWANCE = 4
 LEAST_MOVE_BYTES = 40
 # Before these steps, texts in a large model check whether the part of it that lies ahead of them is small.
 LOOK_AHEAD_STEPS = (0, 2, 8, 32)
+# From this step on, a look ahead also prunes the model, for as long as that leaves at most such a share of it.
+PRUNING_STEP, PRUNED_SHARE = 3, 0.9
 
 Draw = Callable[[Column], Column]
 
@@ -61,7 +63,8 @@ def continue_words(seeds: DataFrame, row_key: str, followers: DataFrame, steps:
         return walk(starts, row_key, moves.frame, steps, lambda step: seeded_choice(DRAW_RANGE, seed, row_key, step))
     starts = materialize(starts.withColumn("_start", F.col("state.first")))
     distinct = starts.select("_start", "state").dropna().distinct()
-    walked = walk(distinct, "_start", moves.frame, steps, lambda _: F.lit(0))
+    dealt = distinct.repartition(parallelism(seeds.sparkSession), "_start")
+    walked = walk(dealt, "_start", moves.frame, steps, lambda _: F.lit(0))
     shared = even_lookup(starts, measure(walked), "_start", row_key)
     return shared.select(row_key, F.coalesce("added", F.array()).alias("added"))
 
@@ -114,15 +117,21 @@ def _walk_partitioned_model(starts: DataFrame, row_key: str, moves: DataFrame, s
 def _few_moves_ahead(texts: DataFrame, moves: DataFrame, steps: int) -> DataFrame | None:
     """Every move that some text can take within so many steps; None once they prove too many to broadcast.
 
-    Common words follow one another, so texts soon circle in a small part of even a very large model.
+    Common words follow one another, so texts soon circle in a small part of even a very large model. Long chains
+    need not be followed to their ends: moves to which no other leads are dropped again and again, and once the rest
+    is small, it stands for all that is still to come.
     """
     spark, folder = texts.sparkSession, temporary_dir(texts.sparkSession)
     room = ARRAY_ALLOWANCE * broadcast_limit(spark) // LEAST_MOVE_BYTES
-    options = F.sequence("state.first", F.col("state.first") + F.col("state.options") - 1)
-    newest, reached = texts, moves.limit(0)
+    newest, reached, is_shrinking = texts, moves.limit(0), True
     for step in range(steps):
-        offered = newest.select("state").dropna().distinct().select(F.explode(options).alias("move"))
-        fresh = measure(offered.join(reached, "move", "left_anti"))
+        if step >= PRUNING_STEP and is_shrinking:
+            onward = measure(_offered_moves(moves))
+            is_shrinking = onward.rows <= PRUNED_SHARE * moves.count()
+            moves = store(moves.join(onward.join_side, "move", "left_semi"))
+            if onward.rows <= room and (ahead := measure(reached.union(moves).distinct(), ARRAY_ALLOWANCE)).is_small:
+                return ahead.frame
+        fresh = measure(_offered_moves(newest).join(reached, "move", "left_anti"))
         if (room := room - fresh.rows) < 0:
             return None
         if not fresh.rows:
@@ -134,6 +143,12 @@ def _few_moves_ahead(texts: DataFrame, moves: DataFrame, steps: int) -> DataFram
     return ahead.frame if ahead.is_small else None
 
 
+def _offered_moves(rows: DataFrame) -> DataFrame:
+    """Each ``move`` that can be taken from the ``state`` of some row, once."""
+    options = F.sequence("state.first", F.col("state.first") + F.col("state.options") - 1)
+    return rows.select("state").dropna().distinct().select(F.explode(options).alias("move"))
+
+
 def _walk_broadcast_model(starts: DataFrame, row_key: str, moves: DataFrame, steps: int, draw: Draw) -> DataFrame:
     def as_matrix(states: pa.StructArray, numbers: np.ndarray) -> np.ndarray:
         # A part of a model has gaps in its move numbers, but holds all moves of a state or none.

@@ -330,3 +330,16 @@ def test_only_heaps_of_copies_are_sorted_before_filing(spark, monkeypatch):
     index = neighbours.NeighbourIndex(points, 3)
     found = frame(index.search_approximately(points.where("id IN (10, 100)")), "id", "rank_no")
     assert list(found.neighbour_id) == [0, 1, 2, 100, 99, 101] and index.compared_pairs == 2 * 283 and sizes == [20]
+
+
+def test_long_chains_of_a_large_model_are_not_followed_word_by_word(spark, configure, monkeypatch):
+    # Made-up lines: each of many rare words leads into one long sentence.
+    sentence = [f"w{n}" for n in range(40)]
+    lines = [[f"rare{n}", "w0"] for n in range(600)] + [sentence]
+    followers = language_model.likeliest_followers(small_frame(spark, zip(lines), "words ARRAY<STRING>"), 1)
+    seeds = small_frame(spark, [(0, ["rare7"]), (1, ["w30"])], "id BIGINT, words ARRAY<STRING>")
+    measured, measure = [], language_model.measure
+    monkeypatch.setattr(language_model, "measure", lambda *args, **named: measured.append(1) or measure(*args, **named))
+    configure({BROADCAST_SETTING: "2000"})
+    added = frame(language_model.continue_words(seeds, "id", followers, 30), "id").added
+    assert list(map(list, added)) == [sentence[:30], sentence[31:]] and len(measured) < 12
