@@ -16,7 +16,7 @@ from featloom.operators.encoding import sorted_codes
 from featloom.operators.splits import VALIDATION, split_stratified
 from featloom.plans import job
 from featloom.plans.reporting import score_and_report
-from featloom.session import materialize, spread
+from featloom.session import materialize, small_batches, spread
 from featloom.sources.folders import copy_files, file_name, list_files, look_up_files, parent_folder, write_files
 from featloom.sources.tables import load_table
 from featloom.sources.workspace import Workspace
@@ -158,11 +158,12 @@ def train_photos(
 ) -> DataFrame:
     """Fit and save a classifier of the training photos and their warped ``copies``, and score all in ``splits``."""
     usable = spread(files, PATH).where(images.is_usable(_image()))
-    photos = materialize(usable.select(PATH, preparation.resized())).join(splits, PATH)
-    warped = _with_draws(photos.where(F.col("split") == TRAINING), copies)
-    warped = warped.withColumn("image", images.warp(F.col("image"), F.col("draw"))).drop("draw")
-    versions = photos.withColumn("copy_no", F.lit(0)).unionByName(warped)
-    examples = materialize(versions.select("*", preparation.features()).drop("image"))
+    with small_batches(workspace.spark):
+        photos = materialize(usable.select(PATH, preparation.resized())).join(splits, PATH)
+        warped = _with_draws(photos.where(F.col("split") == TRAINING), copies)
+        warped = warped.withColumn("image", images.warp(F.col("image"), F.col("draw"))).drop("draw")
+        versions = photos.withColumn("copy_no", F.lit(0)).unionByName(warped)
+        examples = materialize(versions.select("*", preparation.features()).drop("image"))
 
     train = examples.where(F.col("split") == TRAINING)
     classifier = fit_softmax(train, [PATH, "copy_no"], "label", penalty=0.001, iterations=iterations)

@@ -343,3 +343,23 @@ def test_long_chains_of_a_large_model_are_not_followed_word_by_word(spark, confi
     configure({BROADCAST_SETTING: "2000"})
     added = frame(language_model.continue_words(seeds, "id", followers, 30), "id").added
     assert list(map(list, added)) == [sentence[:30], sentence[31:]] and len(measured) < 12
+
+
+def test_training_photos_reach_the_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    arrow_udf, before = F.arrow_udf, spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    def small(batch):
+        if (size := (batch[0] if isinstance(batch, tuple) else batch).nbytes) > 3 << 20:
+            raise MemoryError(f"{size} bytes at once")
+        return batch
+
+    def checked(function, result_type):
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from function(map(small, batches))
+
+        return arrow_udf(run, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", checked)
+    rows = [(f"{n % 2}/{n}.jpg", 300, 200, 3, bytes([n]) * 180_000) for n in range(120)]
+    assert photos.image_folder_classifier(spark, write_tables(tmp_path, image_files=rows), iterations=1).count() == 120
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
