@@ -1,6 +1,7 @@
 """What one task holds stays bounded, and what is shuffled or redone stays in proportion, as inputs grow."""
 
 import re
+import tracemalloc
 from collections.abc import Iterator
 
 import numpy as np
@@ -363,3 +364,16 @@ def test_training_photos_reach_the_workers_in_small_batches(spark, tmp_path, mon
     rows = [(f"{n % 2}/{n}.jpg", 300, 200, 3, bytes([n]) * 180_000) for n in range(120)]
     assert photos.image_folder_classifier(spark, write_tables(tmp_path, image_files=rows), iterations=1).count() == 120
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_a_large_photo_is_warped_in_little_more_than_its_own_memory(outside_spark):
+    pixels = np.random.default_rng(3).integers(0, 256, (1, 1000, 800, 3), np.uint8)
+    mirror = {"angle": 0.0, "shear": 0.0, "shift_y": 0.0, "shift_x": 0.0, "zoom_y": 1.0, "zoom_x": 1.0, "flipped": True}
+    batch = images._to_structs(pixels), pa.array([mirror])
+    tracemalloc.start()
+    try:
+        (warped,) = images.warp(*batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert warped[0]["pixel_bytes"].as_py() == pixels[:, :, ::-1].tobytes() and peak < 4 * pixels.nbytes
