@@ -6,9 +6,11 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from featloom.llm import chaining, crowds, passages
+from featloom.llm import candidates, chaining, crowds, passages
+from featloom.llm.batches import shingle_hashes, word_hashes
 from featloom.llm.chaining import Aligner, Match, chain_matches
 from featloom.llm.passages import remove_passages, repeated_passages
 from featloom.llm.queries import shared_passages
@@ -243,3 +245,91 @@ def test_hopeless_shifts_of_a_very_long_run_are_given_up_together():
     matches = [Match(start, start + 45, 300, 345) for start in [*range(0, 8000, 16), *range(9000, 17_000, 16)]]
     short, fruitless = crowds.hopeless_matches(words, source, matches, 0.8, 8, 50, 4)
     assert set(matches) - short == set(matches) - fruitless == {Match(9000, 9045, 300, 345)}
+
+
+def test_a_line_repeated_in_two_wordings_is_not_followed_to_the_end(monkeypatch):
+    wavefronts = chaining._wavefronts
+
+    def limited(*origin):
+        for edits, front in enumerate(wavefronts(*origin)):
+            assert edits <= 60, "one edit in four is never made up for"
+            yield front
+
+    monkeypatch.setattr(chaining, "_wavefronts", limited)
+    line = list(range(32))
+    words, source = line * 150, [99 if i in {4, 7, 12, 15, 20, 23, 28, 31} else i for i in line] * 150
+    matches = [Match(start, start + 4, 64, 68) for start in range(0, len(words), 32)]
+    assert Aligner(words, source, 0.8, 8).around(matches[5], 50, 4) is None
+    assert crowds.hopeless_matches(np.array(words), np.array(source), matches, 0.8, 8, 50, 4)[1] == set(matches)
+
+
+def test_equal_words_far_ahead_make_up_for_many_edits():
+    words = list(range(1000))
+    source = [5000 + i if i < 800 and i % 8 in (4, 7) else i for i in words]
+    matches = [Match(start, start + 4, start, start + 4) for start in range(0, 80, 8)]
+    assert Aligner(words, source, 0.8, 8).around(matches[0], 50, 4) == Match(0, 1000, 0, 1000, 200)
+    mirrored = Aligner(words[::-1], source[::-1], 0.8, 8)
+    assert mirrored.around(Match(996, 1000, 996, 1000), 50, 4) == Match(0, 1000, 0, 1000, 200)
+    assert not crowds.hopeless_matches(np.array(words), np.array(source), matches, 0.8, 8, 50, 4)[1]
+
+
+def test_stopping_a_search_early_keeps_the_best_of_all_pairs_of_ends(monkeypatch):
+    dice, found = random.Random(11), 0
+    monkeypatch.setattr(crowds, "LONG_SEARCH_EDITS", 0)
+    for _ in range(60):
+        line = dice.choices(range(25), k=30)
+        other = list(line)
+        for place in sorted(dice.sample(range(4, 30), dice.randint(5, 9)), reverse=True):
+            other[place : place + 1] = dice.choice([[], [99], [99, line[place]]])
+        words, source, match = line * 6, other * 6, Match(60, 64, len(other), len(other) + 4)
+        aligner = Aligner(words, source, 0.8, 8)
+        monkeypatch.setattr(chaining, "LONG_SEARCH_EDITS", len(words) + len(source))
+        lefts = sum(aligner._ends(words[::-1], source[::-1], 120, 5 * len(other), 4, 20), [])
+        rights = sum(aligner._ends(words, source, match.end, match.source_end, 4, 20), [])
+        spans = (
+            Match(60 - left[0], 64 + right[0], len(other) - left[1], match.source_end + right[1], left[2] + right[2])
+            for left, right in product(lefts, rights)
+        )
+        valid = [span for span in spans if span.end - span.start >= 50 and 5 * span.edits <= span.columns]
+        best = max(valid, key=lambda span: (span.columns - 2 * span.edits, span.columns), default=None)
+        monkeypatch.setattr(chaining, "LONG_SEARCH_EDITS", 0)
+        assert aligner.around(match, 50, 4) == best
+        assert not (best and crowds.hopeless_matches(np.array(words), np.array(source), [match] * 8, 0.8, 8, 50, 4)[1])
+        found += best is not None
+    assert 10 < found < 50
+
+
+def test_texts_that_are_seeded_together_keep_their_own_seeds():
+    search = passages.PassageSearch()
+    texts = [" ".join(words).encode() for n in range(70) for words in (prose(n, n), prose(n, n % 20) * 9)]
+    expected = [
+        (kmers.view(np.int64)[place], doc_id, place, length)
+        for (doc_id, text), length in product(enumerate(texts), (5, 34))
+        if len(kmers := shingle_hashes(word_hashes(text), length)) >= search.window
+        for place in passages._minimizers(kmers, search)
+    ]
+    batches = passages._seeds(search, [pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
+    assert sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist()) == sorted(expected)
+
+
+def test_packed_anchors_come_back_whatever_their_ids():
+    dice, ids = np.random.default_rng(2), np.array([-(2**63), -1, 0, 1, 2**40, 2**63 - 1])
+    columns = [*dice.choice(ids, (2, 500)), *dice.integers(0, 2**31, (2, 500)), dice.integers(0, 8, 500)]
+    rows = candidates._rows(candidates.ANCHOR, *columns)
+    packed = pa.Table.from_batches(2 * list(candidates._packed([rows], candidates.ANCHOR, 3))).sort_by("bucket")
+    buckets = candidates._buckets(packed.to_batches(), candidates.ANCHOR)
+    assert sorted(row for bucket in buckets for row in zip(*bucket.values())) == sorted(2 * list(zip(*columns)))
+
+
+def test_whole_words_are_not_fetched_for_a_shared_phrase(spark, monkeypatch):
+    fetched, with_both_texts = {}, passages._with_both_texts
+
+    def counted(regions, words, width=passages.WORD_BYTES):
+        fetched[width] = regions.count()
+        return with_both_texts(regions, words, width)
+
+    monkeypatch.setattr(passages, "_with_both_texts", counted)
+    phrase, whole = [f"p{i}" for i in range(12)], [f"w{i}" for i in range(54)]
+    found = verified_passages(spark, surrounded([whole, replaced(whole, range(4, 54, 5)), *[phrase] * 5]))
+    assert [(row["doc_id"], row["source_doc_id"]) for row in found] == [(1, 0)]
+    assert fetched == {passages.SKETCH_BYTES: 11, passages.WORD_BYTES: 1}
